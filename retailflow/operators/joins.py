@@ -1,0 +1,27 @@
+"""Joins that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may have and still be broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap for big tables."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a lookup table, broadcasting it when its row count is within the limit.
+
+    Beyond the limit the join is left to the planner: a shuffled sort-merge join,
+    with adaptive execution splitting skewed keys of the big side."""
+    if fits_broadcast(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)
