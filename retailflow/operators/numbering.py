@@ -28,14 +28,16 @@ _PART = "__part"
 _LOCAL = "__local"
 
 
-def dense_index(df: DataFrame, order: Sequence[Column], name: str,
-                num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: each row's 0-based position in ``order`` (a total order).
+def range_materialize(df: DataFrame, order: Sequence[Column],
+                      num_partitions: int | None = None) -> DataFrame:
+    """Range-partition and sort ``df`` on ``order`` and store it with each row's
+    range partition (``__part``) and local position in it (``__local``).
 
-    Numbers are dense (0 to n-1) whatever the partitioning."""
+    The stored copy pins the partition assignment: recomputing a range
+    partitioning can sample differently (shuffle output order is not fixed)."""
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
-    path = fresh_folder(spark, "dense_index")
+    path = fresh_folder(spark, "ranged")
     (df.repartitionByRange(n, *order)
        .sortWithinPartitions(*order)
        # Inside one partition, monotonically_increasing_id counts up from
@@ -44,7 +46,15 @@ def dense_index(df: DataFrame, order: Sequence[Column], name: str,
        .withColumn(_LOCAL, F.monotonically_increasing_id()
                    - F.shiftleft(F.col(_PART).cast("bigint"), 33))
        .write.parquet(path))
-    ranged = spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def dense_index(df: DataFrame, order: Sequence[Column], name: str,
+                num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: each row's 0-based position in ``order`` (a total order).
+
+    Numbers are dense (0 to n-1) whatever the partitioning."""
+    ranged = range_materialize(df, order, num_partitions)
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         _PART,

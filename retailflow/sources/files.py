@@ -1,9 +1,9 @@
 """File readers and writers: CSV, Parquet and JSON.
 
-CSV is the reference interchange format of the review uploads, so readers and
-writers here keep text exact: no trimming, and an empty string stays distinct
-from NULL (NULL is an empty field, the empty string is a quoted ``""``).
-Timestamps are written with microseconds.
+CSV is the interchange format of the review uploads, so readers and writers
+here keep text exact: no trimming, and an empty string stays distinct from NULL
+(NULL is written as ``\\N``, as database dumps do, and the empty string as a
+quoted ``""``). Timestamps are written with microseconds.
 """
 
 from __future__ import annotations
@@ -14,41 +14,42 @@ from pyspark.sql.types import StructType
 _EXACT_TEXT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "escape": '"',
-    "multiLine": "true",
 }
+# Writers quote an empty string as "" so readers can tell it from NULL.
+_WRITE_TEXT = {**_EXACT_TEXT, "emptyValue": '""'}
+_READ_TEXT = {**_EXACT_TEXT, "multiLine": "true"}
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A headed CSV file or folder read with a declared schema (no inference scan)."""
-    return spark.read.options(**_EXACT_TEXT).schema(schema).csv(path, header=True)
+    return spark.read.options(**_READ_TEXT).schema(schema).csv(path, header=True)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV file, folder or glob with column types inferred from the data.
 
     Inference costs one extra pass over the input; prefer a declared schema."""
-    return spark.read.options(**_EXACT_TEXT).csv(path, header=True, inferSchema=True)
+    return spark.read.options(**_READ_TEXT).csv(path, header=True, inferSchema=True)
 
 
 def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV with every column read as text."""
-    return spark.read.options(**_EXACT_TEXT).csv(path, header=True)
+    return spark.read.options(**_READ_TEXT).csv(path, header=True)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace a folder with headed CSV."""
-    df.write.mode("overwrite").options(**_EXACT_TEXT).csv(path, header=True)
+    df.write.mode("overwrite").options(**_WRITE_TEXT).csv(path, header=True)
 
 
 def append_csv(df: DataFrame, path: str) -> None:
     """Add headed CSV part files to a folder."""
-    df.write.mode("append").options(**_EXACT_TEXT).csv(path, header=True)
+    df.write.mode("append").options(**_WRITE_TEXT).csv(path, header=True)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
