@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from retailflow.plans import catalogue as plan
 from retailflow.session import fresh_folder
-from retailflow.sources.files import read_csv_typed, write_csv
+from retailflow.sources.files import read_csv_typed, replace_csv
 from retailflow.sources.tables import read_table
 
 CLEAN_PRODUCTS_SCHEMA = StructType(plan.CATALOGUE_SCHEMA.fields + [
@@ -29,10 +29,10 @@ def product_dimension_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean the catalogue and write it as headed CSV, replacing the folder."""
+    """Clean the catalogue and write it as headed CSV, the new current version of ``out``."""
     out = out or fresh_folder(spark, "clean_products")
-    write_csv(plan.clean_products(products(spark, root)), out)
-    return read_csv_typed(spark, out, CLEAN_PRODUCTS_SCHEMA)
+    path = replace_csv(plan.clean_products(products(spark, root)), out)
+    return read_csv_typed(spark, path, CLEAN_PRODUCTS_SCHEMA)
 
 
 def outliers_by_bounds(spark: SparkSession, root: str, col: str = "width",

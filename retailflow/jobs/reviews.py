@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.plans import reviews as plan
 from retailflow.session import PINNED_CLOCK, fresh_folder
-from retailflow.sources.files import write_parquet
+from retailflow.sources.files import replace_parquet, write_parquet
 from retailflow.sources.tables import read_table
 
 STAR_TABLES = ("fact_reviews", "dim_product", "dim_user", "dim_date", "reviews_denormalized",
@@ -36,10 +36,10 @@ def keyed(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK) -
 
 def clean_reviews(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK,
                   out: str | None = None) -> DataFrame:
-    """Clean the raw upload and write the cleaned set to ``out``, replacing earlier output."""
+    """Clean the raw upload and write the cleaned set to ``out`` as its new current
+    version (earlier versions are kept, not deleted)."""
     out = out or fresh_folder(spark, "clean_reviews")
-    write_parquet(cleaned(spark, root, now), out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(replace_parquet(cleaned(spark, root, now), out))
 
 
 def review_surrogate_keys(spark: SparkSession, root: str,

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from retailflow.sources.fs import latest_version, new_version
+
 _EXACT_TEXT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -43,8 +45,17 @@ def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a folder with headed CSV."""
-    df.write.mode("overwrite").options(**_WRITE_TEXT).csv(path, header=True)
+    """Write headed CSV into a new folder."""
+    df.write.mode("errorifexists").options(**_WRITE_TEXT).csv(path, header=True)
+
+
+def replace_csv(df: DataFrame, out: str) -> str:
+    """Replace the CSV content of ``out``: write a new version and return its path.
+
+    Earlier versions are kept, not deleted; ``latest_version`` finds the current one."""
+    path = new_version(out)
+    write_csv(df, path)
+    return path
 
 
 def append_csv(df: DataFrame, path: str) -> None:
@@ -52,22 +63,38 @@ def append_csv(df: DataFrame, path: str) -> None:
     df.write.mode("append").options(**_WRITE_TEXT).csv(path, header=True)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> None:
+    """Write Parquet into a new folder (or append with ``mode='append'``)."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def replace_parquet(df: DataFrame, out: str) -> str:
+    """Replace the Parquet content of ``out``: write a new version and return its path."""
+    path = new_version(out)
+    write_parquet(df, path)
+    return path
+
+
+def read_latest_parquet(spark: SparkSession, out: str) -> DataFrame:
+    """The current (newest complete) version of a replaced Parquet folder."""
+    path = latest_version(spark, out)
+    if path is None:
+        raise FileNotFoundError(f"no complete version under {out}")
+    return spark.read.parquet(path)
+
+
 def read_star(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     """Read the fact and dimension tables of the review star from Parquet folders."""
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """One JSON record per row, replacing the folder; timestamps keep microseconds."""
-    (df.write.mode("overwrite")
+    """One JSON record per row into a new folder; timestamps keep microseconds."""
+    (df.write.mode("errorifexists")
        .option("timestampFormat", _EXACT_TEXT["timestampFormat"])
        .option("ignoreNullFields", "false")
        .json(path))

@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailflow.sources.files import read_latest_parquet, replace_parquet
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -60,9 +62,10 @@ def write_jdbc(df: DataFrame, conn: Connection, table: str, column_types: str |
 class TableSink:
     """Where a job publishes named tables: a database or a warehouse folder.
 
-    ``TableSink.database(conn)`` writes through JDBC with declared column types;
-    ``TableSink.folder(path)`` writes one Parquet table per name (the schema
-    carries the types). ``read`` returns what was written."""
+    ``TableSink.database(conn)`` replaces database tables through JDBC with
+    declared column types; ``TableSink.warehouse(path)`` writes a new version of
+    one Parquet table per name (the schema carries the types). ``read``
+    returns the current content."""
 
     def __init__(self, conn: Connection | None = None, folder: str | None = None):
         if (conn is None) == (folder is None):
@@ -82,9 +85,9 @@ class TableSink:
         if self.conn is not None:
             write_jdbc(df, self.conn, name, column_types)
         else:
-            df.write.mode("overwrite").parquet(f"{self.folder}/{name}")
+            replace_parquet(df, f"{self.folder}/{name}")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         if self.conn is not None:
             return read_jdbc(spark, self.conn, name)
-        return spark.read.parquet(f"{self.folder}/{name}")
+        return read_latest_parquet(spark, f"{self.folder}/{name}")
