@@ -124,3 +124,30 @@ def chronological_review_ids(spark: SparkSession, root: str,
 def approx_reviewers_per_product(spark: SparkSession, root: str,
                                  now: datetime | None = PINNED_CLOCK) -> DataFrame:
     return plan.approx_reviewers_per_product(cleaned(spark, root, now))
+
+
+def product_feature_scores(spark: SparkSession, root: str,
+                           now: datetime | None = PINNED_CLOCK) -> DataFrame:
+    from retailflow.plans.clustering import feature_scores
+    return feature_scores(product_summary(spark, root, now))
+
+
+def cluster_products(spark: SparkSession, root: str, k: int = 4, seed: int = 42,
+                     now: datetime | None = PINNED_CLOCK) -> DataFrame:
+    from retailflow.plans.clustering import cluster_products as cluster
+    return cluster(product_summary(spark, root, now), k, seed)
+
+
+def generate_reviews(spark: SparkSession, root: str, seed: int = 0,
+                     today=PINNED_CLOCK.date(), n: int | None = None) -> DataFrame:
+    """A synthetic review table as large as the real upload (or ``n`` rows), drawing
+    products, brands and places from the cleaned real reviews."""
+    from retailflow.plans.generate import generate_reviews as generate
+    if n is None:
+        n = read_table(spark, root, "reviews").count()
+    clean = cleaned(spark, root)
+    catalogue = clean.select("product_name", "product_brand") \
+        .filter("product_name IS NOT NULL AND product_brand IS NOT NULL")
+    places = clean.select("user_city", "user_state") \
+        .filter("user_city IS NOT NULL AND user_state IS NOT NULL")
+    return generate(spark, n, catalogue, places, seed, today)

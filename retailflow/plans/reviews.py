@@ -391,3 +391,19 @@ SELECT row_number() OVER (ORDER BY review_timestamp NULLS LAST, review_id NULLS
        product_name, user_name, rating, review_text, user_city, user_state, product_brand,
        product_price, review_date, review_timestamp
 FROM clean""")
+
+# z-scores of the product summary features (population standard deviation).
+PRODUCT_FEATURE_SCORES_SQL = ("WITH " + CLEAN_REVIEWS_CTE + """,
+s AS (
+  SELECT product_name, avg(rating) AS avg_rating, count(*) AS review_count,
+         avg(product_price) AS avg_price
+  FROM keyed WHERE product_brand IS NOT NULL AND product_price IS NOT NULL
+  GROUP BY product_name),
+st AS (SELECT avg(avg_rating) AS mr, stddev_pop(avg_rating) AS sr, avg(review_count) AS mc,
+              stddev_pop(review_count) AS sc, avg(avg_price) AS mp, stddev_pop(avg_price) AS sp
+       FROM s)
+SELECT product_name,
+       CASE WHEN sr > 0 THEN (avg_rating - mr) / sr ELSE 0 END AS z_rating,
+       CASE WHEN sc > 0 THEN (review_count - mc) / sc ELSE 0 END AS z_count,
+       CASE WHEN sp > 0 THEN (avg_price - mp) / sp ELSE 0 END AS z_price
+FROM s, st""")

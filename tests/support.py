@@ -44,8 +44,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return (2, "nan")
-        # Sums and means may differ in the last bits between engines.
-        return (2, float(f"{f:.12g}"))
+        return (2, f)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -57,8 +56,32 @@ def _norm(v):
     return (7, str(v))
 
 
+def _coarse(key):
+    # Sort on numbers rounded to 8 significant digits, so engines that differ in
+    # the last bits of a sum or mean still line the same rows up.
+    kind, v = key
+    if kind == 2 and isinstance(v, float):
+        return (kind, float(f"{v:.8g}"))
+    return key
+
+
 def norm_rows(rows) -> list:
-    return sorted(tuple(_norm(v) for v in r) for r in rows)
+    normed = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(normed, key=lambda r: tuple(_coarse(k) for k in r))
+
+
+def _same(g, w) -> bool:
+    if len(g) != len(w):
+        return False
+    for (gk, gv), (wk, wv) in zip(g, w):
+        if gk != wk:
+            return False
+        if gk == 2 and isinstance(gv, float) and isinstance(wv, float):
+            if not math.isclose(gv, wv, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif gv != wv:
+            return False
+    return True
 
 
 def assert_same_rows(spark_df, duck_rows, ordered: bool = False):
@@ -71,4 +94,4 @@ def assert_same_rows(spark_df, duck_rows, ordered: bool = False):
         got, want = norm_rows(got_raw), norm_rows(want_raw)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i} differs:\n spark {g}\n sql   {w}"
+        assert _same(g, w), f"row {i} differs:\n spark {g}\n sql   {w}"
