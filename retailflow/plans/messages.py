@@ -313,3 +313,20 @@ SELECT product_id,
        || ',"review_timestamp":"' || strftime(review_timestamp, '%Y-%m-%dT%H:%M:%S.%f') || '"}'
          AS value
 FROM keyed""")
+
+# The streamed fact rows: decoded fields, typed timestamp and lag.
+STREAM_INGEST_SQL = "WITH " + DECODE_CTE + """
+SELECT msg_offset, topic_partition, product_id, user_id, date_id, rating, review_text,
+       """ + _SQL_EVENT_TIME.format(x="review_timestamp") + """ AS review_timestamp,
+       floor((epoch_us(consumed_at) - epoch_us(produced_at)) / 1000000) AS lag_seconds
+FROM decoded"""
+
+STREAM_PRODUCT_RATINGS_SQL = "WITH " + DECODE_CTE + """
+SELECT product_id, count(*) AS message_count, avg(rating) AS avg_rating
+FROM decoded WHERE ok GROUP BY product_id"""
+
+STREAM_REVIEWS_OVER_TIME_SQL = "WITH " + DECODE_CTE + """
+SELECT date_id, count(*) AS review_count, avg(rating) AS avg_rating
+FROM decoded WHERE ok GROUP BY date_id"""
+
+REVIEW_STREAM_PUBLISH_SQL = "SELECT value FROM (" + ENCODE_REVIEWS_SQL + ")"

@@ -147,3 +147,12 @@ SELECT c.cart_id, c.name, c.address,
        CAST(coalesce(g.goods, 0) + coalesce(f.delivery_fee, 0) AS DECIMAL(38,2)) AS total,
        f.delivery_fee IS NOT NULL AS deliverable
 FROM carts c JOIN fees f USING (cart_id) LEFT JOIN goods g USING (cart_id)""")
+
+# The item table after seeding: unchanged when it has rows, else the starter stock.
+STOCK_ITEMS_SQL = """
+SELECT id, name, quantity, cost FROM stock_items
+UNION ALL
+SELECT * FROM (VALUES (1::BIGINT, 'Apple', 50, 10.00::DECIMAL(10,2)),
+                      (2::BIGINT, 'Banana', 100, 5.00::DECIMAL(10,2)),
+                      (3::BIGINT, 'Milk', 30, 50.00::DECIMAL(10,2))) AS seed(id, name, quantity, cost)
+WHERE NOT EXISTS (SELECT 1 FROM stock_items)"""
