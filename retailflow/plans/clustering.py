@@ -82,6 +82,9 @@ def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 42,
     want = min(k, distinct)
     if want == 0:
         return []
+    if want == 1:
+        row = points.agg(*[F.avg(z).alias(z) for z in SCORES]).first()
+        return [[row[z] for z in SCORES]]
     assembled = VectorAssembler(inputCols=list(SCORES), outputCol="__features") \
         .transform(points.select(*SCORES))
     model = KMeans(k=want, seed=seed, featuresCol="__features", maxIter=50).fit(assembled)
