@@ -151,3 +151,10 @@ def generate_reviews(spark: SparkSession, root: str, seed: int = 0,
     places = clean.select("user_city", "user_state") \
         .filter("user_city IS NOT NULL AND user_state IS NOT NULL")
     return generate(spark, n, catalogue, places, seed, today)
+
+
+def warehouse_report(spark: SparkSession, star_folder: str, report: str) -> DataFrame:
+    """A report run as SQL over the star tables written by ``build_star_schema``."""
+    from retailflow.sources.catalog import query_catalog
+    tables = {name: f"{star_folder.rstrip('/')}/{name}" for name in STAR_TABLES[:4]}
+    return query_catalog(spark, tables, plan.WAREHOUSE_REPORTS[report])

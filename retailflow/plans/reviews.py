@@ -407,3 +407,26 @@ SELECT product_name,
        CASE WHEN sc > 0 THEN (review_count - mc) / sc ELSE 0 END AS z_count,
        CASE WHEN sp > 0 THEN (avg_price - mp) / sp ELSE 0 END AS z_price
 FROM s, st""")
+
+# The reports as SQL over the warehouse tables fact_reviews, dim_product, dim_user and
+# dim_date (run them with sources.catalog.query_catalog).
+WAREHOUSE_REPORTS = {
+    "rating_distribution": """
+        SELECT f.rating, count(*) AS review_count, avg(p.product_price) AS avg_price
+        FROM fact_reviews f JOIN dim_product p ON f.product_id = p.product_id
+        GROUP BY f.rating""",
+    "product_summary": """
+        SELECT p.product_name, avg(f.rating) AS avg_rating, count(*) AS review_count,
+               avg(p.product_price) AS avg_price
+        FROM fact_reviews f JOIN dim_product p ON f.product_id = p.product_id
+        GROUP BY p.product_name""",
+    "reviews_over_time": """
+        SELECT d.review_date, count(*) AS review_count, avg(f.rating) AS avg_rating
+        FROM fact_reviews f JOIN dim_date d ON f.date_id = d.date_id
+        GROUP BY d.review_date ORDER BY d.review_date""",
+    "top_reviewers": """
+        SELECT u.user_name, u.user_city, u.user_state, count(*) AS review_count
+        FROM fact_reviews f JOIN dim_user u ON f.user_id = u.user_id
+        GROUP BY u.user_name, u.user_city, u.user_state
+        ORDER BY review_count DESC, u.user_name, u.user_city, u.user_state LIMIT 20""",
+}

@@ -105,3 +105,14 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+PRODUCER_RUN_SCHEMA = ("run_id STRING, producer_timestamps ARRAY<STRING>, ratings ARRAY<STRING>, "
+                       "message_sizes ARRAY<STRING>")
+CONSUMER_RUN_SCHEMA = "run_id STRING, consumer_timestamps ARRAY<STRING>, time_lags ARRAY<STRING>"
+
+
+def read_metrics_json(spark: SparkSession, path: str, schema: str = PRODUCER_RUN_SCHEMA) -> DataFrame:
+    """Run metric documents (parallel lists of text per run) from JSON files, one
+    document per line or per file."""
+    return spark.read.schema(schema).option("multiLine", "true").json(path)

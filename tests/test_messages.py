@@ -139,3 +139,13 @@ def test_approx_quartiles_rank_error(spark):
     row = plan.approx_quartiles(df).first()
     for got, p in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):
         assert abs(got - p * len(values)) <= 0.01 * len(values)
+
+
+def test_metric_documents_from_json(spark, tmp_path):
+    from retailflow.sources.files import read_metrics_json
+    path = tmp_path / "run.json"
+    path.write_text(json.dumps({"run_id": "r9", "producer_timestamps": ["2025-01-01 00:00:01.5"],
+                                "ratings": ["3"], "message_sizes": ["17"]}))
+    docs = read_metrics_json(spark, str(path))
+    row = plan.message_metrics(docs).first()
+    assert (row.run_id, row.rating, row.message_size) == ("r9", 3, 17)

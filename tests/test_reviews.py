@@ -142,3 +142,15 @@ def test_approx_reviewers_close_to_exact(spark):
     for name, (estimate, count) in est.items():
         assert count == 2000
         assert abs(estimate - exact[name]) <= max(5, 0.05 * exact[name])
+
+
+def test_warehouse_sql_reports_match_dataframe_reports(spark, tmp_path):
+    from retailflow.jobs import reviews as jobs
+    from tests.support import assert_same_rows, scale_dir
+    root = scale_dir("0.001")
+    out = str(tmp_path / "star")
+    jobs.build_star_schema(spark, root, out=out)
+    for name in plan.WAREHOUSE_REPORTS:
+        via_sql = jobs.warehouse_report(spark, out, name)
+        direct = getattr(jobs, name)(spark, root)
+        assert_same_rows(via_sql, direct.collect())
