@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.jobs import reviews as review_jobs
 from retailflow.plans import messages as plan
-from retailflow.plans import reviews as review_plan
 from retailflow.session import PINNED_CLOCK, fresh_folder
 from retailflow.sources.files import read_json, write_json
 from retailflow.sources.tables import read_table
@@ -68,11 +67,7 @@ def encode_reviews(spark: SparkSession, root: str,
 
 def denormalized_reviews(spark: SparkSession, root: str,
                          now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    keyed = review_jobs.keyed(spark, root, now)
-    on_null = review_jobs.ON_NULL
-    return review_plan.denormalize_star(
-        review_plan.fact_reviews(keyed), review_plan.dim_product(keyed, on_null),
-        review_plan.dim_user(keyed, on_null), review_plan.dim_date(keyed, on_null))
+    return review_jobs.star_table(review_jobs.keyed(spark, root, now))
 
 
 def encode_wide_reviews(spark: SparkSession, root: str,

@@ -56,34 +56,40 @@ def fact_reviews(spark: SparkSession, root: str, now: datetime | None = PINNED_C
     return plan.fact_reviews(keyed(spark, root, now))
 
 
+# Keys from assign_surrogate_keys are unique per row: dimensions skip their
+# distinct, and reports and the denormalised table read attributes from the keyed
+# row itself (see plan.star_rows) instead of joining the fact back to them.
+
 def dim_product(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    return plan.dim_product(keyed(spark, root, now), ON_NULL)
+    return plan.dim_product(keyed(spark, root, now), ON_NULL, unique_keys=True)
 
 
 def dim_user(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    return plan.dim_user(keyed(spark, root, now), ON_NULL)
+    return plan.dim_user(keyed(spark, root, now), ON_NULL, unique_keys=True)
 
 
 def dim_date(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    return plan.dim_date(keyed(spark, root, now), ON_NULL)
+    return plan.dim_date(keyed(spark, root, now), ON_NULL, unique_keys=True)
 
 
 def write_star(keyed_rows: DataFrame, out: str) -> dict[str, str]:
-    """Write the fact, the three dimensions and the denormalised table from one keyed set."""
-    spark = keyed_rows.sparkSession
+    """Write the fact, the three dimensions, the denormalised table and the rejects
+    from one keyed set (its keys computed once)."""
     paths = {name: f"{out.rstrip('/')}/{name}" for name in STAR_TABLES}
     write_parquet(plan.fact_reviews(keyed_rows), paths["fact_reviews"])
-    write_parquet(plan.dim_product(keyed_rows, ON_NULL), paths["dim_product"])
-    write_parquet(plan.dim_user(keyed_rows, ON_NULL), paths["dim_user"])
-    write_parquet(plan.dim_date(keyed_rows, ON_NULL), paths["dim_date"])
+    write_parquet(plan.dim_product(keyed_rows, ON_NULL, True), paths["dim_product"])
+    write_parquet(plan.dim_user(keyed_rows, ON_NULL, True), paths["dim_user"])
+    write_parquet(plan.dim_date(keyed_rows, ON_NULL, True), paths["dim_date"])
     write_parquet(plan.star_rejects(keyed_rows), paths["star_rejects"])
-    star = {name: spark.read.parquet(paths[name]) for name in STAR_TABLES[:4]}
-    write_parquet(plan.denormalize_star(star["fact_reviews"], star["dim_product"],
-                                        star["dim_user"], star["dim_date"]),
-                  paths["reviews_denormalized"])
+    write_parquet(star_table(keyed_rows), paths["reviews_denormalized"])
     return paths
 
 
+def star_table(keyed_rows: DataFrame) -> DataFrame:
+    """The denormalised review table of keyed rows."""
+    return plan.star_rows(keyed_rows, ON_NULL).select(*plan.DENORMALIZED_COLUMNS)
+
+
 def build_star_schema(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK,
                       out: str | None = None) -> DataFrame:
     """Clean, key once, write the star's five tables and return the denormalised one."""
@@ -94,26 +100,25 @@ def build_star_schema(spark: SparkSession, root: str, now: datetime | None = PIN
 
 def rating_distribution(spark: SparkSession, root: str,
                         now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    k = keyed(spark, root, now)
-    return plan.rating_distribution(plan.fact_reviews(k), plan.dim_product(k, ON_NULL))
+    rows = plan.star_rows(keyed(spark, root, now), ON_NULL)
+    return plan.rating_distribution_of(rows.filter("__in_product"))
 
 
 def product_summary(spark: SparkSession, root: str,
                     now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    k = keyed(spark, root, now)
-    return plan.product_summary(plan.fact_reviews(k), plan.dim_product(k, ON_NULL))
+    rows = plan.star_rows(keyed(spark, root, now), ON_NULL)
+    return plan.product_summary_of(rows.filter("__in_product"))
 
 
 def reviews_over_time(spark: SparkSession, root: str,
                       now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    k = keyed(spark, root, now)
-    return plan.reviews_over_time(plan.fact_reviews(k), plan.dim_date(k, ON_NULL))
+    return plan.reviews_over_time_of(plan.star_rows(keyed(spark, root, now), ON_NULL))
 
 
 def top_reviewers(spark: SparkSession, root: str, k: int = 20,
                   now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    rows = keyed(spark, root, now)
-    return plan.top_reviewers(plan.fact_reviews(rows), plan.dim_user(rows, ON_NULL), k)
+    rows = plan.star_rows(keyed(spark, root, now), ON_NULL)
+    return plan.top_reviewers_of(rows.filter("__in_user"), k)
 
 
 def chronological_review_ids(spark: SparkSession, root: str,

@@ -7,7 +7,7 @@ member from the earliest non-NULL join date on record.
 
 Counts are aggregated by product id before the menu is joined, so the join
 sees one row per product or per (customer, product) instead of every purchase.
-The menu and the member list are broadcast only after their size is checked.
+The menu is broadcast only after its row count is checked.
 """
 
 from __future__ import annotations
@@ -38,8 +38,13 @@ def menu_purchases(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def member_purchases(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Members' menu purchases with the member's join date."""
-    return join_lookup(menu_purchases(sales, menu), membership(members), "customer_id", "inner")
+    """Members' menu purchases with the member's join date.
+
+    The member list is an aggregate, so counting it first would cost a full pass;
+    the join is left to the planner, which broadcasts it when its estimated or (with
+    adaptive execution) measured size is small and otherwise shuffles both sides,
+    splitting a skewed customer's partition."""
+    return menu_purchases(sales, menu).join(membership(members), "customer_id", "inner")
 
 
 def _first_per(df: DataFrame, key: str, *order) -> DataFrame:

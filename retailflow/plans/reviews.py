@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
@@ -108,19 +108,15 @@ def deduplicate(df: DataFrame, keys: list[str], order: list[str] | None = None)
 
     Without ``order`` an arbitrary copy survives. With it, the copy that is
     smallest in ``order`` (ascending, NULL last, then the remaining columns)
-    survives. This is an aggregation, not a window: each map task first keeps
-    its own smallest copy per key, so a key repeated in a third of all rows is
-    reduced before the shuffle."""
+    survives. ``row_number() == 1`` lets Spark keep only each map task's best
+    copy per key before the shuffle (a partial window group limit), so a key
+    repeated in a third of all rows is reduced before it moves."""
     if not order:
         return df.dropDuplicates(keys)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    ranked = []
-    for c in list(order) + rest:
-        ranked += [F.col(c).isNull().alias(f"__null_{c}"), F.col(c).alias(c)]
-    best = F.min(F.struct(*ranked)).alias("__best")
-    return (df.groupBy(*keys).agg(best)
-              .select(*keys, *[F.col(f"__best.{c}").alias(c) for c in list(order) + rest])
-              .select(*df.columns))
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in list(order) + rest])
+    return (df.withColumn("__rn", F.row_number().over(w))
+              .filter(F.col("__rn") == 1).drop("__rn"))
 
 
 def filter_range(df: DataFrame, col: str = "rating", lo=1, hi=5) -> DataFrame:
@@ -186,24 +182,76 @@ def fact_reviews(keyed: DataFrame, on_null: str = "fail") -> DataFrame:
     return conform_schema(keyed, FACT_SCHEMA, "fact_reviews", on_null)
 
 
-def dim_product(keyed: DataFrame, on_null: str = "fail") -> DataFrame:
+# ``unique_keys=True`` says every keyed row has its own key (as assign_surrogate_keys
+# gives), so the distinct that a dimension needs for shared keys is a no-op and its
+# shuffle is skipped.
+
+def _distinct_unless(df: DataFrame, unique_keys: bool) -> DataFrame:
+    return df if unique_keys else df.distinct()
+
+
+def dim_product(keyed: DataFrame, on_null: str = "fail", unique_keys: bool = False) -> DataFrame:
     """Distinct products; brand and price must be present."""
-    return conform_schema(keyed, PRODUCT_SCHEMA, "dim_product", on_null).distinct()
+    return _distinct_unless(conform_schema(keyed, PRODUCT_SCHEMA, "dim_product", on_null),
+                            unique_keys)
 
 
-def dim_user(keyed: DataFrame, on_null: str = "fail") -> DataFrame:
+def dim_user(keyed: DataFrame, on_null: str = "fail", unique_keys: bool = False) -> DataFrame:
     """Distinct users; name, city and state must be present."""
-    return conform_schema(keyed, USER_SCHEMA, "dim_user", on_null).distinct()
+    return _distinct_unless(conform_schema(keyed, USER_SCHEMA, "dim_user", on_null), unique_keys)
+
 
+def _calendar(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumns({"year": F.year("review_date"), "month": F.month("review_date"),
+                              "day": F.dayofmonth("review_date")})
 
-def dim_date(keyed: DataFrame, on_null: str = "fail") -> DataFrame:
+
+def dim_date(keyed: DataFrame, on_null: str = "fail", unique_keys: bool = False) -> DataFrame:
     """Distinct dates with their calendar parts."""
-    dated = keyed.select(
-        "date_id", "review_date",
-        F.year("review_date").alias("year"),
-        F.month("review_date").alias("month"),
-        F.dayofmonth("review_date").alias("day"))
-    return conform_schema(dated, DATE_SCHEMA, "dim_date", on_null).distinct()
+    return _distinct_unless(conform_schema(_calendar(keyed), DATE_SCHEMA, "dim_date", on_null),
+                            unique_keys)
+
+
+def _checked(keyed: DataFrame, schema: StructType, table: str, on_null: str) -> Column:
+    """True when the row may enter the dimension; in 'fail' mode a NULL in a declared
+    non-null column stops the job instead."""
+    bad = breaks_non_null(schema)
+    if on_null == "fail":
+        return F.when(bad, F.raise_error(F.lit(f"NULL in non-nullable column of {table}"))) \
+                .otherwise(F.lit(True))
+    return ~bad
+
+
+def star_rows(keyed: DataFrame, on_null: str = "fail") -> DataFrame:
+    """The denormalised star straight from keyed reviews with unique keys.
+
+    When every keyed row has its own key, joining the fact to a dimension built
+    from the same rows matches each fact with its own row, so the attributes are
+    read from the row itself instead of shuffling two copies of the table for the
+    joins. A row kept out of a dimension has NULL attributes of that dimension,
+    as the left join would give. Adds ``__in_product`` and ``__in_user``, whether
+    the row's product and user rows exist (what an inner join would keep)."""
+    checked = _calendar(keyed).withColumns({
+        "__in_product": _checked(keyed, PRODUCT_SCHEMA, "dim_product", on_null),
+        "__in_user": _checked(keyed, USER_SCHEMA, "dim_user", on_null)})
+    product_cols = ["product_name", "product_brand", "product_price"]
+    user_cols = ["user_name", "user_city", "user_state"]
+    return checked.select(
+        *_fact_columns(),
+        *[F.when(F.col("__in_product"), F.col(c)).alias(c) for c in product_cols],
+        *[F.when(F.col("__in_user"), F.col(c)).alias(c) for c in user_cols],
+        "review_date", "year", "month", "day", "__in_product", "__in_user")
+
+
+def _fact_columns() -> list[Column]:
+    cols = []
+    for field in FACT_SCHEMA.fields:
+        c = F.col(field.name).cast(field.dataType)
+        if not field.nullable:
+            c = F.when(c.isNull(), F.raise_error(
+                F.lit(f"NULL in non-nullable column fact_reviews.{field.name}"))).otherwise(c)
+        cols.append(c.alias(field.name))
+    return cols
 
 
 def star_rejects(keyed: DataFrame) -> DataFrame:
@@ -230,41 +278,57 @@ def denormalize_star(fact: DataFrame, product: DataFrame, user: DataFrame,
                 .select(*DENORMALIZED_COLUMNS))
 
 
-def rating_distribution(fact: DataFrame, product: DataFrame) -> DataFrame:
-    """Reviews and mean product price per rating."""
-    return (fact.join(product, "product_id")
-                .groupBy("rating")
+# Each report is defined on reviews joined with one dimension; the ``*_of`` forms
+# take rows that already carry the dimension's attributes (such as ``star_rows``
+# filtered to the rows an inner join keeps).
+
+def rating_distribution_of(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("rating")
                 .agg(F.count(F.lit(1)).alias("review_count"),
                      F.avg("product_price").alias("avg_price")))
 
 
-def product_summary(fact: DataFrame, product: DataFrame) -> DataFrame:
-    """Mean rating, review count and mean price (over reviews) per product name."""
-    return (fact.join(product, "product_id")
-                .groupBy("product_name")
+def product_summary_of(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("product_name")
                 .agg(F.avg("rating").alias("avg_rating"),
                      F.count(F.lit(1)).alias("review_count"),
                      F.avg("product_price").alias("avg_price")))
 
 
-def reviews_over_time(fact: DataFrame, date: DataFrame) -> DataFrame:
-    """Review count and mean rating per review date, oldest first."""
-    return (fact.join(date, "date_id")
-                .groupBy("review_date")
+def reviews_over_time_of(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("review_date")
                 .agg(F.count(F.lit(1)).alias("review_count"),
                      F.avg("rating").alias("avg_rating"))
                 .orderBy("review_date"))
 
 
-def top_reviewers(fact: DataFrame, user: DataFrame, k: int = 20) -> DataFrame:
-    """The k most active reviewers by (name, city, state)."""
-    return (fact.join(user, "user_id")
-                .groupBy("user_name", "user_city", "user_state")
+def top_reviewers_of(rows: DataFrame, k: int = 20) -> DataFrame:
+    return (rows.groupBy("user_name", "user_city", "user_state")
                 .agg(F.count(F.lit(1)).alias("review_count"))
                 .orderBy(F.desc("review_count"), "user_name", "user_city", "user_state")
                 .limit(k))
 
 
+def rating_distribution(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """Reviews and mean product price per rating."""
+    return rating_distribution_of(fact.join(product, "product_id"))
+
+
+def product_summary(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """Mean rating, review count and mean price (over reviews) per product name."""
+    return product_summary_of(fact.join(product, "product_id"))
+
+
+def reviews_over_time(fact: DataFrame, date: DataFrame) -> DataFrame:
+    """Review count and mean rating per review date, oldest first."""
+    return reviews_over_time_of(fact.join(date, "date_id"))
+
+
+def top_reviewers(fact: DataFrame, user: DataFrame, k: int = 20) -> DataFrame:
+    """The k most active reviewers by (name, city, state)."""
+    return top_reviewers_of(fact.join(user, "user_id"), k)
+
+
 def approx_reviewers_per_product(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct reviewers per product (HyperLogLog++) and the exact review count.
 

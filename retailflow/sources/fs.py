@@ -24,6 +24,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path`` (0 when missing)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (it left a _SUCCESS marker)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -4,16 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailflow.sources.fs import size_bytes
+
 SOURCE_TABLES = (
     "reviews", "review_messages", "producer_runs", "consumer_runs", "menu", "members",
     "diner_purchases", "products", "sensor_lines", "stock_items", "carts", "cart_lines",
 )
 
 
+# Below this size a table is cheap to read in one task.
+REBALANCE_BYTES = 1 << 20
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table; Parquet keeps filters and column pruning at the scan."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one source table; Parquet keeps filters and column pruning at the scan.
+
+    A table stored unsplittably (one file with one row group) is read by a single
+    task, and every per-row parser after it would run in that task too. When such
+    a table is big enough to matter (``REBALANCE_BYTES``) and its scan has fewer
+    splits than the cluster has cores, its rows are spread round-robin over that
+    many partitions first. Small lookup tables, and tables stored as many files,
+    are returned as they are."""
+    path = table_path(root, name)
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and size_bytes(spark, path) >= REBALANCE_BYTES:
+        df = df.repartition(cores)
+    return df
