@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.allocation import allocate_in_order
+from retailflow.operators.allocation import CHUNK_ROWS, allocate_in_order
 from retailflow.operators.joins import join_lookup
 
 MONEY = "decimal(38,2)"
@@ -49,12 +49,12 @@ def check_availability(lines: DataFrame, items: DataFrame) -> DataFrame:
                                     F.lit(False)).alias("available"))
 
 
-def allocate_stock(lines: DataFrame, items: DataFrame) -> DataFrame:
+def allocate_stock(lines: DataFrame, items: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Accept or reject each line in ``seq`` order against its item's remaining stock."""
     opening = items.select(F.col("id").alias("item_id"), F.col("quantity").alias("__stock"))
     joined = join_lookup(lines.select("seq", "cart_id", "item_id", "quantity"), opening,
                          "item_id", "left")
-    return allocate_in_order(joined, "item_id", "seq", "quantity", "__stock") \
+    return allocate_in_order(joined, "item_id", "seq", "quantity", "__stock", chunk_rows) \
         .select("seq", "cart_id", "item_id", "quantity", "accepted", "remaining")
 
 

@@ -3,6 +3,8 @@
 import random
 from decimal import Decimal
 
+import pytest
+
 from retailflow.jobs.shop import seed_if_empty
 from retailflow.plans import shop as plan
 
@@ -52,7 +54,8 @@ def test_allocation_worked_example(spark):
     assert got == [(True, 4), (False, 4), (True, 0)]
 
 
-def test_allocation_matches_brute_force(spark):
+@pytest.mark.parametrize("chunk_rows", [1_000_000, 40, 7])
+def test_allocation_matches_brute_force(spark, chunk_rows):
     rng = random.Random(7)
     stock = {i: (None if i == 4 else rng.randint(0, 40)) for i in range(1, 9)}
     stock[1] = 300
@@ -64,10 +67,10 @@ def test_allocation_matches_brute_force(spark):
     items = spark.createDataFrame([(i, f"item {i}", q, Decimal("2.00")) for i, q in stock.items()],
                                   ITEMS)
     df = spark.createDataFrame(lines, LINES).repartition(5)
-    got = {r.seq: (r.accepted, r.remaining) for r in plan.allocate_stock(df, items).collect()}
+    decided = plan.allocate_stock(df, items, chunk_rows).cache()
+    got = {r.seq: (r.accepted, r.remaining) for r in decided.collect()}
     assert got == _walk(lines, {i: q for i, q in stock.items() if q is not None} | {4: None})
-    closing = {r.id: r.quantity for r in
-               plan.deduct_stock(items, plan.allocate_stock(df, items)).collect()}
+    closing = {r.id: r.quantity for r in plan.deduct_stock(items, decided).collect()}
     sold = {}
     for seq, _c, item, qty in lines:
         if got[seq][0]:
@@ -108,3 +111,17 @@ def test_seed_only_missing_or_empty(spark, tmp_path):
     spark.createDataFrame([(9, "Salt", 4, Decimal("1.00"))], ITEMS).write.parquet(full)
     assert [tuple(r) for r in seed_if_empty(spark, full).collect()] == [
         (9, "Salt", 4, Decimal("1.00"))]
+
+
+def test_chunk_summary_matches_direct_folds():
+    from retailflow.operators.allocation import fold_lines, summarize_chunk
+    rng = random.Random(11)
+    for _ in range(200):
+        qs = [rng.choice([None, 0, -3, 1, 2, 5, 9, 12]) for _ in range(rng.randint(0, 30))]
+        m, t, table = summarize_chunk(qs, 15)
+        for start in range(0, 80):
+            _, _, end = fold_lines(qs, start)
+            if start >= m:
+                assert end == start - t
+            if start < 15:
+                assert end == table[start]
