@@ -13,7 +13,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailflow.plans import clustering, generate
 from retailflow.plans import reviews as plan
+from retailflow.sources.catalog import query_catalog
 from retailflow.session import PINNED_CLOCK, fresh_folder
 from retailflow.sources.files import replace_parquet, write_parquet
 from retailflow.sources.tables import read_table
@@ -133,21 +135,18 @@ def approx_reviewers_per_product(spark: SparkSession, root: str,
 
 def product_feature_scores(spark: SparkSession, root: str,
                            now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    from retailflow.plans.clustering import feature_scores
-    return feature_scores(product_summary(spark, root, now))
+    return clustering.feature_scores(product_summary(spark, root, now))
 
 
 def cluster_products(spark: SparkSession, root: str, k: int = 4, seed: int = 42,
                      now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    from retailflow.plans.clustering import cluster_products as cluster
-    return cluster(product_summary(spark, root, now), k, seed)
+    return clustering.cluster_products(product_summary(spark, root, now), k, seed)
 
 
 def generate_reviews(spark: SparkSession, root: str, seed: int = 0,
                      today=PINNED_CLOCK.date(), n: int | None = None) -> DataFrame:
     """A synthetic review table as large as the real upload (or ``n`` rows), drawing
     products, brands and places from the cleaned real reviews."""
-    from retailflow.plans.generate import generate_reviews as generate
     if n is None:
         n = read_table(spark, root, "reviews").count()
     clean = cleaned(spark, root)
@@ -155,11 +154,10 @@ def generate_reviews(spark: SparkSession, root: str, seed: int = 0,
         .filter("product_name IS NOT NULL AND product_brand IS NOT NULL")
     places = clean.select("user_city", "user_state") \
         .filter("user_city IS NOT NULL AND user_state IS NOT NULL")
-    return generate(spark, n, catalogue, places, seed, today)
+    return generate.generate_reviews(spark, n, catalogue, places, seed, today)
 
 
 def warehouse_report(spark: SparkSession, star_folder: str, report: str) -> DataFrame:
     """A report run as SQL over the star tables written by ``build_star_schema``."""
-    from retailflow.sources.catalog import query_catalog
     tables = {name: f"{star_folder.rstrip('/')}/{name}" for name in STAR_TABLES[:4]}
     return query_catalog(spark, tables, plan.WAREHOUSE_REPORTS[report])

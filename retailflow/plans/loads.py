@@ -56,6 +56,11 @@ class MarkStore:
         state.coalesce(1).write.parquet(new_version(self.path))
 
 
+def read_high_water(spark: SparkSession, state: str) -> dt.datetime:
+    """The last loaded timestamp in the state folder, or 1970-01-01 00:00:00 if none."""
+    return MarkStore(spark, state).read()[0]
+
+
 def _max_timestamp(df: DataFrame, ts_col: str):
     return df.agg(F.max(ts_col).alias("m")).first()["m"]
 

@@ -92,19 +92,23 @@ def message_timeline(producer_runs: DataFrame, consumer_runs: DataFrame) -> Data
         parse_decimal_double(trim_spaces(_element("time_lags", i))).alias("lag_seconds"))
 
 
-def rating_histogram(metrics: DataFrame, col: str = "rating") -> DataFrame:
-    """Ratings counted in the bins of RATING_EDGES, empty bins included."""
+def rating_histogram(metrics: DataFrame, col: str = "rating",
+                     edges=RATING_EDGES) -> DataFrame:
+    """Values counted in the bins between consecutive ``edges`` (half-open, the last
+    one closed), empty bins included; values outside the edges are not counted."""
     spark = metrics.sparkSession
     r = F.col(col)
-    first, last = RATING_EDGES[0], RATING_EDGES[-1]
-    bin_start = (F.when((r >= first) & (r < RATING_EDGES[-2]), F.floor(r))
-                  .when((r >= RATING_EDGES[-2]) & (r <= last), F.lit(RATING_EDGES[-2])))
+    pairs = list(zip(edges, edges[1:]))
+    bin_start = None
+    for i, (lo, hi) in enumerate(pairs):
+        inside = (r >= lo) & ((r <= hi) if i == len(pairs) - 1 else (r < hi))
+        bin_start = F.when(inside, F.lit(lo)) if bin_start is None \
+            else bin_start.when(inside, F.lit(lo))
     counts = (metrics.select(bin_start.cast("int").alias("bin_start"))
                      .filter(F.col("bin_start").isNotNull())
                      .groupBy("bin_start").agg(F.count(F.lit(1)).alias("message_count")))
-    # The bins are a fixed list of five; the counts side has at most five rows.
-    bins = spark.createDataFrame([(a, b) for a, b in zip(RATING_EDGES, RATING_EDGES[1:])],
-                                 "bin_start INT, bin_end INT")
+    # One row per bin; the counts side has at most that many rows.
+    bins = spark.createDataFrame(pairs, "bin_start INT, bin_end INT")
     return (bins.join(F.broadcast(counts), "bin_start", "left")
                 .select("bin_start", "bin_end",
                         F.coalesce(F.col("message_count"), F.lit(0)).cast("bigint")
