@@ -136,7 +136,7 @@ def nth_per_group(df: DataFrame, group: str = "product_category", col: str = "le
               .select(group, "product_name", col, "rank"))
 
 
-# Reference SQL (DuckDB) over the `products` table.
+# SQL stating the expected result (DuckDB) over the `products` table.
 PRODUCT_DISTINCT_DIMENSIONS_SQL = """
 SELECT DISTINCT 'length' AS dimension, CAST(length AS DOUBLE) AS value FROM products
 UNION

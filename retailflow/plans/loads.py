@@ -104,7 +104,7 @@ def load_increment(source: DataFrame, landing: str, store: MarkStore, parsed_ts:
     return spark.read.format(fmt).load(done)
 
 
-# Reference SQL (DuckDB) over the raw `reviews` table, for a first run (no stored mark).
+# SQL stating the expected result (DuckDB) over the raw `reviews` table, for a first run (no stored mark).
 _SQL_TYPED = r"""
 SELECT review_id, product_name, user_name, rating, review_text, user_city, user_state,
        product_brand, product_price,

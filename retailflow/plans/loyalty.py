@@ -205,7 +205,7 @@ def loyalty_reports(sales: DataFrame, menu: DataFrame, members: DataFrame) -> di
     }
 
 
-# Reference SQL (DuckDB) over diner_purchases, menu and members.
+# SQL stating the expected result (DuckDB) over diner_purchases, menu and members.
 MEMBERSHIP_CTE = """
 membership AS (
   SELECT customer_id, min(join_date) AS join_date FROM members

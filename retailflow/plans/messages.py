@@ -189,7 +189,7 @@ def encode_wide_reviews(denormalized: DataFrame) -> DataFrame:
         F.encode(F.to_json(record, {"ignoreNullFields": "false"}), "UTF-8").alias("value"))
 
 
-# Reference SQL (DuckDB) over review_messages, producer_runs and consumer_runs.
+# SQL stating the expected result (DuckDB) over review_messages, producer_runs and consumer_runs.
 DECODE_CTE = """
 checked AS (
   SELECT msg_offset, topic_partition, produced_at, consumed_at, value,

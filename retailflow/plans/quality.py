@@ -162,7 +162,7 @@ def sample_rows(raw: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
                .limit(n))
 
 
-# Reference SQL (DuckDB) over the raw `reviews` table.
+# SQL stating the expected result (DuckDB) over the raw `reviews` table.
 _SQL_TYPE_FAILS = r"""
   (SELECT review_id, 'review_id' AS "column", review_id AS value,
           NOT coalesce(regexp_full_match(trim(review_id, ' '), '[+-]?[0-9]+')

@@ -340,7 +340,7 @@ def approx_reviewers_per_product(clean: DataFrame, rsd: float = 0.01) -> DataFra
                       F.count(F.lit(1)).alias("review_count")))
 
 
-# Reference SQL (DuckDB) for the cleaning chain, over the raw `reviews` table,
+# SQL stating the expected result (DuckDB) for the cleaning chain, over the raw `reviews` table,
 # with the pinned clock 2026-01-01 00:00:00 UTC.
 CLEAN_REVIEWS_CTE = r"""
 parsed AS (

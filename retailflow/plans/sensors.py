@@ -47,7 +47,7 @@ def count_above(readings: DataFrame, threshold: float = 50) -> DataFrame:
                     .groupBy("sensor_id").agg(F.count(F.lit(1)).alias("reading_count")))
 
 
-# Reference SQL (DuckDB) over the `sensor_lines` table.
+# SQL stating the expected result (DuckDB) over the `sensor_lines` table.
 SENSOR_READINGS_CTE = r"""
 fields AS (SELECT list_transform(string_split(line, ','), lambda x: trim(x, ' ')) AS f
            FROM sensor_lines),

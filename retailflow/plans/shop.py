@@ -87,7 +87,7 @@ def order_bills(decided: DataFrame, items: DataFrame, carts: DataFrame) -> DataF
         F.col("delivery_fee").isNotNull().alias("deliverable"))
 
 
-# Reference SQL (DuckDB) over carts, cart_lines and stock_items.
+# SQL stating the expected result (DuckDB) over carts, cart_lines and stock_items.
 DELIVERY_FEES_SQL = """
 SELECT cart_id, distance,
        CAST(CASE WHEN distance <= 10 THEN 50 WHEN distance <= 20 THEN 100

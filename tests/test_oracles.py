@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches DuckDB on the sf0.001 tables."""
+"""Every job with result SQL matches DuckDB on the sf0.001 tables."""
 
 import pytest
 
@@ -95,5 +95,5 @@ def con():
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.split('.')[-1]}.{j.__name__}"
                                                 for j, _ in CASES])
-def test_matches_reference_sql(spark, con, job, sql):
+def test_matches_result_sql(spark, con, job, sql):
     assert_same_rows(job(spark, scale_dir("0.001")), con.execute(sql).fetchall())
