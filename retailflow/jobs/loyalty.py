@@ -7,14 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.operators.joins import as_lookup
 from retailflow.plans import loyalty as plan
-from retailflow.session import fresh_folder
+from retailflow.session import fresh_folder, run_concurrently
 from retailflow.sources.jdbc import TableSink
 from retailflow.sources.tables import read_table
 
 
 def _inputs(spark: SparkSession, root: str):
-    return (read_table(spark, root, "diner_purchases"), read_table(spark, root, "menu"),
+    return (read_table(spark, root, "diner_purchases"),
+            as_lookup(read_table(spark, root, "menu")),
             read_table(spark, root, "members"))
 
 
@@ -76,8 +78,8 @@ def publish_reports(reports: dict[str, DataFrame], sink: TableSink) -> DataFrame
     """Write each report to its own typed table and return (report, row_count)
     counted from the written tables."""
     spark = next(iter(reports.values())).sparkSession
-    for name, df in reports.items():
-        sink.write(df, name, plan.REPORT_COLUMN_TYPES.get(name))
+    run_concurrently(*[lambda n=name, df=df: sink.write(df, n, plan.REPORT_COLUMN_TYPES.get(n))
+                       for name, df in reports.items()])
     counts = [sink.read(spark, name).agg(F.count(F.lit(1)).alias("row_count"))
                   .select(F.lit(name).alias("report"), "row_count")
               for name in reports]

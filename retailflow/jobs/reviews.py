@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retailflow.plans import clustering, generate
 from retailflow.plans import reviews as plan
 from retailflow.sources.catalog import query_catalog
-from retailflow.session import PINNED_CLOCK, fresh_folder
+from retailflow.session import PINNED_CLOCK, fresh_folder, run_concurrently
 from retailflow.sources.files import replace_parquet, write_parquet
 from retailflow.sources.tables import read_table
 
@@ -78,12 +78,16 @@ def write_star(keyed_rows: DataFrame, out: str) -> dict[str, str]:
     """Write the fact, the three dimensions, the denormalised table and the rejects
     from one keyed set (its keys computed once)."""
     paths = {name: f"{out.rstrip('/')}/{name}" for name in STAR_TABLES}
-    write_parquet(plan.fact_reviews(keyed_rows), paths["fact_reviews"])
-    write_parquet(plan.dim_product(keyed_rows, ON_NULL, True), paths["dim_product"])
-    write_parquet(plan.dim_user(keyed_rows, ON_NULL, True), paths["dim_user"])
-    write_parquet(plan.dim_date(keyed_rows, ON_NULL, True), paths["dim_date"])
-    write_parquet(plan.star_rejects(keyed_rows), paths["star_rejects"])
-    write_parquet(star_table(keyed_rows), paths["reviews_denormalized"])
+    tables = {
+        "fact_reviews": plan.fact_reviews(keyed_rows),
+        "dim_product": plan.dim_product(keyed_rows, ON_NULL, True),
+        "dim_user": plan.dim_user(keyed_rows, ON_NULL, True),
+        "dim_date": plan.dim_date(keyed_rows, ON_NULL, True),
+        "star_rejects": plan.star_rejects(keyed_rows),
+        "reviews_denormalized": star_table(keyed_rows),
+    }
+    run_concurrently(*[lambda n=name, df=df: write_parquet(df, paths[n])
+                       for name, df in tables.items()])
     return paths
 
 

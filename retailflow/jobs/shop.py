@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from retailflow.operators.joins import as_lookup
 from retailflow.plans import shop as plan
 from retailflow.session import fresh_folder
 from retailflow.sources.files import write_parquet
 from retailflow.sources.tables import read_table, table_path
 
 
-def _items(spark: SparkSession, root: str, stock: str | None) -> DataFrame:
-    return spark.read.parquet(stock) if stock else read_table(spark, root, "stock_items")
+def _items(spark: SparkSession, root: str, stock: str | None = None) -> DataFrame:
+    """The stock snapshot (given folder, or the stock_items table), size-checked once."""
+    items = spark.read.parquet(stock) if stock else read_table(spark, root, "stock_items")
+    return as_lookup(items)
 
 
 def delivery_fees(spark: SparkSession, root: str) -> DataFrame:
@@ -21,13 +24,11 @@ def delivery_fees(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cart_line_details(spark: SparkSession, root: str) -> DataFrame:
-    return plan.lookup_items(read_table(spark, root, "cart_lines"),
-                             read_table(spark, root, "stock_items"))
+    return plan.lookup_items(read_table(spark, root, "cart_lines"), _items(spark, root))
 
 
 def item_availability(spark: SparkSession, root: str) -> DataFrame:
-    return plan.check_availability(read_table(spark, root, "cart_lines"),
-                                   read_table(spark, root, "stock_items"))
+    return plan.check_availability(read_table(spark, root, "cart_lines"), _items(spark, root))
 
 
 def allocate_stock(spark: SparkSession, root: str, stock: str | None = None) -> DataFrame:

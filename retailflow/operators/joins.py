@@ -16,6 +16,14 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def as_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcasting when its row count is within the limit, else as is.
+
+    Check a lookup table once per run; joins against the returned frame (also
+    after selects and filters on it) then broadcast it without checking again."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
 def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner",
                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join a lookup table, broadcasting it when its row count is within the limit.

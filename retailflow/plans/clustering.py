@@ -87,7 +87,7 @@ def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 42,
         return [[row[z] for z in SCORES]]
     assembled = VectorAssembler(inputCols=list(SCORES), outputCol="__features") \
         .transform(points.select(*SCORES))
-    model = KMeans(k=want, seed=seed, featuresCol="__features", maxIter=50).fit(assembled)
+    model = KMeans(k=want, seed=seed, featuresCol="__features", maxIter=20).fit(assembled)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         means = _means(points, centers)

@@ -7,7 +7,9 @@ member from the earliest non-NULL join date on record.
 
 Counts are aggregated by product id before the menu is joined, so the join
 sees one row per product or per (customer, product) instead of every purchase.
-The menu is broadcast only after its row count is checked.
+The jobs mark the menu for broadcasting after checking its row count once per
+run (``operators.joins.as_lookup``); otherwise Spark broadcasts it only when its
+estimated size is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import join_lookup
 
 MONEY = "decimal(38,2)"
 
@@ -34,7 +35,7 @@ def membership(members: DataFrame) -> DataFrame:
 
 def menu_purchases(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Purchases of dishes on the menu, with name and price (inner join on product_id)."""
-    return join_lookup(sales, _menu(menu), "product_id", "inner")
+    return sales.join(_menu(menu), "product_id", "inner")
 
 
 def member_purchases(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def first_item_purchased(sales: DataFrame, menu: DataFrame) -> DataFrame:
 def most_purchased_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """The menu item bought most often (by product id; ties to the lowest id)."""
     counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("purchase_count"))
-    return (join_lookup(counts, _menu(menu), "product_id", "inner")
+    return (counts.join(_menu(menu), "product_id", "inner")
             .orderBy(F.desc("purchase_count"), F.asc("product_id"))
             .limit(1)
             .select("product_name", "purchase_count"))
@@ -88,7 +89,7 @@ def most_popular_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most frequently bought menu item (ties to the lowest product id)."""
     counts = (sales.groupBy("customer_id", "product_id")
                    .agg(F.count(F.lit(1)).alias("__n")))
-    on_menu = join_lookup(counts, _menu(menu), "product_id", "inner")
+    on_menu = counts.join(_menu(menu), "product_id", "inner")
     return (_first_per(on_menu, "customer_id", F.desc("__n"), F.asc("product_id"))
             .select("customer_id", "product_name"))
 

@@ -2,7 +2,9 @@
 
 Inputs: ``items`` (id, name, quantity, cost: the stock snapshot), ``lines``
 (seq, cart_id, item_id, quantity: requested cart lines, ``seq`` is arrival
-order) and ``carts`` (cart_id, name, address, distance).
+order) and ``carts`` (cart_id, name, address, distance). The jobs mark the item
+table for broadcasting after checking its row count once per run; otherwise the
+item joins shuffle, with adaptive execution splitting a hot item's partition.
 """
 
 from __future__ import annotations
@@ -11,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.allocation import CHUNK_ROWS, allocate_in_order
-from retailflow.operators.joins import join_lookup
 
 MONEY = "decimal(38,2)"
 
@@ -36,14 +37,14 @@ def _stock_lookup(items: DataFrame) -> DataFrame:
 
 def lookup_items(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Item name, unit cost and line total (cost times quantity) for every line."""
-    return (join_lookup(lines, _stock_lookup(items), "item_id", "left")
+    return (lines.join(_stock_lookup(items), "item_id", "left")
             .select("seq", "cart_id", "item_id", "quantity", "name", "cost",
                     (F.col("cost") * F.col("quantity")).alias("line_total")))
 
 
 def check_availability(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Whether opening stock alone covers each line; false when unknown, never NULL."""
-    joined = join_lookup(lines, _stock_lookup(items), "item_id", "left")
+    joined = lines.join(_stock_lookup(items), "item_id", "left")
     return joined.select("seq", "item_id", "quantity",
                          F.coalesce(F.col("__stock") >= F.col("quantity"),
                                     F.lit(False)).alias("available"))
@@ -52,8 +53,8 @@ def check_availability(lines: DataFrame, items: DataFrame) -> DataFrame:
 def allocate_stock(lines: DataFrame, items: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Accept or reject each line in ``seq`` order against its item's remaining stock."""
     opening = items.select(F.col("id").alias("item_id"), F.col("quantity").alias("__stock"))
-    joined = join_lookup(lines.select("seq", "cart_id", "item_id", "quantity"), opening,
-                         "item_id", "left")
+    joined = lines.select("seq", "cart_id", "item_id", "quantity").join(opening, "item_id",
+                                                                         "left")
     return allocate_in_order(joined, "item_id", "seq", "quantity", "__stock", chunk_rows) \
         .select("seq", "cart_id", "item_id", "quantity", "accepted", "remaining")
 
@@ -73,7 +74,7 @@ def order_bills(decided: DataFrame, items: DataFrame, carts: DataFrame) -> DataF
     """Per cart: accepted goods (a NULL cost counts as 0), delivery fee, total and
     whether delivery is possible. Lines naming no cart do not appear."""
     costs = items.select(F.col("id").alias("item_id"), "cost")
-    goods = (join_lookup(decided.filter(F.col("accepted")), costs, "item_id", "left")
+    goods = (decided.filter(F.col("accepted")).join(costs, "item_id", "left")
              .groupBy("cart_id")
              .agg(F.sum(F.coalesce(F.col("cost"), F.lit(0)) * F.col("quantity"))
                   .alias("__goods")))

@@ -50,3 +50,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def run_concurrently(*jobs, max_workers: int = 4) -> list:
+    """Run independent Spark actions from separate threads so their jobs share the
+    cluster instead of queueing; results come back in order and the first error
+    is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
