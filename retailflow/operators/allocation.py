@@ -48,8 +48,6 @@ DECISION_FIELDS = [StructField("accepted", BooleanType()), StructField("remainin
 CHUNK_ROWS = 1_000_000
 # Largest lookup table of small start stocks kept per chunk.
 TABLE_LIMIT = 1024
-# Walking rounds allowed: each resolves one stock-out chunk per item.
-MAX_ROUNDS = 64
 
 
 def _known(v) -> bool:
@@ -223,8 +221,11 @@ def _fold_chunked(known: DataFrame, key: str, order: str, qty: str, stock: str,
     start_schema = StructType([
         StructField(key, key_type), StructField("__part", IntegerType()),
         StructField("__start", LongType()), StructField("__end", LongType())])
+    # Every round resolves at least the first open chunk of each item, so the
+    # walk ends after at most as many rounds as an item has stock-out chunks.
     resolved = spark.createDataFrame([], start_schema)
-    for _ in range(MAX_ROUNDS):
+    done = 0
+    while True:
         walked = (summaries.join(resolved, chunk, "left")
                   .groupBy(key).applyInPandas(_walker(key), start_schema)
                   .checkpoint(eager=True))
@@ -236,8 +237,10 @@ def _fold_chunked(known: DataFrame, key: str, order: str, qty: str, stock: str,
                 .groupBy(*chunk).applyInPandas(_ender(key, qty), start_schema))
         resolved = walked.filter(F.col("__end").isNotNull()).unionByName(ends) \
             .checkpoint(eager=True)
-    else:
-        raise RuntimeError("stock allocation did not settle: too many stock-out chunks")
+        settled = resolved.count()
+        if settled <= done:
+            raise RuntimeError("stock allocation walk made no progress")
+        done = settled
 
     # 3. Fold every chunk from its start stock, in parallel.
     def decide(pdf: pd.DataFrame) -> pd.DataFrame:

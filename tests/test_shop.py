@@ -125,3 +125,17 @@ def test_chunk_summary_matches_direct_folds():
                 assert end == start - t
             if start < 15:
                 assert end == table[start]
+
+
+def test_many_stock_outs_in_one_item(spark):
+    # Negative quantities (returns) refill the stock again and again, so the walk
+    # meets a stock-out chunk many times; made-up lines for the test.
+    lines = []
+    for i in range(400):
+        qty = -900 if i % 50 == 49 else (300 if i % 3 else 7)
+        lines.append((i, 1, 1, qty))
+    items = spark.createDataFrame([(1, "Bulk", 1000, Decimal("1.00"))], ITEMS)
+    df = spark.createDataFrame(lines, LINES)
+    got = {r.seq: (r.accepted, r.remaining)
+           for r in plan.allocate_stock(df, items, chunk_rows=9).collect()}
+    assert got == _walk(lines, {1: 1000})
