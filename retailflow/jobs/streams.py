@@ -46,9 +46,9 @@ def stream_product_ratings(spark: SparkSession, root: str,
                            out: str | None = None) -> DataFrame:
     out = (out or fresh_folder(spark, "stream_product_ratings")).rstrip("/")
     records = subscribe_stream(spark, source or review_topic(root))
-    streams.start_product_ratings(records, f"{out}/snapshots",
+    streams.start_product_ratings(records, f"{out}/changes",
                                   f"{out}/checkpoint").awaitTermination()
-    return streams.latest_snapshot(spark, f"{out}/snapshots")
+    return streams.current_values(spark, f"{out}/changes", "product_id")
 
 
 def stream_reviews_over_time(spark: SparkSession, root: str,
@@ -56,9 +56,9 @@ def stream_reviews_over_time(spark: SparkSession, root: str,
                              out: str | None = None) -> DataFrame:
     out = (out or fresh_folder(spark, "stream_reviews_over_time")).rstrip("/")
     records = subscribe_stream(spark, source or review_topic(root))
-    streams.start_reviews_per_day(records, f"{out}/snapshots",
+    streams.start_reviews_per_day(records, f"{out}/changes",
                                   f"{out}/checkpoint").awaitTermination()
-    return streams.latest_snapshot(spark, f"{out}/snapshots")
+    return streams.current_values(spark, f"{out}/changes", "date_id")
 
 
 def review_stream_publish(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK,

@@ -47,17 +47,18 @@ def start_ingest(records: DataFrame, table: str, checkpoint: str, available_now:
     return _trigger(writer, available_now, interval).start(table)
 
 
-def _start_snapshots(agg: DataFrame, out: str, checkpoint: str, available_now: bool,
-                     interval: str | None) -> StreamingQuery:
-    # Complete mode hands every micro-batch the whole running result. It is
-    # written under its batch id; a replayed batch that already completed is
-    # skipped, so each batch has exactly one complete snapshot.
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
+def _start_upserts(agg: DataFrame, out: str, checkpoint: str, available_now: bool,
+                   interval: str | None) -> StreamingQuery:
+    # Update mode hands each micro-batch only the keys whose running values
+    # changed; they are written under the batch id, and a replayed batch that
+    # already completed is skipped, so each batch is recorded exactly once.
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
         folder = _batch_folder(out, batch_id)
         if completed_attempt(batch.sparkSession, folder) is None:
-            batch.write.parquet(new_attempt(folder))
+            batch.withColumn("__batch", F.lit(batch_id).cast("long")) \
+                 .write.parquet(new_attempt(folder))
 
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(write_snapshot)
+    writer = (agg.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
@@ -72,12 +73,16 @@ def completed_batches(spark: SparkSession, root: str) -> list[str]:
     return [p for p in found if p is not None]
 
 
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest snapshot written by a running aggregate."""
+def current_values(spark: SparkSession, out: str, key: str) -> DataFrame:
+    """The running aggregate now: for each key, the row of the latest batch that changed it."""
     done = completed_batches(spark, out)
     if not done:
-        raise FileNotFoundError(f"no snapshot under {out}")
-    return spark.read.parquet(done[-1])
+        raise FileNotFoundError(f"no batch written under {out}")
+    changes = spark.read.parquet(*done)
+    values = [c for c in changes.columns if c not in (key, "__batch")]
+    latest = F.max_by(F.struct(*values), F.col("__batch")).alias("__v")
+    return changes.groupBy(key).agg(latest).select(key, *[F.col(f"__v.{c}").alias(c)
+                                                          for c in values])
 
 
 def product_ratings(records: DataFrame) -> DataFrame:
@@ -95,12 +100,12 @@ def reviews_per_day(records: DataFrame) -> DataFrame:
 
 def start_product_ratings(records: DataFrame, out: str, checkpoint: str,
                           available_now: bool = True, interval: str | None = None):
-    return _start_snapshots(product_ratings(records), out, checkpoint, available_now, interval)
+    return _start_upserts(product_ratings(records), out, checkpoint, available_now, interval)
 
 
 def start_reviews_per_day(records: DataFrame, out: str, checkpoint: str,
                           available_now: bool = True, interval: str | None = None):
-    return _start_snapshots(reviews_per_day(records), out, checkpoint, available_now, interval)
+    return _start_upserts(reviews_per_day(records), out, checkpoint, available_now, interval)
 
 
 def start_publish(facts: DataFrame, sink: TopicSink | FolderSink, checkpoint: str,
