@@ -59,8 +59,9 @@ def fact_reviews(spark: SparkSession, root: str, now: datetime | None = PINNED_C
 
 
 # Keys from assign_surrogate_keys are unique per row: dimensions skip their
-# distinct, and reports and the denormalised table read attributes from the keyed
-# row itself (see plan.star_rows) instead of joining the fact back to them.
+# distinct, the denormalised table reads attributes from the keyed row itself
+# (plan.star_rows), and the reports, which only aggregate, read the cleaned rows
+# without numbering them at all (plan.report_rows).
 
 def dim_product(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK) -> DataFrame:
     return plan.dim_product(keyed(spark, root, now), ON_NULL, unique_keys=True)
@@ -106,24 +107,24 @@ def build_star_schema(spark: SparkSession, root: str, now: datetime | None = PIN
 
 def rating_distribution(spark: SparkSession, root: str,
                         now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    rows = plan.star_rows(keyed(spark, root, now), ON_NULL)
+    rows = plan.report_rows(cleaned(spark, root, now), ON_NULL)
     return plan.rating_distribution_of(rows.filter("__in_product"))
 
 
 def product_summary(spark: SparkSession, root: str,
                     now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    rows = plan.star_rows(keyed(spark, root, now), ON_NULL)
+    rows = plan.report_rows(cleaned(spark, root, now), ON_NULL)
     return plan.product_summary_of(rows.filter("__in_product"))
 
 
 def reviews_over_time(spark: SparkSession, root: str,
                       now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    return plan.reviews_over_time_of(plan.star_rows(keyed(spark, root, now), ON_NULL))
+    return plan.reviews_over_time_of(plan.report_rows(cleaned(spark, root, now), ON_NULL))
 
 
 def top_reviewers(spark: SparkSession, root: str, k: int = 20,
                   now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    rows = plan.star_rows(keyed(spark, root, now), ON_NULL)
+    rows = plan.report_rows(cleaned(spark, root, now), ON_NULL)
     return plan.top_reviewers_of(rows.filter("__in_user"), k)
 
 

@@ -243,6 +243,27 @@ def star_rows(keyed: DataFrame, on_null: str = "fail") -> DataFrame:
         "review_date", "year", "month", "day", "__in_product", "__in_user")
 
 
+def report_rows(clean: DataFrame, on_null: str = "fail") -> DataFrame:
+    """Cleaned reviews flagged the way the star's joins would see them, without keys.
+
+    With one surrogate key per review, the fact joins each dimension to its own
+    row, so a report over fact joined to a dimension aggregates exactly the
+    cleaned rows that pass that dimension's non-null rules. Reports read these
+    rows and skip the global numbering. ``__in_product`` and ``__in_user`` tell
+    whether the row's product and user rows exist."""
+    def attrs_ok(cols: list[str], table: str) -> Column:
+        bad = F.lit(False)
+        for c in cols:
+            bad = bad | F.col(c).isNull()
+        if on_null == "fail":
+            return F.when(bad, F.raise_error(F.lit(f"NULL in non-nullable column of {table}"))) \
+                    .otherwise(F.lit(True))
+        return ~bad
+    return clean.withColumns({
+        "__in_product": attrs_ok(["product_brand", "product_price"], "dim_product"),
+        "__in_user": attrs_ok(["user_name", "user_city", "user_state"], "dim_user")})
+
+
 def _fact_columns() -> list[Column]:
     cols = []
     for field in FACT_SCHEMA.fields:
