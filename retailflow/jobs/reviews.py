@@ -97,6 +97,11 @@ def star_table(keyed_rows: DataFrame) -> DataFrame:
     return plan.star_rows(keyed_rows, ON_NULL).select(*plan.DENORMALIZED_COLUMNS)
 
 
+def star_rejects(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK) -> DataFrame:
+    """Keyed reviews kept out of the product or user dimension, with the dimension named."""
+    return plan.star_rejects(keyed(spark, root, now))
+
+
 def build_star_schema(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK,
                       out: str | None = None) -> DataFrame:
     """Clean, key once, write the star's five tables and return the denormalised one."""

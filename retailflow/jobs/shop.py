@@ -47,6 +47,13 @@ def order_bills(spark: SparkSession, root: str, stock: str | None = None) -> Dat
     return plan.order_bills(decided, items, read_table(spark, root, "carts"))
 
 
+def stock_reconciliation(spark: SparkSession, root: str, stock: str | None = None) -> DataFrame:
+    """Per item: opening stock, accepted and rejected lines, units sold and closing stock."""
+    items = _items(spark, root, stock)
+    return plan.stock_reconciliation(
+        items, plan.allocate_stock(read_table(spark, root, "cart_lines"), items))
+
+
 def shop_checkout(spark: SparkSession, root: str, stock: str | None = None,
                   out: str | None = None) -> DataFrame:
     """Allocate all lines once, then write the decided lines, the closing stock

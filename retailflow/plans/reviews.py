@@ -515,3 +515,16 @@ WAREHOUSE_REPORTS = {
         GROUP BY u.user_name, u.user_city, u.user_state
         ORDER BY review_count DESC, u.user_name, u.user_city, u.user_state LIMIT 20""",
 }
+
+# Keyed reviews kept out of a dimension by its non-null rules.
+STAR_REJECTS_SQL = ("WITH " + CLEAN_REVIEWS_CTE + """
+SELECT * FROM (
+  SELECT product_id, product_id AS user_id, product_id AS date_id, review_id, product_name,
+         user_name, rating, review_text, user_city, user_state, product_brand, product_price,
+         review_date, review_timestamp,
+         list_filter([CASE WHEN product_brand IS NULL OR product_price IS NULL
+                           THEN 'dim_product' END,
+                      CASE WHEN user_name IS NULL OR user_city IS NULL OR user_state IS NULL
+                           THEN 'dim_user' END], lambda x: x IS NOT NULL) AS rejected_by
+  FROM keyed)
+WHERE len(rejected_by) > 0""")

@@ -70,6 +70,22 @@ def deduct_stock(items: DataFrame, decided: DataFrame) -> DataFrame:
                          "cost"))
 
 
+def stock_reconciliation(items: DataFrame, decided: DataFrame) -> DataFrame:
+    """Per item: opening stock, accepted and rejected lines, accepted units and closing
+    stock, so that opening = accepted units + closing for every known stock."""
+    per_item = (decided.groupBy("item_id")
+                .agg(F.count_if(F.col("accepted")).alias("accepted_lines"),
+                     F.count_if(~F.col("accepted")).alias("rejected_lines"),
+                     F.sum(F.when(F.col("accepted"), F.col("quantity"))).alias("__units")))
+    return (items.join(per_item, items["id"] == per_item["item_id"], "left")
+                 .select("id", "name", F.col("quantity").alias("opening"),
+                         F.coalesce("accepted_lines", F.lit(0)).alias("accepted_lines"),
+                         F.coalesce("rejected_lines", F.lit(0)).alias("rejected_lines"),
+                         F.coalesce("__units", F.lit(0)).cast("bigint").alias("accepted_units"),
+                         (F.col("quantity") - F.coalesce("__units", F.lit(0)))
+                         .cast("int").alias("closing")))
+
+
 def order_bills(decided: DataFrame, items: DataFrame, carts: DataFrame) -> DataFrame:
     """Per cart: accepted goods (a NULL cost counts as 0), delivery fee, total and
     whether delivery is possible. Lines naming no cart do not appear."""
@@ -157,3 +173,15 @@ SELECT * FROM (VALUES (1::BIGINT, 'Apple', 50, 10.00::DECIMAL(10,2)),
                       (2::BIGINT, 'Banana', 100, 5.00::DECIMAL(10,2)),
                       (3::BIGINT, 'Milk', 30, 50.00::DECIMAL(10,2))) AS seed(id, name, quantity, cost)
 WHERE NOT EXISTS (SELECT 1 FROM stock_items)"""
+
+STOCK_RECONCILIATION_SQL = ("WITH decided AS (" + ALLOCATE_STOCK_SQL.strip() + """),
+per_item AS (
+  SELECT item_id, count(*) FILTER (WHERE accepted) AS accepted_lines,
+         count(*) FILTER (WHERE NOT accepted) AS rejected_lines,
+         sum(quantity) FILTER (WHERE accepted) AS units
+  FROM decided GROUP BY item_id)
+SELECT s.id, s.name, s.quantity AS opening, coalesce(p.accepted_lines, 0) AS accepted_lines,
+       coalesce(p.rejected_lines, 0) AS rejected_lines,
+       CAST(coalesce(p.units, 0) AS BIGINT) AS accepted_units,
+       CAST(s.quantity - coalesce(p.units, 0) AS INTEGER) AS closing
+FROM stock_items s LEFT JOIN per_item p ON p.item_id = s.id""")

@@ -22,6 +22,7 @@ CASES = [
     (reviews.dim_user, reviews_sql.DIM_USER_SQL),
     (reviews.dim_date, reviews_sql.DIM_DATE_SQL),
     (reviews.build_star_schema, reviews_sql.DENORMALIZED_STAR_SQL),
+    (reviews.star_rejects, reviews_sql.STAR_REJECTS_SQL),
     (reviews.rating_distribution, reviews_sql.RATING_DISTRIBUTION_SQL),
     (reviews.product_summary, reviews_sql.PRODUCT_SUMMARY_SQL),
     (reviews.reviews_over_time, reviews_sql.REVIEWS_OVER_TIME_SQL),
@@ -71,6 +72,7 @@ CASES = [
     (shop.closing_stock, shop_sql.CLOSING_STOCK_SQL),
     (shop.order_bills, shop_sql.ORDER_BILLS_SQL),
     (shop.shop_checkout, shop_sql.ORDER_BILLS_SQL),
+    (shop.stock_reconciliation, shop_sql.STOCK_RECONCILIATION_SQL),
     (messages.decode_reviews, messages_sql.DECODE_REVIEWS_SQL),
     (messages.consumer_lag, messages_sql.CONSUMER_LAG_SQL),
     (messages.producer_metrics, messages_sql.PRODUCER_METRICS_SQL),
