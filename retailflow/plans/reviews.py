@@ -212,16 +212,27 @@ def dim_date(keyed: DataFrame, on_null: str = "fail", unique_keys: bool = False)
                             unique_keys)
 
 
-def _checked(keyed: DataFrame, schema: StructType, table: str, on_null: str) -> Column:
-    """True when the row may enter the dimension; in 'fail' mode a NULL in a declared
-    non-null column stops the job instead."""
-    bad = breaks_non_null(schema)
+def _present(cols: list[str], table: str, on_null: str) -> Column:
+    """True when none of ``cols`` is NULL, so the row may enter the dimension; in
+    'fail' mode a NULL stops the job instead."""
+    bad = F.lit(False)
+    for c in cols:
+        bad = bad | F.col(c).isNull()
     if on_null == "fail":
         return F.when(bad, F.raise_error(F.lit(f"NULL in non-nullable column of {table}"))) \
                 .otherwise(F.lit(True))
     return ~bad
 
 
+def _required(schema: StructType) -> list[str]:
+    return [f.name for f in schema.fields if not f.nullable]
+
+
+# Non-null attributes of each dimension, its key aside.
+PRODUCT_REQUIRED = [c for c in _required(PRODUCT_SCHEMA) if c != "product_id"]
+USER_REQUIRED = [c for c in _required(USER_SCHEMA) if c != "user_id"]
+
+
 def star_rows(keyed: DataFrame, on_null: str = "fail") -> DataFrame:
     """The denormalised star straight from keyed reviews with unique keys.
 
@@ -232,8 +243,8 @@ def star_rows(keyed: DataFrame, on_null: str = "fail") -> DataFrame:
     as the left join would give. Adds ``__in_product`` and ``__in_user``, whether
     the row's product and user rows exist (what an inner join would keep)."""
     checked = _calendar(keyed).withColumns({
-        "__in_product": _checked(keyed, PRODUCT_SCHEMA, "dim_product", on_null),
-        "__in_user": _checked(keyed, USER_SCHEMA, "dim_user", on_null)})
+        "__in_product": _present(_required(PRODUCT_SCHEMA), "dim_product", on_null),
+        "__in_user": _present(_required(USER_SCHEMA), "dim_user", on_null)})
     product_cols = ["product_name", "product_brand", "product_price"]
     user_cols = ["user_name", "user_city", "user_state"]
     return checked.select(
@@ -251,17 +262,9 @@ def report_rows(clean: DataFrame, on_null: str = "fail") -> DataFrame:
     cleaned rows that pass that dimension's non-null rules. Reports read these
     rows and skip the global numbering. ``__in_product`` and ``__in_user`` tell
     whether the row's product and user rows exist."""
-    def attrs_ok(cols: list[str], table: str) -> Column:
-        bad = F.lit(False)
-        for c in cols:
-            bad = bad | F.col(c).isNull()
-        if on_null == "fail":
-            return F.when(bad, F.raise_error(F.lit(f"NULL in non-nullable column of {table}"))) \
-                    .otherwise(F.lit(True))
-        return ~bad
     return clean.withColumns({
-        "__in_product": attrs_ok(["product_brand", "product_price"], "dim_product"),
-        "__in_user": attrs_ok(["user_name", "user_city", "user_state"], "dim_user")})
+        "__in_product": _present(PRODUCT_REQUIRED, "dim_product", on_null),
+        "__in_user": _present(USER_REQUIRED, "dim_user", on_null)})
 
 
 def _fact_columns() -> list[Column]:
