@@ -99,3 +99,23 @@ def con():
                                                 for j, _ in CASES])
 def test_matches_result_sql(spark, con, job, sql):
     assert_same_rows(job(spark, scale_dir("0.001")), con.execute(sql).fetchall())
+
+
+def _odd_dir():
+    import os
+    from tests.support import data_root
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_con():
+    import os
+    if not os.path.isdir(_odd_dir()):
+        pytest.skip("no odd tables")
+    return duck(_odd_dir())
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"odd-{j.__module__.split('.')[-1]}.{j.__name__}"
+                                                for j, _ in CASES])
+def test_matches_result_sql_on_odd_rows(spark, odd_con, job, sql):
+    assert_same_rows(job(spark, _odd_dir()), odd_con.execute(sql).fetchall())
