@@ -17,7 +17,6 @@ from retailflow.jobs import reviews as review_jobs
 from retailflow.plans import messages as message_plan
 from retailflow.session import PINNED_CLOCK, fresh_folder
 from retailflow.sources.files import write_parquet
-from retailflow.sources.tables import table_path
 from retailflow.streaming import reviews as streams
 from retailflow.streaming.sources import (FolderSink, FolderSource, TopicSource, read_available,
                                           subscribe_stream)
@@ -27,7 +26,7 @@ ARCHIVE_SCHEMA = "product_id BIGINT, value STRING"
 
 def review_topic(root: str) -> FolderSource:
     """The recorded review topic: the ``review_messages`` table under ``root``."""
-    return FolderSource(path=root.rstrip("/"), glob=table_path("", "review_messages").lstrip("/"))
+    return FolderSource(path=root.rstrip("/"), glob="review_messages.parquet")
 
 
 def review_stream_ingest(spark: SparkSession, root: str,

@@ -73,18 +73,55 @@ def completed_batches(spark: SparkSession, root: str) -> list[str]:
     return [p for p in found if p is not None]
 
 
-def current_values(spark: SparkSession, out: str, key: str) -> DataFrame:
-    """The running aggregate now: for each key, the row of the latest batch that changed it."""
-    done = completed_batches(spark, out)
-    if not done:
+def _batch_id(path: str) -> int:
+    return int(path.rstrip("/").split("/")[-2].split("=")[1])
+
+
+def _base(spark: SparkSession, out: str) -> tuple[str | None, int]:
+    """The newest complete compacted base under ``out`` and the last batch it covers."""
+    bases = [p for p in child_folders(spark, out, "base=") if completed_attempt(spark, p)]
+    if not bases:
+        return None, -1
+    newest = bases[-1]
+    return completed_attempt(spark, newest), int(newest.rstrip("/").split("=")[-1])
+
+
+def _changes(spark: SparkSession, out: str) -> DataFrame:
+    base, covered = _base(spark, out)
+    newer = [p for p in completed_batches(spark, out) if _batch_id(p) > covered]
+    paths = ([base] if base else []) + newer
+    if not paths:
         raise FileNotFoundError(f"no batch written under {out}")
-    changes = spark.read.parquet(*done)
+    return spark.read.parquet(*paths)
+
+
+def current_values(spark: SparkSession, out: str, key: str) -> DataFrame:
+    """The running aggregate now: for each key, the row of the latest batch that changed
+    it, read from the newest compacted base and the batches written after it."""
+    changes = _changes(spark, out)
     values = [c for c in changes.columns if c not in (key, "__batch")]
     latest = F.max_by(F.struct(*values), F.col("__batch")).alias("__v")
     return changes.groupBy(key).agg(latest).select(key, *[F.col(f"__v.{c}").alias(c)
                                                           for c in values])
 
 
+def compact_changes(spark: SparkSession, out: str, key: str) -> str | None:
+    """Fold the change log into a base holding each key's latest row, so later reads
+    skip the batches it covers. Nothing is deleted; returns the base folder."""
+    done = completed_batches(spark, out)
+    if not done:
+        return None
+    last = _batch_id(done[-1])
+    changes = _changes(spark, out).filter(F.col("__batch") <= last)
+    values = [c for c in changes.columns if c != key]
+    latest = F.max_by(F.struct(*values), F.col("__batch")).alias("__v")
+    folder = new_attempt(f"{out.rstrip('/')}/base={last:012d}")
+    (changes.groupBy(key).agg(latest)
+            .select(key, *[F.col(f"__v.{c}").alias(c) for c in values])
+            .write.parquet(folder))
+    return folder
+
+
 def product_ratings(records: DataFrame) -> DataFrame:
     """Running count and mean decoded rating per product id, every delivery counted."""
     return (decoded_ok(records).groupBy("product_id")

@@ -73,3 +73,27 @@ def test_bounded_consumption_is_per_run(spark):
         total = spark.read.parquet(os.path.join(root, "review_messages.parquet")).count()
         assert got.count() == min(limit, total)
     assert jobs.consume_bounded(spark, root, limit=5).count() == 5
+
+
+def test_compacted_log_gives_the_same_values(spark, tmp_path):
+    from retailflow.streaming import reviews as streams
+    msgs, parts = _split_messages(spark, str(tmp_path / "staged"), parts=3)
+    source_dir = tmp_path / "topic"
+    source_dir.mkdir()
+    out = str(tmp_path / "ratings")
+    for i, part in enumerate(parts):
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), source_dir / f"batch{i}-{f}")
+        jobs.stream_product_ratings(spark, "", source=FolderSource(str(source_dir)), out=out)
+        if i == 1:
+            before = sorted(map(tuple, streams.current_values(spark, f"{out}/changes",
+                                                              "product_id").collect()))
+            streams.compact_changes(spark, f"{out}/changes", "product_id")
+            after = sorted(map(tuple, streams.current_values(spark, f"{out}/changes",
+                                                             "product_id").collect()))
+            assert after == before
+    final = streams.current_values(spark, f"{out}/changes", "product_id")
+    whole = jobs.stream_product_ratings(spark, "", source=FolderSource(str(source_dir)),
+                                        out=str(tmp_path / "whole"))
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, whole.collect()))
