@@ -15,7 +15,7 @@ def parse_sensor_readings(spark: SparkSession, root: str,
     """Typed readings; lines that cannot be read are written to ``quarantine``."""
     lines = read_table(spark, root, "sensor_lines")
     quarantine = quarantine or fresh_folder(spark, "sensor_quarantine")
-    write_parquet(plan.quarantined_lines(lines), quarantine)
+    write_parquet(plan.quarantine_reasons(lines), quarantine)
     return plan.parse_readings(lines)
 
 
@@ -29,3 +29,8 @@ def max_sensor_reading(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_readings_above(spark: SparkSession, root: str, threshold: float = 50) -> DataFrame:
     return plan.count_above(readings(spark, root), threshold)
+
+
+def sensor_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that are not readings, with the reason each was set aside."""
+    return plan.quarantine_reasons(read_table(spark, root, "sensor_lines"))

@@ -36,6 +36,18 @@ def quarantined_lines(lines: DataFrame, col: str = "line") -> DataFrame:
             .select(F.col(col).alias("line")))
 
 
+def quarantine_reasons(lines: DataFrame, col: str = "line") -> DataFrame:
+    """Unreadable lines with the first reason each fails: empty, too_few_fields,
+    no_sensor or bad_temperature."""
+    f = F.col("__f")
+    reason = (F.when(F.trim(F.col(col)) == "", F.lit("empty"))
+               .when(F.size(f) < 3, F.lit("too_few_fields"))
+               .when(F.length(F.get(f, 0)) == 0, F.lit("no_sensor"))
+               .otherwise(F.lit("bad_temperature")))
+    return (_fields(lines, col).filter(~_is_reading())
+            .select(F.col(col).alias("line"), reason.alias("reason")))
+
+
 def max_reading(readings: DataFrame) -> DataFrame:
     """The highest temperature; NULL when there are no readings."""
     return readings.agg(F.max("temperature").alias("max_temperature"))
@@ -69,3 +81,16 @@ MAX_SENSOR_READING_SQL = ("WITH " + SENSOR_READINGS_CTE
 SENSOR_READINGS_ABOVE_SQL = ("WITH " + SENSOR_READINGS_CTE + """
 SELECT sensor_id, count(*) AS reading_count FROM readings WHERE temperature > 50
 GROUP BY sensor_id""")
+
+SENSOR_QUARANTINE_SQL = r"""
+WITH fields AS (
+  SELECT line, list_transform(string_split(line, ','), lambda x: trim(x, ' ')) AS f
+  FROM sensor_lines)
+SELECT line,
+       CASE WHEN trim(line, ' ') = '' THEN 'empty'
+            WHEN len(f) < 3 THEN 'too_few_fields'
+            WHEN length(f[1]) = 0 THEN 'no_sensor'
+            ELSE 'bad_temperature' END AS reason
+FROM fields
+WHERE NOT (len(f) >= 3 AND length(f[1]) > 0
+           AND coalesce(regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false))"""

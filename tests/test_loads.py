@@ -12,6 +12,7 @@ SCHEMA = ", ".join(f"{c} string" for c in RAW_REVIEW_COLUMNS)
 
 
 def _source(spark, stamps):
+    # Review rows with chosen timestamp texts, made up for the test.
     rows = [(str(i), "P", "U", "5", "T", "C", "S", "B", "10.00", "2024-01-01", ts)
             for i, ts in enumerate(stamps)]
     return spark.createDataFrame(rows, SCHEMA)

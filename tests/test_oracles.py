@@ -64,6 +64,7 @@ CASES = [
     (sensors.parse_sensor_readings, sensors_sql.PARSE_SENSOR_READINGS_SQL),
     (sensors.max_sensor_reading, sensors_sql.MAX_SENSOR_READING_SQL),
     (sensors.sensor_readings_above, sensors_sql.SENSOR_READINGS_ABOVE_SQL),
+    (sensors.sensor_quarantine, sensors_sql.SENSOR_QUARANTINE_SQL),
     (shop.seed_stock_items, shop_sql.STOCK_ITEMS_SQL),
     (shop.delivery_fees, shop_sql.DELIVERY_FEES_SQL),
     (shop.cart_line_details, shop_sql.CART_LINE_DETAILS_SQL),

@@ -18,6 +18,7 @@ def _raw(spark, rows):
 
 def _row(rid, product, user, rating, text, ts="2024-01-02 10:00:00", date="2024-01-02",
          price="10.00"):
+    # Raw upload rows, some deliberately malformed, made up for the test.
     return (rid, product, user, rating, text, "Oakridge", "North Calder", "Vexlo", price, date, ts)
 
 

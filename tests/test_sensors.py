@@ -31,3 +31,11 @@ def test_max_and_count_above(spark):
     assert above == {"s1": 2, "s2": 1}
     empty = plan.parse_readings(spark.createDataFrame([("",)], "line string"))
     assert plan.max_reading(empty).first().max_temperature is None
+
+
+def test_quarantine_reasons(spark):
+    lines = spark.createDataFrame([(x,) for x in LINES], "line string")
+    got = {r.line: r.reason for r in plan.quarantine_reasons(lines).collect()}
+    assert got == {"": "empty", "sensor_id,date,temperature": "bad_temperature",
+                   "s3;2016-01-01;70.0": "too_few_fields", "s4,2016-01-01,abc": "bad_temperature",
+                   ",2016-01-01,80.0": "no_sensor", "s5,2016-01-01": "too_few_fields"}

@@ -56,6 +56,7 @@ def test_allocation_worked_example(spark):
 
 @pytest.mark.parametrize("chunk_rows", [1_000_000, 40, 7])
 def test_allocation_matches_brute_force(spark, chunk_rows):
+    # Random stock and cart lines, including dirty quantities, made up for the test.
     rng = random.Random(7)
     stock = {i: (None if i == 4 else rng.randint(0, 40)) for i in range(1, 9)}
     stock[1] = 300
