@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.session import fresh_folder, shuffle_partitions
+from retailflow.session import fresh_folder
 
 _PART = "__part"
 _LOCAL = "__local"
@@ -34,11 +34,16 @@ def range_materialize(df: DataFrame, order: Sequence[Column],
     range partition (``__part``) and local position in it (``__local``).
 
     The stored copy pins the partition assignment: recomputing a range
-    partitioning can sample differently (shuffle output order is not fixed)."""
+    partitioning can sample differently (shuffle output order is not fixed).
+
+    Without ``num_partitions`` adaptive execution sizes the partitions from the
+    data; it only merges neighbouring ranges, so partition order is still the
+    global order."""
     spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
     path = fresh_folder(spark, "ranged")
-    (df.repartitionByRange(n, *order)
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order))
+    (ranged
        .sortWithinPartitions(*order)
        # Inside one partition, monotonically_increasing_id counts up from
        # partition_index << 33 in row order, so this is the local position.
