@@ -14,6 +14,8 @@ SOURCE_TABLES = (
 
 # Below this size a table is cheap to read in one task.
 REBALANCE_BYTES = 1 << 20
+# Stored bytes per partition when an unsplittable table is spread out.
+REBALANCE_BYTES_PER_PARTITION = 512 << 10
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,12 +28,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     A table stored unsplittably (one file with one row group) is read by a single
     task, and every per-row parser after it would run in that task too. When such
     a table is big enough to matter (``REBALANCE_BYTES``) and its scan has fewer
-    splits than the cluster has cores, its rows are spread round-robin over that
-    many partitions first. Small lookup tables, and tables stored as many files,
-    are returned as they are."""
+    splits than the cluster has cores, its rows are spread round-robin first, over
+    as many partitions as the cores or its size allows, whichever is fewer. Small
+    lookup tables, and tables stored as many files, are returned as they are."""
     path = table_path(root, name)
     df = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and size_bytes(spark, path) >= REBALANCE_BYTES:
-        df = df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits < cores:
+        size = size_bytes(spark, path)
+        if size >= REBALANCE_BYTES:
+            target = min(cores, max(2, size // REBALANCE_BYTES_PER_PARTITION))
+            if target > splits:
+                df = df.repartition(target)
     return df
