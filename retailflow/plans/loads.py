@@ -1,8 +1,8 @@
 """Full and incremental loads of the review source with a high-water mark.
 
 The mark is the largest review timestamp loaded so far. It lives in a small
-state folder where every change is a new one-row version (never an in-place
-rewrite), so a crash leaves the previous state readable.
+state folder where every change is a new version (never an in-place rewrite),
+so a crash leaves the previous state readable.
 
 Incremental loads are safe to retry. Before writing, a run records the upper
 bound of its range as *pending*; it then writes the rows in (mark, upper] into
@@ -16,15 +16,16 @@ below the mark, are never loaded.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.parsing import parse_iso_date, parse_iso_timestamp
-from retailflow.sources.fs import completed_attempt, latest_version, new_attempt, new_version
+from retailflow.sources.fs import (completed_attempt, latest_version, new_attempt, new_version,
+                                   read_text, write_text)
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-STATE_SCHEMA = "last_loaded_timestamp TIMESTAMP, pending_upper TIMESTAMP"
 
 
 def normalize_temporal(df: DataFrame, date_col: str = "review_date",
@@ -35,7 +36,11 @@ def normalize_temporal(df: DataFrame, date_col: str = "review_date",
 
 
 class MarkStore:
-    """The load state under ``path``: the last loaded timestamp and a pending upper bound."""
+    """The load state under ``path``: the last loaded timestamp and a pending upper bound.
+
+    Each change is a new version folder holding a one-line JSON file and a
+    ``_SUCCESS`` marker, written through the Hadoop FileSystem API (no Spark job
+    for a one-row state); readers take the newest complete version."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -46,14 +51,28 @@ class MarkStore:
         version = latest_version(self.spark, self.path)
         if version is None:
             return EPOCH, None
-        row = self.spark.read.schema(STATE_SCHEMA).parquet(version).first()
-        if row is None or row["last_loaded_timestamp"] is None:
-            return EPOCH, row["pending_upper"] if row else None
-        return row["last_loaded_timestamp"], row["pending_upper"]
+        state = json.loads(read_text(self.spark, f"{version}/state.json") or "{}")
+        mark, pending = state.get("last_loaded_micros"), state.get("pending_upper_micros")
+        return (EPOCH if mark is None else _from_micros(mark),
+                None if pending is None else _from_micros(pending))
 
     def write(self, mark: dt.datetime, pending: dt.datetime | None = None) -> None:
-        state = self.spark.createDataFrame([(mark, pending)], STATE_SCHEMA)
-        state.coalesce(1).write.parquet(new_version(self.path))
+        version = new_version(self.path)
+        state = {"last_loaded_micros": _to_micros(mark),
+                 "pending_upper_micros": None if pending is None else _to_micros(pending)}
+        write_text(self.spark, f"{version}/state.json", json.dumps(state))
+        write_text(self.spark, f"{version}/_SUCCESS", "")
+
+
+def _to_micros(ts: dt.datetime) -> int:
+    if ts.tzinfo is None:
+        ts = ts.astimezone()
+    delta = ts.astimezone(dt.timezone.utc) - EPOCH
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def _from_micros(micros: int) -> dt.datetime:
+    return EPOCH + dt.timedelta(microseconds=micros)
 
 
 def read_high_water(spark: SparkSession, state: str) -> dt.datetime:

@@ -71,3 +71,24 @@ def completed_attempt(spark: SparkSession, folder: str) -> str | None:
         if is_complete(spark, path):
             return path
     return None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file (creating parent folders), failing if it exists."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -9,6 +9,7 @@ from retailflow.plans import loads as plan
 from retailflow.plans.reviews import RAW_REVIEW_COLUMNS
 
 SCHEMA = ", ".join(f"{c} string" for c in RAW_REVIEW_COLUMNS)
+UTC_MARCH_1 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def _source(spark, stamps):
@@ -23,7 +24,7 @@ def test_full_load_types_and_sets_mark(spark, tmp_path):
     out = str(tmp_path)
     landed = jobs.review_full_load(spark, "", out=out, source=src)
     assert landed.count() == 4
-    assert plan.MarkStore(spark, f"{out}/state").read()[0] == dt.datetime(2024, 3, 1)
+    assert plan.MarkStore(spark, f"{out}/state").read()[0] == UTC_MARCH_1
     again = jobs.review_full_load(spark, "", out=out, source=src)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, landed.collect()))
 
@@ -40,7 +41,8 @@ def test_incremental_appends_only_newer_rows(spark, tmp_path):
                             "2024-01-05 00:00:00"])
     third = jobs.review_incremental_load(spark, "", out=out, source=later)
     assert [r.review_timestamp for r in third.collect()] == [dt.datetime(2024, 1, 5)]
-    assert plan.MarkStore(spark, f"{out}/state").read() == (dt.datetime(2024, 1, 5), None)
+    assert plan.MarkStore(spark, f"{out}/state").read() == (
+        dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc), None)
 
 
 def test_retry_after_failed_mark_adds_no_duplicates(spark, tmp_path, monkeypatch):
@@ -85,3 +87,12 @@ def test_incremental_bronze_keeps_text(spark, tmp_path):
     assert sorted(r.review_timestamp for r in got.collect()) == ["2024-01-01 10:00:00Z",
                                                                  "2024-01-03"]
     assert jobs.review_incremental_bronze(spark, "", out=out, source=src).count() == 0
+
+
+def test_empty_state_reads_as_the_epoch(spark, tmp_path):
+    assert plan.read_high_water(spark, str(tmp_path / "none")) == plan.EPOCH
+    store = plan.MarkStore(spark, str(tmp_path / "state"))
+    store.write(dt.datetime(2024, 5, 6, 7, 8, 9, 123456, tzinfo=dt.timezone.utc),
+                dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc))
+    assert store.read() == (dt.datetime(2024, 5, 6, 7, 8, 9, 123456, tzinfo=dt.timezone.utc),
+                            dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc))
