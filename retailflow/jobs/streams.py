@@ -2,8 +2,10 @@
 
 Each job reads ``review_messages`` (or stages the review warehouse output) as
 a stream, runs until the available data is processed (``availableNow``) and
-returns what its sink holds. With a ``TopicSource`` or ``TopicSink`` the same
-code reads from or publishes to Kafka and runs continuously.
+returns what its sink holds; rerun with the same ``out`` folder, it resumes
+from its checkpoint. Pass a ``TopicSource`` to read from Kafka instead. For a
+query that keeps running, call the ``streaming.reviews`` starters with
+``available_now=False`` and a trigger interval.
 """
 
 from __future__ import annotations
