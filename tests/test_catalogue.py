@@ -91,3 +91,26 @@ def test_dimension_stats_always_three_rows(spark):
     assert got["width"].value_count == 0 and got["width"].mean is None
     distinct = plan.distinct_values(df).filter(F.col("dimension") == "width").collect()
     assert [r.value for r in distinct] == [None]
+
+
+def test_approx_outliers_respect_every_allowed_quartile_choice(spark):
+    rng = np.random.default_rng(5)
+    lengths = [float(v) for v in rng.lognormal(7, 0.6, 3000)]
+    df = _products(spark, [(f"S{i}", "x", "c", v, 0.5) for i, v in enumerate(lengths)])
+    got = sorted(r.length for r in plan.approx_outliers_iqr(df).collect())
+    arr = np.sort(np.array(lengths))
+    n = len(arr)
+    slack = int(0.001 * n)
+
+    def choices(p):
+        r = int(p * (n - 1))
+        return arr[max(0, r - slack - 1): min(n, r + slack + 2)]
+    q1s, q3s = choices(0.25), choices(0.75)
+    lo_min = q1s.min() - 1.5 * (q3s.max() - q1s.min())
+    lo_max = q1s.max() - 1.5 * (q3s.min() - q1s.max())
+    hi_min = q3s.min() + 1.5 * (q3s.min() - q1s.max())
+    hi_max = q3s.max() + 1.5 * (q3s.max() - q1s.min())
+    always = [v for v in arr if v < min(lo_min, lo_max) or v > max(hi_min, hi_max)]
+    never = [v for v in arr if max(lo_min, lo_max) <= v <= min(hi_min, hi_max)]
+    assert set(always) <= set(got)
+    assert not set(never) & set(got)

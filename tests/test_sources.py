@@ -35,3 +35,18 @@ def test_command_line_runs_a_job(spark, tmp_path):
     out = str(tmp_path / "result")
     main(["loyalty.days_visited", scale_dir("0.001"), "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_csv_upload_round_trips_awkward_text(spark, tmp_path):
+    from retailflow.jobs.loads import csv_to_table
+    from retailflow.sources.files import write_csv
+    from retailflow.sources.jdbc import TableSink
+    # Awkward review texts, made up for the test: commas, quotes, line breaks,
+    # padding, empty strings and NULLs.
+    rows = [("1", "a, b", 'say "hi"'), ("2", "", None), ("3", "  padded  ", "line\nbreak"),
+            ("R-4", None, "é 😀"), ("5", "\\", "tab\there")]
+    df = spark.createDataFrame(rows, "review_id string, product_name string, review_text string")
+    upload = str(tmp_path / "upload")
+    write_csv(df, upload)
+    table = csv_to_table(spark, upload, TableSink.warehouse(str(tmp_path / "db")), "reviews")
+    assert sorted(map(tuple, table.collect()), key=str) == sorted(rows, key=str)
