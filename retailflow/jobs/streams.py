@@ -24,6 +24,15 @@ from retailflow.streaming.sources import (FolderSink, FolderSource, TopicSource,
                                           subscribe_stream)
 
 ARCHIVE_SCHEMA = "product_id BIGINT, value STRING"
+# A running aggregate's change log is folded into a base once this many batches
+# have been written since the last one, so reading current values stays short.
+COMPACT_AFTER_BATCHES = 50
+
+
+def _current(spark: SparkSession, changes: str, key: str) -> DataFrame:
+    if streams.batches_since_base(spark, changes) >= COMPACT_AFTER_BATCHES:
+        streams.compact_changes(spark, changes, key)
+    return streams.current_values(spark, changes, key)
 
 
 def review_topic(root: str) -> FolderSource:
@@ -49,7 +58,7 @@ def stream_product_ratings(spark: SparkSession, root: str,
     records = subscribe_stream(spark, source or review_topic(root))
     streams.start_product_ratings(records, f"{out}/changes",
                                   f"{out}/checkpoint").awaitTermination()
-    return streams.current_values(spark, f"{out}/changes", "product_id")
+    return _current(spark, f"{out}/changes", "product_id")
 
 
 def stream_reviews_over_time(spark: SparkSession, root: str,
@@ -59,7 +68,7 @@ def stream_reviews_over_time(spark: SparkSession, root: str,
     records = subscribe_stream(spark, source or review_topic(root))
     streams.start_reviews_per_day(records, f"{out}/changes",
                                   f"{out}/checkpoint").awaitTermination()
-    return streams.current_values(spark, f"{out}/changes", "date_id")
+    return _current(spark, f"{out}/changes", "date_id")
 
 
 def review_stream_publish(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK,

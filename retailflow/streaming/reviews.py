@@ -105,6 +105,12 @@ def current_values(spark: SparkSession, out: str, key: str) -> DataFrame:
                                                           for c in values])
 
 
+def batches_since_base(spark: SparkSession, out: str) -> int:
+    """How many complete batches a read of the change log would have to merge."""
+    _, covered = _base(spark, out)
+    return sum(1 for p in completed_batches(spark, out) if _batch_id(p) > covered)
+
+
 def compact_changes(spark: SparkSession, out: str, key: str) -> str | None:
     """Fold the change log into a base holding each key's latest row, so later reads
     skip the batches it covers. Nothing is deleted; returns the base folder."""

@@ -97,3 +97,22 @@ def test_compacted_log_gives_the_same_values(spark, tmp_path):
     whole = jobs.stream_product_ratings(spark, "", source=FolderSource(str(source_dir)),
                                         out=str(tmp_path / "whole"))
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_jobs_compact_a_long_change_log(spark, tmp_path, monkeypatch):
+    from retailflow.streaming import reviews as streams
+    msgs, parts = _split_messages(spark, str(tmp_path / "staged"), parts=3)
+    source_dir = tmp_path / "topic"
+    source_dir.mkdir()
+    out = str(tmp_path / "days")
+    monkeypatch.setattr(jobs, "COMPACT_AFTER_BATCHES", 2)
+    for i, part in enumerate(parts):
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), source_dir / f"batch{i}-{f}")
+        result = jobs.stream_reviews_over_time(spark, "", source=FolderSource(str(source_dir)),
+                                               out=out)
+    assert streams.batches_since_base(spark, f"{out}/changes") < 2
+    whole = jobs.stream_reviews_over_time(spark, "", source=FolderSource(str(source_dir)),
+                                          out=str(tmp_path / "whole"))
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, whole.collect()))
