@@ -16,16 +16,20 @@ from __future__ import annotations
 import codecs
 import json
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+
+from retailflow.llm.storage import portions
 
 # Distinct words whose tokens a worker remembers before it starts afresh.
-WORD_MEMORY = 600_000
+WORD_MEMORY = 300_000
 
 _NEVER = 1 << 62
 
@@ -172,57 +176,40 @@ def decode(ids: Iterable[int], bytes_of: dict[int, bytes], block: int = 1 << 16)
     return "".join([*out, turn(b"", True)])
 
 
-_encoders: dict[int, Encoder] = {}
+_encoders: dict[str, Encoder] = {}
 
 
-def _encoder(vocabulary) -> Encoder:
+def _encoder(key: str, shared: Broadcast) -> Encoder:
     """This worker's encoder for a broadcast vocabulary, kept from task to task."""
-    if vocabulary.id not in _encoders:
+    if key not in _encoders:
         _encoders.clear()
-        _encoders[vocabulary.id] = Encoder(vocabulary.value)
-    return _encoders[vocabulary.id]
-
-
-class _Shared:
-    """A broadcast value with the number that tells it from others."""
-
-    def __init__(self, spark: SparkSession, value):
-        self._broadcast = spark.sparkContext.broadcast(value)
-        self.id = id(self._broadcast)
-
-    @property
-    def value(self):
-        return self._broadcast.value
-
-
-def encode_column(spark: SparkSession, vocabulary: Vocabulary):
-    """A column function: text to its token ids. Null counts as empty text."""
-    shared = _Shared(spark, vocabulary)
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared)
-        packed = [encoder.packed(text) if text else b"" for text in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-    return encode
-
-
-def decode_column(spark: SparkSession, vocabulary: Vocabulary):
-    """A column function: token ids to text. Null counts as no tokens."""
-    shared = spark.sparkContext.broadcast(vocabulary.bytes_of)
-
-    @F.arrow_udf("string")
-    def decode_ids(lists: pa.Array) -> pa.Array:
-        return pa.array([decode(ids.values.to_numpy().tolist() if ids.is_valid else (), shared.value)
-                         for ids in lists], pa.string())
-    return decode_ids
+        _encoders[key] = Encoder(shared.value)
+    return _encoders[key]
+
+
+def _transcribe(shared: Broadcast, key: str, text_col: str, ids_col: str, decoded_col: str):
+    """Adds the ids of each text and the text decoded from them to Arrow batches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(key, shared)
+        bytes_of = shared.value.bytes_of
+        for batch in portions(batches):
+            ids = [np.frombuffer(encoder.packed(text) if text else b"", np.int32)
+                   for text in batch[text_col].to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            decoded = [decode(row.tolist(), bytes_of) for row in ids]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
+                 pa.array(decoded, pa.string())], [*batch.schema.names, ids_col, decoded_col])
+    return run
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
                      ids_col: str = "token_ids", decoded_col: str = "decoded") -> DataFrame:
     """``docs`` with two more columns: the token ids of each whole text, and the text that
-    those ids decode to. Existing columns of the two names are replaced."""
-    spark, vocabulary = docs.sparkSession, Vocabulary.read(vocabulary_path)
-    return (docs.withColumn(ids_col, encode_column(spark, vocabulary)(F.col(text_col)))
-            .withColumn(decoded_col, decode_column(spark, vocabulary)(F.col(ids_col))))
+    those ids decode to. A null text counts as empty. Existing columns of the two names are
+    replaced."""
+    rest = docs.drop(ids_col, decoded_col)
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_path))
+    schema = StructType([*rest.schema, StructField(ids_col, ArrayType(IntegerType())),
+                         StructField(decoded_col, StringType())])
+    return rest.mapInArrow(_transcribe(shared, uuid.uuid4().hex, text_col, ids_col, decoded_col), schema)

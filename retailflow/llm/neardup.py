@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.components import components
 from retailflow.llm.shingles import mix, shingle_sets
-from retailflow.llm.storage import stored
+from retailflow.llm.storage import portions, stored
 
 COLLECTIONS = 16
 ROWS = 3
@@ -59,7 +59,7 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sizes, sets, rows = [], [], []
             for shingles in shingle_sets(batch["text"].to_pylist(), width):
                 sizes.append(len(shingles))
@@ -76,7 +76,7 @@ def _signatures(width: int):
 
 def _full_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = list(shingle_sets(batch["text"].to_pylist(), width))
             yield pa.RecordBatch.from_arrays([batch["id"], _lists(sets)], ["id", "shingles"])
     return run

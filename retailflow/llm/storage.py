@@ -1,7 +1,11 @@
-"""Intermediate tables of the text jobs, kept in the cluster's shared checkpoint folder."""
+"""Intermediate tables of the text jobs, kept in the cluster's shared checkpoint folder,
+and the small portions in which workers take texts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from retailflow.session import fresh_folder
@@ -13,3 +17,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def portions(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of few rows: what a worker makes of long texts is then sent on
+    before it adds up."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
