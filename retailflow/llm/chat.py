@@ -12,10 +12,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.llm.storage import with_computed
+
 END = "</turn>"
 _FORMATTED = "struct<formatted:string,loss:array<struct<start:int,end:int>>>"
 _READ = "struct<turns:array<struct<role:string,text:string>>,learned:string>"
@@ -72,12 +73,9 @@ def render(turns: Iterable[tuple[str, str]]) -> str:
     return formatted
 
 
-def _formatted(conversations: pd.Series, trained: pd.Series) -> pd.DataFrame:
-    rows = []
-    for turns, role in zip(conversations, trained):
-        formatted = render((turn["role"], turn["text"]) for turn in turns)
-        rows.append((formatted, [turn[2:] for turn in parse(formatted) if turn[0] == role]))
-    return pd.DataFrame(rows, columns=["formatted", "loss"])
+def _formatted(said: list[dict], trained_role: str) -> tuple[str, list[tuple[int, int]]]:
+    formatted = render((turn["role"], turn["text"]) for turn in said)
+    return formatted, [turn[2:] for turn in parse(formatted) if turn[0] == trained_role]
 
 
 def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn",
@@ -93,17 +91,18 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: st
     into memory; different conversations never meet."""
     said = F.struct(F.col(turn_col).alias("turn"), F.coalesce(F.col(role_col), F.lit("")).alias("role"),
                     F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return (turns.groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_list(said)).alias("turns"))
-            .withColumn("out", F.pandas_udf(_formatted, _FORMATTED)("turns", F.lit(trained_role)))
+    grouped = (turns.groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_list(said)).alias("turns"))
+               .withColumn("trained", F.lit(trained_role)))
+    return (with_computed(grouped, "out", _FORMATTED, _formatted, "turns", "trained")
             .select(F.col("id").alias(id_col), "out.*"))
 
 
-def _read_back(formatted: pd.Series, loss: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([([turn[:2] for turn in parse(text)],
-                          "".join(unescape(text[span["start"]:span["end"]]) for span in spans))
-                         for text, spans in zip(formatted, loss)], columns=["turns", "learned"])
+def _read_back(formatted: str, loss: list[dict]) -> tuple[list[tuple[str, str]], str]:
+    return ([turn[:2] for turn in parse(formatted)],
+            "".join(unescape(formatted[span["start"]:span["end"]]) for span in loss))
 
 
-def read_back(formatted: str, loss: str) -> Column:
-    """The turns that a formatted text holds, and the plain text under its loss mask."""
-    return F.pandas_udf(_read_back, _READ)(formatted, loss)
+def read_back(formatted: DataFrame, into: str = "back") -> DataFrame:
+    """Formatted conversations with one more column, a struct: the ``turns`` that the text
+    holds, and ``learned``, the plain text under its loss mask."""
+    return with_computed(formatted, into, _READ, _read_back, "formatted", "loss")

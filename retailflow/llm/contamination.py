@@ -17,11 +17,11 @@ import re
 from collections.abc import Iterable
 
 import ahocorasick
-import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.storage import stored
+from retailflow.llm.storage import stored, with_computed
 
 WINDOW = 13
 BLOCK_BYTES = 1 << 20
@@ -96,18 +96,13 @@ _FOUND = ("struct<n_words:bigint,n_hit:bigint,runs:array<struct<first:int,end:in
           "items:array<string>,spans:array<struct<start:int,end:int>>>")
 
 
-def _scanner(passages):
-    @F.pandas_udf(_FOUND)
-    def scan(texts: pd.Series, before: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for text, old_runs, old_items in zip(texts, before["runs"], before["items"]):
-            n_words, runs, items = passages.value.scan(text)
-            if old_runs is not None and len(old_runs):
-                runs = merged([*runs, *((run["first"], run["end"]) for run in old_runs)])
-            items = sorted(items.union(() if old_items is None else old_items))
-            rows.append((n_words, sum(end - first for first, end in runs), runs, items,
-                         offsets(text, runs)))
-        return pd.DataFrame(rows, columns=["n_words", "n_hit", "runs", "items", "spans"])
+def _scanner(passages: Broadcast):
+    def scan(text: str | None, before: dict | None) -> tuple:
+        n_words, runs, items = passages.value.scan(text)
+        if before:
+            runs = merged([*runs, *((run["first"], run["end"]) for run in before["runs"])])
+            items = items.union(before["items"])
+        return n_words, sum(end - first for first, end in runs), runs, sorted(items), offsets(text, runs)
     return scan
 
 
@@ -131,8 +126,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         passages = spark.sparkContext.broadcast(Passages((row.item, row.text) for row in rows))
-        before = F.struct(F.col(into)["runs"].alias("runs"), F.col(into)["items"].alias("items"))
-        found = found.withColumn(into, _scanner(passages)(F.col(text_col), before))
+        found = with_computed(found.withColumnRenamed(into, "__before"), into, _FOUND, _scanner(passages),
+                              text_col, "__before").drop("__before")
         if block + 1 < blocks:
             found = stored(found, "contamination")
     hit = F.col(into)["n_hit"]

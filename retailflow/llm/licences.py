@@ -11,11 +11,11 @@ from __future__ import annotations
 import re
 from hashlib import blake2b
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm.passages import units
+from retailflow.llm.storage import with_computed
 
 # Licence notices and short licences in full, by SPDX name.
 KNOWN = (
@@ -65,14 +65,12 @@ def canonical_digest(text: str) -> bytes | None:
     return blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest() if words else None
 
 
-def _digests(texts: pd.Series) -> pd.Series:
-    def run(text):
-        if not text:
-            return []
-        parts = {*text.split("\n"), *(text[a:b] for a, b in units(text))} - {text}
-        found = {(False, canonical_digest(part)) for part in parts} | {(True, canonical_digest(text))}
-        return [digest for digest in found if digest[1]]
-    return texts.map(run)
+def _digests(text: str | None) -> list[tuple[bool, bytes]]:
+    if not text:
+        return []
+    parts = {*text.split("\n"), *(text[a:b] for a, b in units(text))} - {text}
+    found = {(False, canonical_digest(part)) for part in parts} | {(True, canonical_digest(text))}
+    return [digest for digest in found if digest[1]]
 
 
 def known_licences(spark: SparkSession, texts=KNOWN) -> DataFrame:
@@ -88,7 +86,8 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
 
     Null and empty texts match nothing. Rows that repeat an id are one document. Other
     columns of ``docs`` play no part."""
-    return (docs.select(F.col(id_col).alias("id"), F.explode(F.pandas_udf(_digests, _DIGESTS)(text_col)).alias("part"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return (with_computed(texts, "digests", _DIGESTS, _digests, "text").select("id", F.explode("digests").alias("part"))
             .select("id", "part.*").join(known.select("licence", "digest"), "digest")
             .groupBy("id").agg(F.sort_array(F.collect_set("licence")).alias("licences"),
                                F.max("whole").alias("is_licence"))

@@ -7,10 +7,11 @@ occurrences are removed, however many windows cover them.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.llm.storage import with_computed
+
 WINDOW = 3
 
 _CUT = "struct<text:string,removed:array<struct<start:int,end:int>>>"
@@ -63,9 +64,8 @@ def cut_lines(text: str, covered) -> tuple[str, list[tuple[int, int]]]:
     return "\n".join(kept), removed
 
 
-def _cut(texts: pd.Series, covered: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([cut_lines(text, () if runs is None else runs) for text, runs in zip(texts, covered)],
-                        columns=["text", "removed"])
+def _cut(text: str | None, covered) -> tuple[str, list[tuple[int, int]]] | None:
+    return cut_lines(text, covered) if text and covered else None
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -78,10 +78,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     id stay as they are. An existing column named like ``into`` is replaced."""
     named = docs.filter(F.col(id_col).isNotNull())
     covered = repeated_lines(named, id_col, text_col).toDF("__id", "__covered")
-    cut = F.when(F.col("__covered").isNotNull() & F.col(text_col).isNotNull(),
-                 F.pandas_udf(_cut, _CUT)(F.coalesce(F.col(text_col), F.lit("")), "__covered"))
-    return (docs.join(covered, F.col(id_col) == F.col("__id"), "left")
-            .withColumn("__cut", cut)
+    joined = docs.join(covered, F.col(id_col) == F.col("__id"), "left").drop("__id")
+    return (with_computed(joined, "__cut", _CUT, _cut, text_col, "__covered")
             .withColumn(text_col, F.when(F.col("__cut").isNull(), F.col(text_col)).otherwise(F.col("__cut.text")))
             .withColumn(into, F.coalesce("__cut.removed", F.array().cast("array<struct<start:int,end:int>>")))
-            .drop("__id", "__covered", "__cut"))
+            .drop("__covered", "__cut"))

@@ -13,10 +13,11 @@ import re
 from collections.abc import Collection
 from hashlib import blake2b
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.llm.storage import with_computed
+
 MIN_WORDS = 20
 
 _CUT = "struct<text:string,removed:array<struct<start:int,end:int>>>"
@@ -37,8 +38,8 @@ def unit_digest(unit: str) -> int | None:
                           "little", signed=True)
 
 
-def _digests(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: [unit_digest(text[a:b]) for a, b in units(text or "")])
+def _digests(text: str | None) -> list[int | None]:
+    return [unit_digest(text[a:b]) for a, b in units(text or "")]
 
 
 def cut_units(text: str, repeated: Collection[int], min_words: int = MIN_WORDS) -> tuple[str, list[tuple[int, int]]]:
@@ -59,9 +60,8 @@ def cut_units(text: str, repeated: Collection[int], min_words: int = MIN_WORDS)
     return "".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in removed), len(text)])), removed
 
 
-def _cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([(text, []) if numbers is None or text is None else cut_units(text, numbers)
-                         for text, numbers in zip(texts, repeated)], columns=["text", "removed"])
+def _cut(text: str | None, later) -> tuple[str | None, list[tuple[int, int]]]:
+    return cut_units(text, [unit["unit"] for unit in later]) if text and later else (text, [])
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -72,15 +72,16 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Null texts stay null and empty texts empty. Rows that repeat an id are one document.
     Rows without an id are left alone. Other columns of ``docs`` play no part."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = (texts.filter("id is not null").select("id", F.posexplode(F.pandas_udf(_digests, "array<bigint>")("text")).alias("unit", "digest"))
+    found = (with_computed(texts.filter("id is not null"), "digests", "array<bigint>", _digests, "text")
+             .select("id", F.posexplode("digests").alias("unit", "digest"))
              .filter("digest is not null"))
     first = (found.groupBy("digest").agg(F.min(F.struct("id", "unit")).alias("first"), F.count("*").alias("times"))
              .filter("times > 1").select("digest", "first"))
     later = (found.join(first, "digest").filter(F.struct("id", "unit") != F.col("first"))
              .groupBy(F.col("id").alias("in")).agg(F.collect_list(F.struct("unit", F.col("first.id").alias("of")))
                                                    .alias("later")))
-    return (texts.join(later, F.col("id") == F.col("in"), "left")
-            .withColumn("cut", F.pandas_udf(_cut, _CUT)("text", F.col("later.unit")))
+    joined = texts.join(later, F.col("id") == F.col("in"), "left").drop("in")
+    return (with_computed(joined, "cut", _CUT, _cut, "text", "later")
             .select(F.col("id").alias(id_col), "cut.text", "cut.removed",
                     F.when(F.size("cut.removed") > 0, F.array_sort(F.array_distinct("later.of")))
                     .otherwise(F.array()).alias("repeats_of")))

@@ -52,7 +52,7 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def chat_texts(conversations: DataFrame) -> DataFrame:
     """Formatted conversations described by what can be read back from them: the turns, and
     the text under the loss mask."""
-    formatted = chat.format_conversations(conversations).withColumn("back", chat.read_back("formatted", "loss"))
+    formatted = chat.read_back(chat.format_conversations(conversations))
     turns = F.array_join(F.transform("back.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return formatted.select(
         "conv_id", F.size("back.turns").cast("bigint").alias("n_turns"), _sha(turns).alias("turns_sha256"),

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.llm.storage import stored
+from retailflow.llm.storage import stored, with_computed
 
 # Words of each class in English, German, French and Spanish.
 INSULTS = """
@@ -76,10 +75,6 @@ def clause_kinds(text: str | None) -> list[str]:
     return kinds
 
 
-def _clause_kinds(texts: pd.Series) -> pd.Series:
-    return texts.map(clause_kinds)
-
-
 def _features(kinds) -> F.Column:
     """Whether anything weighs as much as a plain insult, and how much there is in all."""
     weights = F.create_map(*[F.lit(x) for kind, (_, weight) in GRAMMAR.items() for x in (kind, weight)])
@@ -97,7 +92,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     passed over. When they do not show both classes, fixed weights are used instead. Null
     and empty texts have no clauses and get the score of harmless text. There is one row
     for each input row."""
-    found = stored(docs.select(F.col(id_col).alias("id"), F.pandas_udf(_clause_kinds, "array<string>")(text_col).alias("clauses")), "clauses")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = stored(with_computed(texts, "clauses", "array<string>", clause_kinds, "text").drop("text"), "clauses")
     found = found.withColumn("x", _features(F.col("clauses")))
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("y"))
              .filter("y is not null"))
