@@ -8,11 +8,12 @@ sets are similar enough. Finding the links without comparing everything:
   tables, which would need 720 min-hashes if each table had its own.
 * Documents with equal sets are one node, named by its smallest id, so exact copies add
   no pairs, however many there are.
-* Documents that share a key are candidates. Their links are confirmed on the full sets.
-* Inside a large group of near copies, documents are first checked against one partner at
-  a time (``STAR_ROUNDS`` times), which joins most of the group. After that only pairs
-  whose documents are still in different components are checked, all of them. Pairs inside
-  one component cannot change the result, so no link is lost by leaving them out.
+* Documents that share a key are candidates. Four bits of each min-hash tell most chance
+  meetings from similar sets; the links of the others are confirmed on the full sets.
+* Inside a large group of near copies, each document is first checked against the likeliest
+  of a few partners (``STAR_ROUNDS`` times), which joins most of the group. After that only
+  pairs whose documents are still in different components are checked, all of them. Pairs
+  inside one component cannot change the result, so no link is lost by leaving them out.
 
 At similarity 0.75 a pair shares a key with a probability of 0.998, at 0.85 of 0.99999.
 """
@@ -24,7 +25,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.components import components
@@ -34,6 +35,9 @@ from retailflow.llm.storage import portions, stored
 COLLECTIONS = 16
 ROWS = 3
 STAR_ROUNDS = 2
+# Of the 48 min-hashes, so many have to agree in four bits. At similarity 0.75 that is 37 on
+# average, and fewer than 24 once in 100,000 pairs.
+LEAST_AGREEING = 24
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _XOR = _RANDOM.integers(0, 2**63, COLLECTIONS * ROWS, dtype=np.uint64)[:, None]
@@ -41,14 +45,16 @@ _TIMES = _RANDOM.integers(0, 2**63, COLLECTIONS * ROWS, dtype=np.uint64)[:, None
 
 
 def _collections(shingles: np.ndarray) -> np.ndarray:
-    """The hash collections of one set: ROWS min-hashes each, folded into one value."""
+    """The hash collections of one set, ROWS min-hashes each, folded into one value, and
+    behind them four bits of every min-hash, 16 to a number."""
     least = np.full(len(_XOR), 2**64 - 1, np.uint64)
     for at in range(0, len(shingles), 4096):
         np.minimum(least, ((shingles[at:at + 4096] ^ _XOR) * _TIMES).min(axis=1), out=least)
     folded = np.zeros(COLLECTIONS, np.uint64)
     for row in least.reshape(ROWS, COLLECTIONS):
         folded = mix(folded * np.uint64(31) + row)
-    return folded.view(np.int64)
+    bits = (mix(least) & np.uint64(15)).reshape(ROWS, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+    return np.concatenate((folded, bits.sum(axis=1, dtype=np.uint64))).view(np.int64)
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -91,21 +97,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").filter(100 * common >= percent * union).select("a", "b")
 
 
-def _alike_in_size(percent: int):
-    """Sets whose sizes differ too much cannot be similar enough."""
-    return 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+def _agreeing() -> Column:
+    """How many min-hashes of ``sketch`` and ``other_sketch`` agree in their four bits."""
+    differing = []
+    for i in range(ROWS):
+        bits = F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])
+        any_bit = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        any_bit = any_bit.bitwiseOR(F.shiftrightunsigned(any_bit, 2))
+        differing.append(F.bit_count(any_bit.bitwiseAND(F.lit(0x1111111111111111))))
+    return 16 * ROWS - sum(differing)
+
+
+def _worth_checking(percent: int) -> Column:
+    """Not yet in one component, of sizes that allow the similarity, and with enough
+    min-hashes in common."""
+    return ((F.col("component") != F.col("other_component")) & (_agreeing() >= LEAST_AGREEING)
+            & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")))
+
+
+def _as_others(members: DataFrame) -> DataFrame:
+    return members.select("key", F.col("id").alias("other"), F.col("n").alias("other_n"),
+                          F.col("sketch").alias("other_sketch"), F.col("component").alias("other_component"))
 
 
 def _star_pairs(members: DataFrame, salt: int, percent: int) -> DataFrame:
-    """One pair for each document at most: with the member that comes first, in an order
-    drawn anew by ``salt``, among those of its buckets that are in other components."""
-    rank = F.xxhash64(F.lit(salt), "id") if salt else F.col("id")
-    centres = members.groupBy("key").agg(
-        F.min(F.struct(rank.alias("rank"), F.col("id").alias("other"), F.col("n").alias("other_n"),
-                       F.col("component").alias("other_component"))).alias("centre"))
-    return (members.join(centres, "key").select("id", "n", "component", "centre.*")
-            .filter((F.col("component") != F.col("other_component")) & _alike_in_size(percent))
-            .groupBy("id").agg(F.min(F.struct("rank", "other")).alias("best"))
+    """One pair for each document at most. Every bucket has a centre, drawn by ``salt``; a
+    document is paired with the one that agrees with it most among its buckets' centres."""
+    drawn = F.struct(F.xxhash64(F.lit(salt), "key", "other").alias("drawn"), "other", "other_n", "other_sketch",
+                     "other_component")
+    centres = _as_others(members).groupBy("key").agg(F.min(drawn).alias("centre")).select("key", "centre.*")
+    return (members.join(centres, "key").filter(_worth_checking(percent))
+            .groupBy("id").agg(F.max(F.struct(_agreeing().alias("agreeing"), "other")).alias("best"))
             .select(F.col("id").alias("a"), F.col("best.other").alias("b")))
 
 
@@ -118,11 +140,9 @@ def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
                                      F.count("*").alias("parts"))
             .filter("parts > 1").select("key", F.col("most.component").alias("most")))
     mixed = members.join(most, "key")
-    others = mixed.select("key", F.col("id").alias("other"), F.col("n").alias("other_n"),
-                          F.col("component").alias("other_component"), F.col("most").alias("other_most"))
-    return (mixed.filter("component != most").join(others, "key")
-            .filter((F.col("component") != F.col("other_component")) & _alike_in_size(percent)
-                    & ((F.col("other_component") == F.col("other_most")) | (F.col("id") < F.col("other"))))
+    return (mixed.filter("component != most").join(_as_others(mixed), "key")
+            .filter(_worth_checking(percent)
+                    & ((F.col("other_component") == F.col("most")) | (F.col("id") < F.col("other"))))
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
@@ -147,13 +167,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _signatures(width), "id bigint, n bigint, set_a bigint, set_b bigint, collections array<bigint>"),
         "signatures")
     nodes = (signed.filter("id is not null and n > 0").groupBy("set_a", "set_b")
-             .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("collections").alias("c")))
+             .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("collections").alias("c"))
+             .withColumn("sketch", F.slice("c", COLLECTIONS + 1, ROWS)))
     nodes = stored(nodes, "nodes")
     keys = F.array(*[F.xxhash64(F.lit(table), F.col("c")[i], F.col("c")[j])
                      for table, (i, j) in enumerate(combinations(range(COLLECTIONS), 2))])
     keyed = nodes.select("id", "n", F.explode(keys).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
-    members = stored(keyed.join(shared, "key"), "members").withColumn("component", F.col("id"))
+    members = keyed.join(shared, "key").join(nodes.select("id", "sketch"), "id")
+    members = stored(members, "members").withColumn("component", F.col("id"))
 
     wanted = members.select("id").distinct()
     sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(
