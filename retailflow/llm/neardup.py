@@ -8,12 +8,14 @@ sets are similar enough. Finding the links without comparing everything:
   tables, which would need 720 min-hashes if each table had its own.
 * Documents with equal sets are one node, named by its smallest id, so exact copies add
   no pairs, however many there are.
-* Documents that share a key are candidates. Four bits of each min-hash tell most chance
-  meetings from similar sets; the links of the others are confirmed on the full sets.
-* Inside a large group of near copies, each document is first checked against the likeliest
-  of a few partners (``STAR_ROUNDS`` times), which joins most of the group. After that only
-  pairs whose documents are still in different components are checked, all of them. Pairs
-  inside one component cannot change the result, so no link is lost by leaving them out.
+* Documents that share a key are candidates, and their links are confirmed on the full sets.
+* Inside a large group of near copies, each document is first checked against one partner
+  (``STAR_ROUNDS`` times), which joins most of the group. After that only pairs whose
+  documents are still in different components are looked at, all of them. Pairs inside one
+  component cannot change the result, so no link is lost by leaving them out.
+* Copies of one text with different edits can be many and just not similar enough. So before
+  the sets of those last pairs are moved, a sketch of one bit from each of 1,024 more
+  min-hashes tells most of them apart.
 
 At similarity 0.75 a pair shares a key with a probability of 0.998, at 0.85 of 0.99999.
 """
@@ -35,26 +37,45 @@ from retailflow.llm.storage import portions, stored
 COLLECTIONS = 16
 ROWS = 3
 STAR_ROUNDS = 2
-# Of the 48 min-hashes, so many have to agree in four bits. At similarity 0.75 that is 37 on
-# average, and fewer than 24 once in 100,000 pairs.
-LEAST_AGREEING = 24
+TABLES = list(combinations(range(COLLECTIONS), 2))
+SKETCH = 1024
+# Of the sketch's bits, so many have to agree. At similarity 0.75 that is 896 on average, and
+# fewer than 851 once in 100,000 pairs.
+LEAST_AGREEING = 851
+# Numbers of the sketch, of 64 bits each, by which likely copies are picked.
+BRIEF = 4
 
-_RANDOM = np.random.Generator(np.random.PCG64(7))
-_XOR = _RANDOM.integers(0, 2**63, COLLECTIONS * ROWS, dtype=np.uint64)[:, None]
-_TIMES = _RANDOM.integers(0, 2**63, COLLECTIONS * ROWS, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
+
+def _functions(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The constants of ``count`` hash functions: x becomes (x ^ a) * b with an odd b."""
+    random = np.random.Generator(np.random.PCG64(seed))
+    a, b = (random.integers(0, 2**63, count, dtype=np.uint64)[:, None] for _ in range(2))
+    return a, b * np.uint64(2) + np.uint64(1)
+
+
+_FOR_KEYS, _FOR_SKETCH = _functions(7, COLLECTIONS * ROWS), _functions(8, SKETCH)
+
+
+def _min_hashes(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    xor, times = functions
+    least = np.full(len(xor), 2**64 - 1, np.uint64)
+    for at in range(0, len(shingles), 1024):
+        np.minimum(least, ((shingles[at:at + 1024] ^ xor) * times).min(axis=1), out=least)
+    return least
 
 
 def _collections(shingles: np.ndarray) -> np.ndarray:
-    """The hash collections of one set, ROWS min-hashes each, folded into one value, and
-    behind them four bits of every min-hash, 16 to a number."""
-    least = np.full(len(_XOR), 2**64 - 1, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        np.minimum(least, ((shingles[at:at + 4096] ^ _XOR) * _TIMES).min(axis=1), out=least)
+    """The hash collections of one set: ROWS min-hashes each, folded into one value."""
     folded = np.zeros(COLLECTIONS, np.uint64)
-    for row in least.reshape(ROWS, COLLECTIONS):
+    for row in _min_hashes(shingles, _FOR_KEYS).reshape(ROWS, COLLECTIONS):
         folded = mix(folded * np.uint64(31) + row)
-    bits = (mix(least) & np.uint64(15)).reshape(ROWS, 16) << np.arange(0, 64, 4, dtype=np.uint64)
-    return np.concatenate((folded, bits.sum(axis=1, dtype=np.uint64))).view(np.int64)
+    return folded
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each of the SKETCH min-hashes, 64 to a number."""
+    bits = mix(_min_hashes(shingles, _FOR_SKETCH)) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -84,7 +105,9 @@ def _full_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             sets = list(shingle_sets(batch["text"].to_pylist(), width))
-            yield pa.RecordBatch.from_arrays([batch["id"], _lists(sets)], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], _lists(sets), _lists([_sketch(shingles) for shingles in sets])],
+                ["id", "shingles", "sketch"])
     return run
 
 
@@ -97,53 +120,47 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").filter(100 * common >= percent * union).select("a", "b")
 
 
-def _agreeing() -> Column:
-    """How many min-hashes of ``sketch`` and ``other_sketch`` agree in their four bits."""
-    differing = []
-    for i in range(ROWS):
-        bits = F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])
-        any_bit = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        any_bit = any_bit.bitwiseOR(F.shiftrightunsigned(any_bit, 2))
-        differing.append(F.bit_count(any_bit.bitwiseAND(F.lit(0x1111111111111111))))
-    return 16 * ROWS - sum(differing)
-
+def _alike_in_size(percent: int) -> Column:
+    """Sets whose sizes differ too much cannot be similar enough."""
+    return 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
 
-def _worth_checking(percent: int) -> Column:
-    """Not yet in one component, of sizes that allow the similarity, and with enough
-    min-hashes in common."""
-    return ((F.col("component") != F.col("other_component")) & (_agreeing() >= LEAST_AGREEING)
-            & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")))
 
-
-def _as_others(members: DataFrame) -> DataFrame:
-    return members.select("key", F.col("id").alias("other"), F.col("n").alias("other_n"),
-                          F.col("sketch").alias("other_sketch"), F.col("component").alias("other_component"))
+def _agreeing(sketch: str, other: str, numbers: int) -> Column:
+    return 64 * numbers - sum(F.bit_count(F.col(sketch)[i].bitwiseXOR(F.col(other)[i])) for i in range(numbers))
 
 
 def _star_pairs(members: DataFrame, salt: int, percent: int) -> DataFrame:
-    """One pair for each document at most. Every bucket has a centre, drawn by ``salt``; a
-    document is paired with the one that agrees with it most among its buckets' centres."""
-    drawn = F.struct(F.xxhash64(F.lit(salt), "key", "other").alias("drawn"), "other", "other_n", "other_sketch",
-                     "other_component")
-    centres = _as_others(members).groupBy("key").agg(F.min(drawn).alias("centre")).select("key", "centre.*")
-    return (members.join(centres, "key").filter(_worth_checking(percent))
-            .groupBy("id").agg(F.max(F.struct(_agreeing().alias("agreeing"), "other")).alias("best"))
+    """One pair for each document at most. Every bucket draws one of its members as its
+    centre; a document is paired with the likeliest copy among its buckets' centres."""
+    drawn = F.min(F.struct(F.xxhash64(F.lit(salt), "key", "id").alias("drawn"), F.col("id").alias("other"),
+                           F.col("n").alias("other_n"), F.col("component").alias("other_component"),
+                           F.col("brief").alias("other_brief")))
+    centres = members.groupBy("key").agg(drawn.alias("centre")).select("key", "centre.*")
+    return (members.join(centres, "key").filter((F.col("component") != F.col("other_component")) & _alike_in_size(percent))
+            .groupBy("id").agg(F.max(F.struct(_agreeing("brief", "other_brief", BRIEF).alias("agreeing"), "other")).alias("best"))
             .select(F.col("id").alias("a"), F.col("best.other").alias("b")))
 
 
-def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a bucket but no component. In every bucket the members outside
-    its most frequent component are paired with all others, so a bucket that is one
-    component costs nothing."""
+def _remaining_pairs(members: DataFrame, details: DataFrame, percent: int) -> DataFrame:
+    """All pairs that share a bucket but no component, and whose sketches (in ``details``)
+    agree enough. In every bucket the members outside its most frequent component are paired
+    with all others, so a bucket that is one component costs nothing."""
     parts = members.groupBy("key", "component").agg(F.count("*").alias("members"))
     most = (parts.groupBy("key").agg(F.max(F.struct("members", "component")).alias("most"),
                                      F.count("*").alias("parts"))
             .filter("parts > 1").select("key", F.col("most.component").alias("most")))
-    mixed = members.join(most, "key")
-    return (mixed.filter("component != most").join(_as_others(mixed), "key")
-            .filter(_worth_checking(percent)
-                    & ((F.col("other_component") == F.col("most")) | (F.col("id") < F.col("other"))))
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    mixed = members.drop("brief").join(most, "key").join(details, "id")
+    others = mixed.select("key", *[F.col(name).alias(f"other_{name}") for name in ("id", "n", "component", "c", "sketch")])
+    # A pair counts in one table only: that of the first two collections it has in common.
+    common = sum(F.when(F.col("c")[i] == F.col("other_c")[i], 1 << i).otherwise(0) for i in range(COLLECTIONS))
+    tables = F.array(*[F.lit(1 << i | 1 << j) for i, j in TABLES])
+    upto = F.array(*[F.lit((2 << j) - 1) for _, j in TABLES])
+    return (mixed.filter("component != most").join(others, "key")
+            .filter((F.col("component") != F.col("other_component")) & _alike_in_size(percent)
+                    & ((F.col("other_component") == F.col("most")) | (F.col("id") < F.col("other_id")))
+                    & (common.bitwiseAND(upto[F.col("table")]) == tables[F.col("table")])
+                    & (_agreeing("sketch", "other_sketch", SKETCH // 64) >= LEAST_AGREEING))
+            .select(F.col("id").alias("a"), F.col("other_id").alias("b")))
 
 
 def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -167,23 +184,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _signatures(width), "id bigint, n bigint, set_a bigint, set_b bigint, collections array<bigint>"),
         "signatures")
     nodes = (signed.filter("id is not null and n > 0").groupBy("set_a", "set_b")
-             .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("collections").alias("c"))
-             .withColumn("sketch", F.slice("c", COLLECTIONS + 1, ROWS)))
+             .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("collections").alias("c")))
     nodes = stored(nodes, "nodes")
-    keys = F.array(*[F.xxhash64(F.lit(table), F.col("c")[i], F.col("c")[j])
-                     for table, (i, j) in enumerate(combinations(range(COLLECTIONS), 2))])
-    keyed = nodes.select("id", "n", F.explode(keys).alias("key"))
+    keys = F.array(*[F.xxhash64(F.lit(table), F.col("c")[i], F.col("c")[j]) for table, (i, j) in enumerate(TABLES)])
+    keyed = nodes.select("id", "n", F.posexplode(keys).alias("table", "key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
-    members = keyed.join(shared, "key").join(nodes.select("id", "sketch"), "id")
-    members = stored(members, "members").withColumn("component", F.col("id"))
-
+    members = stored(keyed.join(shared, "key"), "members")
     wanted = members.select("id").distinct()
     sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(
-        _full_sets(width), "id bigint, shingles array<bigint>"), "shingle_sets")
+        _full_sets(width), "id bigint, shingles array<bigint>, sketch array<bigint>"), "shingle_sets")
+    details = sets.select("id", "sketch").join(nodes.select("id", "c"), "id")
+    members = (members.join(sets.select("id", F.slice("sketch", 1, BRIEF).alias("brief")), "id")
+               .withColumn("component", F.col("id")))
     links = None
     for salt in range(STAR_ROUNDS + 1):
         pairs = (_star_pairs(members, salt, percent) if salt < STAR_ROUNDS
-                 else _remaining_pairs(members, percent))
+                 else _remaining_pairs(members, details, percent))
         found = _confirmed(pairs, sets, percent)
         links = stored(found if links is None else links.union(found), "links")
         if salt < STAR_ROUNDS:
