@@ -32,7 +32,12 @@ def decode_messages(df: DataFrame, value: str = "value", status: str | None = No
     With ``status`` set, also adds a boolean column of that name telling whether
     the message decoded (so a genuine all-default message is not mistaken for a
     failure)."""
-    parsed = df.withColumn("__v", F.try_parse_json(F.col(value)))
+    # The parser stops behind the first complete value. Parsed as a list with a digest of the
+    # message behind it, anything that follows the object breaks the list or moves the digest.
+    digest = F.md5(F.col(value))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == digest
+    parsed = df.withColumn("__v", F.when(whole, F.try_variant_get(listed, "$[0]", "variant")))
     fields = parsed.withColumns({
         f"__f_{name}": F.try_variant_get(F.col("__v"), f"$.{name}", "variant")
         for name in MESSAGE_FIELDS})

@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailflow.plans import clustering, generate
 from retailflow.plans import reviews as plan
@@ -171,3 +172,16 @@ def warehouse_report(spark: SparkSession, star_folder: str, report: str) -> Data
     """A report run as SQL over the star tables written by ``build_star_schema``."""
     tables = {name: f"{star_folder.rstrip('/')}/{name}" for name in STAR_TABLES[:4]}
     return query_catalog(spark, tables, plan.WAREHOUSE_REPORTS[report])
+
+
+def warehouse_reports(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK,
+                      out: str | None = None) -> DataFrame:
+    """All four reports as SQL over freshly written star tables, one under another; columns
+    that a report lacks are NULL."""
+    out = out or fresh_folder(spark, "warehouse_reports")
+    build_star_schema(spark, root, now, out)
+    rows = spark.createDataFrame([], plan.WAREHOUSE_REPORT_SCHEMA)
+    for name in plan.WAREHOUSE_REPORTS:
+        report = warehouse_report(spark, out, name).withColumn("report", F.lit(name))
+        rows = rows.unionByName(report, allowMissingColumns=True)
+    return rows

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.operators.joins import as_lookup
 from retailflow.plans import shop as plan
 from retailflow.session import fresh_folder
+from retailflow.sources.fs import exists, is_file
 from retailflow.sources.files import write_parquet
 from retailflow.sources.tables import read_table, table_path
 
@@ -77,13 +77,12 @@ def seed_if_empty(spark: SparkSession, path: str, rows=plan.SEED_ITEMS,
     """Write ``rows`` into the Parquet table at ``path`` only if it is missing or empty.
 
     Rows are appended, so nothing existing is removed; a second run finds the
-    table filled and changes nothing."""
-    try:
-        current = spark.read.schema(schema).parquet(path)
-        empty = current.isEmpty()
-    except AnalysisException:
-        empty = True
-    if empty:
+    table filled and changes nothing. A table that is one empty file cannot take
+    rows, so they go into the folder ``<path>.rows`` beside it, which is read from
+    then on."""
+    if is_file(spark, path) and spark.read.schema(schema).parquet(path).isEmpty():
+        path = f"{path}.rows"
+    if not exists(spark, path) or spark.read.schema(schema).parquet(path).isEmpty():
         seed = spark.createDataFrame(rows, "id BIGINT, name STRING, quantity INT, cost STRING")
         seed.selectExpr("id", "name", "quantity", "CAST(cost AS DECIMAL(10,2)) AS cost") \
             .write.mode("append").parquet(path)

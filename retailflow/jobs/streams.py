@@ -36,8 +36,11 @@ def _current(spark: SparkSession, changes: str, key: str) -> DataFrame:
 
 
 def review_topic(root: str) -> FolderSource:
-    """The recorded review topic: the ``review_messages`` table under ``root``."""
-    return FolderSource(path=root.rstrip("/"), glob="review_messages.parquet")
+    """The recorded review topic: the ``review_messages`` table under ``root``.
+
+    A stream only reads folders or patterns. The pattern matches the table's own name, so
+    the table may be one file or a folder of part files."""
+    return FolderSource(path=f"{root.rstrip('/')}/review_messages.parque[t]")
 
 
 def review_stream_ingest(spark: SparkSession, root: str,

@@ -31,11 +31,10 @@ REVIEW_WORDS = ["great", "poor", "sturdy", "cheap", "quiet", "loud", "easy", "ha
                 "delivery", "handle", "clean", "heavy", "light", "kitchen", "family", "week"]
 WORDS_PER_REVIEW = 15
 
-# Probability of ratings 1 to 5 by how many years ago the review was written:
-# three or more years ago, two years ago, and within the last year.
-RATING_WEIGHTS_OLD = (0.13, 0.13, 0.13, 0.305, 0.305)
-RATING_WEIGHTS_TWO_YEARS = (0.3, 0.3, 0.2, 0.1, 0.1)
-RATING_WEIGHTS_RECENT = (0.4, 0.4, 0.15, 0.025, 0.025)
+# How fast ratings fall: each year multiplies the odds of a rating against the next lower
+# one by exp(-RATING_DECLINE). Reviews of EVEN_YEARS ago have all ratings equally often.
+RATING_DECLINE = 0.35
+EVEN_YEARS = 2
 
 PRICE_LOW, PRICE_HIGH = 20.0, 500.0
 _MANTISSA = (1 << 53) - 1
@@ -52,13 +51,11 @@ def _pick(words: list[str], u: Column) -> Column:
     return F.element_at(arr, (F.floor(u * len(words)) + 1).cast("int"))
 
 
-def _weighted_rating(u: Column, weights) -> Column:
-    cum, expr = 0.0, None
-    for rating, w in enumerate(weights[:-1], start=1):
-        cum += w
-        expr = (F.when(u < cum, F.lit(rating)) if expr is None
-                else expr.when(u < cum, F.lit(rating)))
-    return expr.otherwise(F.lit(len(weights)))
+def _rating(u: Column, years_ago: Column, decline: float) -> Column:
+    """A rating from 1 to 5 for the uniform number ``u``, lower for newer reviews."""
+    odds = [F.exp(decline * (years_ago - EVEN_YEARS) * rating) for rating in range(1, 6)]
+    total = sum(odds)
+    return 1 + sum(F.when(u * total >= sum(odds[:i]), 1).otherwise(0) for i in range(1, 5))
 
 
 def _numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
@@ -66,11 +63,12 @@ def _numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
 
 
 def generate_reviews(spark: SparkSession, n: int, catalogue: DataFrame, places: DataFrame,
-                     seed: int = 0, today: dt.date | None = None) -> DataFrame:
+                     seed: int = 0, today: dt.date | None = None,
+                     decline: float = RATING_DECLINE) -> DataFrame:
     """``n`` reviews: product and brand from ``catalogue`` (product_name, product_brand),
     city and state from ``places`` (user_city, user_state), price uniform from 20 to 500,
-    a day in the current decade up to ``today`` at a uniform second, and a rating whose
-    weights depend on the review's age. review_id is the position in time order."""
+    a day in the current decade up to ``today`` at a uniform second, and a rating that
+    falls with the years at the rate ``decline``. review_id is the position in time order."""
     today = today or dt.date.today()
     products = _numbered(catalogue.select("product_name", "product_brand"),
                          ["product_name", "product_brand"], "__p")
@@ -82,10 +80,7 @@ def generate_reviews(spark: SparkSession, n: int, catalogue: DataFrame, places:
     row = F.col("id")
     day = F.date_add(F.lit(start), F.floor(uniform(seed, row, 6) * span).cast("int"))
     years_ago = F.lit(today.year) - F.year(day)
-    r = uniform(seed, row, 8)
-    rating = (F.when(years_ago >= 3, _weighted_rating(r, RATING_WEIGHTS_OLD))
-               .when(years_ago == 2, _weighted_rating(r, RATING_WEIGHTS_TWO_YEARS))
-               .otherwise(_weighted_rating(r, RATING_WEIGHTS_RECENT)))
+    rating = _rating(uniform(seed, row, 8), years_ago, decline)
     words = F.transform(F.sequence(F.lit(1), F.lit(WORDS_PER_REVIEW)),
                         lambda i: _pick(REVIEW_WORDS, uniform(seed, row, i + 100)))
     text = F.concat(F.initcap(F.array_join(F.slice(words, 1, 1), "")), F.lit(" "),

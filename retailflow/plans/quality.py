@@ -113,8 +113,9 @@ def check_date_format(raw: DataFrame) -> DataFrame:
 
 
 def _rating_sum_count():
-    r = parse_signed_bigint(trim_spaces("rating"))
-    return F.sum(r.cast("decimal(38,0)")).alias("__s"), F.count(r).alias("__c")
+    text = trim_spaces("rating")
+    r = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("decimal(38,0)"))
+    return F.sum(r).alias("__s"), F.count(r).alias("__c")
 
 
 def _rounded_mean(s: Column, c: Column) -> Column:

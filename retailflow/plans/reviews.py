@@ -498,6 +498,9 @@ FROM s, st""")
 
 # The reports as SQL over the warehouse tables fact_reviews, dim_product, dim_user and
 # dim_date (run them with sources.catalog.query_catalog).
+WAREHOUSE_REPORT_SCHEMA = (
+    "report STRING, rating INT, product_name STRING, review_date DATE, user_name STRING, user_city STRING, "
+    "user_state STRING, review_count BIGINT, avg_rating DOUBLE, avg_price DOUBLE")
 WAREHOUSE_REPORTS = {
     "rating_distribution": """
         SELECT f.rating, count(*) AS review_count, avg(p.product_price) AS avg_price

@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes of the files under ``path`` (0 when missing)."""
     fs, hpath = _fs(spark, path)

@@ -1,5 +1,7 @@
 """Review message codec and run metrics."""
 
+import pytest
+
 import datetime as dt
 import json
 
@@ -149,3 +151,13 @@ def test_metric_documents_from_json(spark, tmp_path):
     docs = read_metrics_json(spark, str(path))
     row = plan.message_metrics(docs).first()
     assert (row.run_id, row.rating, row.message_size) == ("r9", 3, 17)
+
+
+@pytest.mark.parametrize("tail, good", [("", True), (" \n", True), (" junk", False), ("}", False), ("]", False), ("{}", False),
+                                        (',"x"', False)])
+def test_text_behind_a_message_makes_it_unreadable(spark, tail, good):
+    # A made-up message with and without something behind it.
+    value = ('{"product_id":5,"user_id":6,"date_id":20250101,"rating":4,"review_text":"ok",'
+             '"review_timestamp":"2025-01-01 10:00:00.000"}') + tail
+    row = decode_messages(spark.createDataFrame([(value,)], "value string")).first()
+    assert (row.product_id == 5) == good

@@ -78,10 +78,10 @@ def test_keys_are_dense_whatever_the_partitioning(spark, partitions):
 
 def _keyed_pair(spark):
     return spark.createDataFrame(
-        [(101, 201, 1, 1, "Product 1", "User 1", 5, "Great", "City", "ST", "Brand", 99.99,
-          dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 12)),
-         (102, 202, 2, 2, "Product 2", "User 2", 4, "Good", "City", "ST", "Brand", 149.99,
-          dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 13))],
+        [(7, 40, 3, 11, "Desk Lamp", "Orla Marsh", 2, "Flickers at night", "Elmford", "QA", "Lumo", 31.5,
+          dt.date(2023, 8, 9), dt.datetime(2023, 8, 9, 6, 30)),
+         (8, 41, 4, 12, "Tea Kettle", "Pim Rowan", 3, "Boils slowly", "Westby", "QB", "Kesso", 58.25,
+          dt.date(2023, 8, 9), dt.datetime(2023, 8, 9, 21, 5))],
         "product_id long, user_id long, date_id long, review_id long, product_name string, "
         "user_name string, rating int, review_text string, user_city string, user_state string, "
         "product_brand string, product_price double, review_date date, "
@@ -95,10 +95,10 @@ def test_star_tables_from_keyed_reviews(spark):
                             "review_timestamp"]
     product = plan.dim_product(keyed)
     assert sorted((r.product_id, r.product_price) for r in product.collect()) == [
-        (101, 99.99), (102, 149.99)]
+        (7, 31.5), (8, 58.25)]
     assert plan.dim_user(keyed).count() == 2
     dates = plan.dim_date(keyed).collect()
-    assert {(r.year, r.month, r.day) for r in dates} == {(2024, 1, 1)}
+    assert {(r.year, r.month, r.day) for r in dates} == {(2023, 8, 9)}
     assert len({r.review_date for r in dates}) == 1
     denorm = plan.denormalize_star(fact, product, plan.dim_user(keyed), plan.dim_date(keyed))
     assert denorm.count() == 2 and denorm.filter(F.col("product_name").isNull()).count() == 0
@@ -106,12 +106,12 @@ def test_star_tables_from_keyed_reviews(spark):
 
 def test_forbidden_null_fails_or_is_dropped(spark):
     keyed = _keyed_pair(spark).withColumn(
-        "product_price", F.when(F.col("product_id") == 102, None).otherwise(F.col("product_price")))
+        "product_price", F.when(F.col("product_id") == 8, None).otherwise(F.col("product_price")))
     with pytest.raises(PySparkException, match="dim_product.product_price"):
         plan.dim_product(keyed).collect()
-    assert [r.product_id for r in plan.dim_product(keyed, "drop").collect()] == [101]
+    assert [r.product_id for r in plan.dim_product(keyed, "drop").collect()] == [7]
     rejects = plan.star_rejects(keyed).collect()
-    assert [(r.product_id, r.rejected_by) for r in rejects] == [(102, ["dim_product"])]
+    assert [(r.product_id, r.rejected_by) for r in rejects] == [(8, ["dim_product"])]
 
 
 def test_reports_on_keyed_rows(spark):
@@ -119,7 +119,7 @@ def test_reports_on_keyed_rows(spark):
     fact, product = plan.fact_reviews(keyed), plan.dim_product(keyed)
     dist = {r.rating: (r.review_count, r.avg_price)
             for r in plan.rating_distribution(fact, product).collect()}
-    assert dist == {5: (1, 99.99), 4: (1, 149.99)}
+    assert dist == {2: (1, 31.5), 3: (1, 58.25)}
     top = plan.top_reviewers(fact, plan.dim_user(keyed), k=1).collect()
     assert len(top) == 1 and top[0].user_name == "User 1"
 

@@ -5,8 +5,8 @@ import datetime as dt
 from retailflow.plans import sensors as plan
 
 # Readings plus deliberately malformed lines, made up for the test.
-LINES = ["s1,2016-01-01,20.5", "s1,2016-01-02,60.2", "s1,2016-01-03,55.5",
-         "s2,2016-01-01,30.1", " s2 , 2016-01-02 ,20.4 ", "s2,2016-13-03,52.5",
+LINES = ["s1,2021-07-14,-3.5", "s1,2021-07-15,71.25", "s1,2022-02-28,50.5",
+         "s2,2020-02-29,12.75", " s2 , 2021-11-30 ,49.9 ", "s2,2021-14-01,88.125",
          "", "sensor_id,date,temperature", "s3;2016-01-01;70.0", "s4,2016-01-01,abc",
          ",2016-01-01,80.0", "s5,2016-01-01", "s6,2016-01-01,10.0,extra"]
 
@@ -15,8 +15,8 @@ def test_parse_and_quarantine(spark):
     lines = spark.createDataFrame([(x,) for x in LINES], "line string")
     readings = plan.parse_readings(lines).collect()
     assert len(readings) == 7
-    assert ("s2", None, 52.5) in [(r.sensor_id, r.reading_date, r.temperature) for r in readings]
-    assert ("s2", dt.date(2016, 1, 2), 20.4) in [
+    assert ("s2", None, 88.125) in [(r.sensor_id, r.reading_date, r.temperature) for r in readings]
+    assert ("s2", dt.date(2021, 11, 30), 49.9) in [
         (r.sensor_id, r.reading_date, r.temperature) for r in readings]
     bad = sorted(r.line for r in plan.quarantined_lines(lines).collect())
     assert bad == sorted(["", "sensor_id,date,temperature", "s3;2016-01-01;70.0",
@@ -26,7 +26,7 @@ def test_parse_and_quarantine(spark):
 def test_max_and_count_above(spark):
     lines = spark.createDataFrame([(x,) for x in LINES[:6]], "line string")
     readings = plan.parse_readings(lines)
-    assert plan.max_reading(readings).first().max_temperature == 60.2
+    assert plan.max_reading(readings).first().max_temperature == 88.125
     above = {r.sensor_id: r.reading_count for r in plan.count_above(readings, 50).collect()}
     assert above == {"s1": 2, "s2": 1}
     empty = plan.parse_readings(spark.createDataFrame([("",)], "line string"))

@@ -3,6 +3,7 @@
 import random
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from retailflow.jobs.shop import seed_if_empty
@@ -108,6 +109,10 @@ def test_seed_only_missing_or_empty(spark, tmp_path):
     empty = str(tmp_path / "empty")
     spark.createDataFrame([], ITEMS).write.parquet(empty)
     assert seed_if_empty(spark, empty).count() == 3
+    # A table stored as one file, empty: its rows go beside it, once.
+    single = str(next((tmp_path / "empty").glob("part-*.parquet")).rename(tmp_path / "single.parquet"))
+    pq.write_table(pq.read_table(single).slice(0, 0), single)
+    assert seed_if_empty(spark, single).count() == seed_if_empty(spark, single).count() == 3
     full = str(tmp_path / "full")
     spark.createDataFrame([(9, "Salt", 4, Decimal("1.00"))], ITEMS).write.parquet(full)
     assert [tuple(r) for r in seed_if_empty(spark, full).collect()] == [

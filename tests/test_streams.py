@@ -116,3 +116,11 @@ def test_jobs_compact_a_long_change_log(spark, tmp_path, monkeypatch):
     whole = jobs.stream_reviews_over_time(spark, "", source=FolderSource(str(source_dir)),
                                           out=str(tmp_path / "whole"))
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_the_topic_may_be_a_file_or_a_folder(spark, tmp_path):
+    from retailflow.jobs.streams import consume_bounded, stream_product_ratings
+    table = spark.read.parquet(f"{scale_dir()}/review_messages.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "review_messages.parquet"))
+    for job in (consume_bounded, stream_product_ratings):
+        assert job(spark, str(tmp_path)).count() == job(spark, scale_dir()).count() > 0
