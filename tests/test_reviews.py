@@ -121,7 +121,7 @@ def test_reports_on_keyed_rows(spark):
             for r in plan.rating_distribution(fact, product).collect()}
     assert dist == {2: (1, 31.5), 3: (1, 58.25)}
     top = plan.top_reviewers(fact, plan.dim_user(keyed), k=1).collect()
-    assert len(top) == 1 and top[0].user_name == "User 1"
+    assert len(top) == 1 and top[0].user_name == "Orla Marsh"
 
 
 def test_chronological_ids_follow_time(spark):
