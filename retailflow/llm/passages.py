@@ -21,6 +21,7 @@ from retailflow.llm.storage import with_computed
 MIN_WORDS = 20
 
 _CUT = "struct<text:string,removed:array<struct<start:int,end:int>>>"
+_DIGESTS = "array<struct<digest:bigint,units:array<int>>>"
 _UNIT = re.compile(r"[^\n]*?(?:[.!?](?=\s)[^\S\n]*\n?|\n|\Z)")
 
 
@@ -38,8 +39,15 @@ def unit_digest(unit: str) -> int | None:
                           "little", signed=True)
 
 
-def _digests(text: str | None) -> list[int | None]:
-    return [unit_digest(text[a:b]) for a, b in units(text or "")]
+def _digests(text: str | None) -> list[tuple[int, list[int]]]:
+    """Each digest of a text with the numbers of its units, so that a sentence repeated all
+    over one text is one row."""
+    found: dict[int, list[int]] = {}
+    for number, (start, end) in enumerate(units(text or "")):
+        digest = unit_digest(text[start:end])
+        if digest is not None:
+            found.setdefault(digest, []).append(number)
+    return list(found.items())
 
 
 def cut_units(text: str, repeated: Collection[int], min_words: int = MIN_WORDS) -> tuple[str, list[tuple[int, int]]]:
@@ -61,7 +69,7 @@ def cut_units(text: str, repeated: Collection[int], min_words: int = MIN_WORDS)
 
 
 def _cut(text: str | None, later) -> tuple[str | None, list[tuple[int, int]]]:
-    return cut_units(text, [unit["unit"] for unit in later]) if text and later else (text, [])
+    return cut_units(text, [number for copy in later for number in copy["units"]]) if text and later else (text, [])
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -69,17 +77,17 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     offsets in the original text) and ``repeats_of`` (the ids of the documents that keep the
     passages, sorted).
 
-    Null texts stay null and empty texts empty. Rows that repeat an id are one document.
+    Null texts stay null and empty texts empty. Rows that repeat an id
+    each keep the first occurrence of what that id has first.
     Rows without an id are left alone. Other columns of ``docs`` play no part."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = (with_computed(texts.filter("id is not null"), "digests", "array<bigint>", _digests, "text")
-             .select("id", F.posexplode("digests").alias("unit", "digest"))
-             .filter("digest is not null"))
-    first = (found.groupBy("digest").agg(F.min(F.struct("id", "unit")).alias("first"), F.count("*").alias("times"))
-             .filter("times > 1").select("digest", "first"))
-    later = (found.join(first, "digest").filter(F.struct("id", "unit") != F.col("first"))
-             .groupBy(F.col("id").alias("in")).agg(F.collect_list(F.struct("unit", F.col("first.id").alias("of")))
-                                                   .alias("later")))
+    found = (with_computed(texts.filter("id is not null"), "digests", _DIGESTS, _digests, "text")
+             .select("id", F.inline("digests")))
+    first = (found.groupBy("digest").agg(F.min("id").alias("of"), F.sum(F.size("units")).alias("times"))
+             .filter("times > 1").select("digest", "of"))
+    copies = F.when(F.col("id") == F.col("of"), F.slice("units", F.lit(2), F.size("units"))).otherwise(F.col("units"))
+    later = (found.join(first, "digest").select("id", "of", copies.alias("units")).filter(F.size("units") > 0)
+             .groupBy(F.col("id").alias("in")).agg(F.collect_list(F.struct("units", "of")).alias("later")))
     joined = texts.join(later, F.col("id") == F.col("in"), "left").drop("in")
     return (with_computed(joined, "cut", _CUT, _cut, "text", "later")
             .select(F.col("id").alias(id_col), "cut.text", "cut.removed",
