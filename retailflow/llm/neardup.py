@@ -14,8 +14,11 @@ sets are similar enough. Finding the links without comparing everything:
   documents are still in different components are looked at, all of them. Pairs inside one
   component cannot change the result, so no link is lost by leaving them out.
 * Copies of one text with different edits can be many and just not similar enough. So before
-  the sets of those last pairs are moved, a sketch of one bit from each of 1,024 more
-  min-hashes tells most of them apart.
+  the sets of those last pairs are moved, two small summaries tell most of them apart. A
+  parity map has one bit for each of 1,024 classes of shingles: whether the set has an odd
+  number of them. Every bit in which two maps differ takes a shingle that only one set has,
+  which bounds what they have in common, and is close to the truth for sets of up to some 750
+  shingles. For longer texts there is a sketch of one bit from each of 1,024 more min-hashes.
 
 At similarity 0.75 a pair shares a key with a probability of 0.998, at 0.85 of 0.99999.
 """
@@ -42,6 +45,7 @@ SKETCH = 1024
 # Of the sketch's bits, so many have to agree. At similarity 0.75 that is 896 on average, and
 # fewer than 851 once in 100,000 pairs.
 LEAST_AGREEING = 851
+CLASSES = 1024
 # Numbers of the sketch, of 64 bits each, by which likely copies are picked.
 BRIEF = 4
 
@@ -65,11 +69,11 @@ def _min_hashes(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray])
 
 
 def _collections(shingles: np.ndarray) -> np.ndarray:
-    """The hash collections of one set: ROWS min-hashes each, folded into one value."""
+    """The hash collections of one set: ROWS min-hashes each, folded into 32 bits."""
     folded = np.zeros(COLLECTIONS, np.uint64)
     for row in _min_hashes(shingles, _FOR_KEYS).reshape(ROWS, COLLECTIONS):
         folded = mix(folded * np.uint64(31) + row)
-    return folded
+    return folded.astype(np.uint32).view(np.int32)
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
@@ -78,10 +82,17 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
-def _lists(rows: list[np.ndarray]) -> pa.Array:
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Of each of CLASSES classes of shingles, whether the set has an odd number; 64 bits to
+    a number."""
+    counts = np.bincount((shingles % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
+
+
+def _lists(rows: list[np.ndarray], kind: type = np.int64) -> pa.Array:
     ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    values = np.concatenate(rows) if rows else np.empty(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
+    values = np.concatenate(rows) if rows else np.empty(0, kind)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(kind)))
 
 
 def _signatures(width: int):
@@ -93,10 +104,10 @@ def _signatures(width: int):
                 # Two independent sums over the distinct shingles name the set.
                 sets.append((int(mix(shingles).sum()) - 2**63, int(mix(~shingles).sum()) - 2**63)
                             if len(shingles) else (None, None))
-                rows.append(_collections(shingles) if len(shingles) else np.empty(0, np.int64))
+                rows.append(_collections(shingles) if len(shingles) else np.empty(0, np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(sizes, pa.int64()), pa.array([s[0] for s in sets], pa.int64()),
-                 pa.array([s[1] for s in sets], pa.int64()), _lists(rows)],
+                 pa.array([s[1] for s in sets], pa.int64()), _lists(rows, np.int32)],
                 ["id", "n", "set_a", "set_b", "collections"])
     return run
 
@@ -106,8 +117,9 @@ def _full_sets(width: int):
         for batch in portions(batches):
             sets = list(shingle_sets(batch["text"].to_pylist(), width))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], _lists(sets), _lists([_sketch(shingles) for shingles in sets])],
-                ["id", "shingles", "sketch"])
+                [batch["id"], _lists(sets), _lists([_sketch(shingles) for shingles in sets]),
+                 _lists([_parities(shingles) for shingles in sets])],
+                ["id", "shingles", "sketch", "parities"])
     return run
 
 
@@ -125,8 +137,19 @@ def _alike_in_size(percent: int) -> Column:
     return 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
 
 
+def _differing(bits: str, other: str, numbers: int) -> Column:
+    return sum(F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other)[i])) for i in range(numbers))
+
+
 def _agreeing(sketch: str, other: str, numbers: int) -> Column:
-    return 64 * numbers - sum(F.bit_count(F.col(sketch)[i].bitwiseXOR(F.col(other)[i])) for i in range(numbers))
+    return 64 * numbers - _differing(sketch, other, numbers)
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sets can be similar enough when every differing parity is a shingle that
+    only one of them has. Never false for a pair that is."""
+    sizes = F.col("n") + F.col("other_n")
+    return (100 + percent) * (sizes - _differing("parities", "other_parities", CLASSES // 64)) >= 2 * percent * sizes
 
 
 def _star_pairs(members: DataFrame, salt: int, percent: int) -> DataFrame:
@@ -142,15 +165,15 @@ def _star_pairs(members: DataFrame, salt: int, percent: int) -> DataFrame:
 
 
 def _remaining_pairs(members: DataFrame, details: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a bucket but no component, and whose sketches (in ``details``)
-    agree enough. In every bucket the members outside its most frequent component are paired
+    """All pairs that share a bucket but no component, and whose summaries (in ``details``)
+    allow a link. In every bucket the members outside its most frequent component are paired
     with all others, so a bucket that is one component costs nothing."""
     parts = members.groupBy("key", "component").agg(F.count("*").alias("members"))
     most = (parts.groupBy("key").agg(F.max(F.struct("members", "component")).alias("most"),
                                      F.count("*").alias("parts"))
             .filter("parts > 1").select("key", F.col("most.component").alias("most")))
     mixed = members.drop("brief").join(most, "key").join(details, "id")
-    others = mixed.select("key", *[F.col(name).alias(f"other_{name}") for name in ("id", "n", "component", "c", "sketch")])
+    others = mixed.select("key", *[F.col(name).alias(f"other_{name}") for name in ("id", "n", "component", "c", "sketch", "parities")])
     # A pair counts in one table only: that of the first two collections it has in common.
     common = sum(F.when(F.col("c")[i] == F.col("other_c")[i], 1 << i).otherwise(0) for i in range(COLLECTIONS))
     tables = F.array(*[F.lit(1 << i | 1 << j) for i, j in TABLES])
@@ -158,6 +181,7 @@ def _remaining_pairs(members: DataFrame, details: DataFrame, percent: int) -> Da
     return (mixed.filter("component != most").join(others, "key")
             .filter((F.col("component") != F.col("other_component")) & _alike_in_size(percent)
                     & ((F.col("other_component") == F.col("most")) | (F.col("id") < F.col("other_id")))
+                    & _may_be_similar(percent)
                     & (common.bitwiseAND(upto[F.col("table")]) == tables[F.col("table")])
                     & (_agreeing("sketch", "other_sketch", SKETCH // 64) >= LEAST_AGREEING))
             .select(F.col("id").alias("a"), F.col("other_id").alias("b")))
@@ -181,7 +205,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Other columns of ``docs`` play no part."""
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     signed = stored(texts.mapInArrow(
-        _signatures(width), "id bigint, n bigint, set_a bigint, set_b bigint, collections array<bigint>"),
+        _signatures(width), "id bigint, n bigint, set_a bigint, set_b bigint, collections array<int>"),
         "signatures")
     nodes = (signed.filter("id is not null and n > 0").groupBy("set_a", "set_b")
              .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("collections").alias("c")))
@@ -192,8 +216,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(keyed.join(shared, "key"), "members")
     wanted = members.select("id").distinct()
     sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(
-        _full_sets(width), "id bigint, shingles array<bigint>, sketch array<bigint>"), "shingle_sets")
-    details = sets.select("id", "sketch").join(nodes.select("id", "c"), "id")
+        _full_sets(width), "id bigint, shingles array<bigint>, sketch array<bigint>, parities array<bigint>"), "shingle_sets")
+    details = sets.select("id", "sketch", "parities").join(nodes.select("id", "c"), "id")
     members = (members.join(sets.select("id", F.slice("sketch", 1, BRIEF).alias("brief")), "id")
                .withColumn("component", F.col("id")))
     links = None
