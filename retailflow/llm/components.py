@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from retailflow.session import checkpoint_root
 
+# Links that one task takes.
+LINKS_A_TASK = 50_000
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every larger neighbour of a node at the smallest of the node's neighbours."""
@@ -30,7 +33,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Every round shrinks each component's depth, and a component ends as a star around its
     smallest node; the number of rounds grows with the logarithm of the longest chain.
-    Groups of any size stay distributed: a node's neighbours are never gathered."""
+    Groups of any size stay distributed: a node's neighbours are never gathered. The number
+    of tasks follows the number of links, so that many rounds over few links stay cheap."""
     checkpoint_root(links.sparkSession)
     state = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .filter("a > b").distinct().checkpoint())
@@ -42,4 +46,5 @@ def components(links: DataFrame) -> DataFrame:
             return state.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 state.select("b", "b").distinct())
         before = now
-        state = _small_star(_large_star(state)).checkpoint()
+        tasks = 1 + now[0] // LINKS_A_TASK
+        state = _small_star(_large_star(state.coalesce(tasks)).coalesce(tasks)).checkpoint()

@@ -53,7 +53,9 @@ def test_near_duplicates_equal_brute_force(spark):
     assert neardup.near_duplicates(docs(spark, [])).count() == 0
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("links_a_task", [50_000, 20])
+def test_components_of_a_long_chain(spark, monkeypatch, links_a_task):
+    monkeypatch.setattr("retailflow.llm.components.LINKS_A_TASK", links_a_task)
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {90: 90, 95: 90, 100: 90}
