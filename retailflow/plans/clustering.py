@@ -61,10 +61,12 @@ def _nearest(centers: list[list[float]]) -> Column:
     return best
 
 
-def _means(points: DataFrame, centers: list[list[float]]) -> dict[int, list[float]]:
+def _means(points: DataFrame, centers: list[list[float]]) -> tuple[list[list[float]], dict]:
+    """The mean of each centre's members, and a hash of who the members are."""
+    members = F.sum(F.xxhash64(*SCORES).cast("decimal(38,0)")).alias("__members")
     rows = (points.withColumn("__c", _nearest(centers)).groupBy("__c")
-                  .agg(*[F.avg(z).alias(z) for z in SCORES]).collect())
-    return {r["__c"]: [r[z] for z in SCORES] for r in rows}
+                  .agg(members, *[F.avg(z).alias(z) for z in SCORES]).orderBy("__c").collect())
+    return [[r[z] for z in SCORES] for r in rows], {r["__c"]: r["__members"] for r in rows}
 
 
 def _farthest(points: DataFrame, centers: list[list[float]], taken: list[list[float]]):
@@ -77,7 +79,8 @@ def _farthest(points: DataFrame, centers: list[list[float]], taken: list[list[fl
 
 def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 42,
                        max_rounds: int = 100) -> list[list[float]]:
-    """Centres of a k-means fixed point over the SCORES columns of ``points``."""
+    """Centres of a k-means fixed point over the SCORES columns of ``points``: the rounds end
+    when no point changes its centre. Fails if that has not happened after ``max_rounds``."""
     distinct = points.select(*SCORES).distinct().count()
     want = min(k, distinct)
     if want == 0:
@@ -89,18 +92,19 @@ def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 42,
         .transform(points.select(*SCORES))
     model = KMeans(k=want, seed=seed, featuresCol="__features", maxIter=20).fit(assembled)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
+    before = None
     for _ in range(max_rounds):
-        means = _means(points, centers)
-        new = [means[j] for j in sorted(means)]
+        new, members = _means(points, centers)
+        if members == before:
+            return centers
+        before = members
         while len(new) < want:
             extra = _farthest(points, new, centers)
             if extra is None:
                 break
             new.append(extra)
-        if new == centers:
-            break
         centers = new
-    return centers
+    raise RuntimeError(f"k-means did not settle in {max_rounds} rounds")
 
 
 def cluster_products(summary: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:

@@ -8,8 +8,6 @@ groups, and it pre-aggregates per id map-side.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -143,12 +141,11 @@ def quality_report(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum(F.size(_formats_array())).cast("bigint").alias("date_format"),
         s, c)
     unique = check_uniqueness(raw).agg(F.count(F.lit(1)).alias("uniqueness"))
-    counts = [row_level.select(F.lit(name).alias("check"),
-                               F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("findings"))
+    counts = [F.struct(F.lit(name).alias("check"),
+                       F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("findings"))
               for name in ("completeness", "types", "ranges", "date_format")]
-    counts.append(unique.select(F.lit("uniqueness").alias("check"),
-                                F.col("uniqueness").alias("findings")))
-    report = reduce(DataFrame.unionByName, counts)
+    report = row_level.select(F.inline(F.array(*counts))).unionByName(
+        unique.select(F.lit("uniqueness").alias("check"), F.col("uniqueness").alias("findings")))
     mean = row_level.select(_rounded_mean(F.col("__s"), F.col("__c")).alias("mean_rating"))
     return report, mean
 
