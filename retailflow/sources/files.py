@@ -3,13 +3,19 @@
 CSV is the interchange format of the review uploads, so readers and writers
 here keep text exact: no trimming, and an empty string stays distinct from NULL
 (NULL is written as ``\\N``, as database dumps do, and the empty string as a
-quoted ``""``). Timestamps are written with microseconds.
+quoted ``""``). A text that is ``\\N`` itself, or that with more backslashes before
+it, is written with one more backslash, which readers take off again. Timestamps are
+written with microseconds.
+
+Quoted texts may hold line breaks, so a CSV file is read whole by one task. For big
+files without such texts, ``multi_line=False`` lets Spark split them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from retailflow.sources.fs import latest_version, new_version
 
@@ -24,29 +30,48 @@ _EXACT_TEXT = {
 }
 # Writers quote an empty string as "" so readers can tell it from NULL.
 _WRITE_TEXT = {**_EXACT_TEXT, "emptyValue": '""'}
-_READ_TEXT = {**_EXACT_TEXT, "multiLine": "true"}
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def _replace_in_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({name: F.regexp_replace(F.col(f"`{name}`"), pattern, replacement)
+                           for name in texts}) if texts else df
+
+
+def _for_csv(df: DataFrame) -> DataFrame:
+    return _replace_in_text(df, r"^(\\+N)\z", r"\\$1")
+
+
+def _read_csv(spark: SparkSession, path: str, multi_line: bool,
+              schema: StructType | str | None = None, infer: bool = False) -> DataFrame:
+    reader = spark.read.options(**_EXACT_TEXT).option("multiLine", multi_line)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return _replace_in_text(reader.csv(path, header=True, inferSchema=infer),
+                            r"^\\(\\+N)\z", "$1")
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
+                   multi_line: bool = True) -> DataFrame:
     """A headed CSV file or folder read with a declared schema (no inference scan)."""
-    return spark.read.options(**_READ_TEXT).schema(schema).csv(path, header=True)
+    return _read_csv(spark, path, multi_line, schema)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A headed CSV file, folder or glob with column types inferred from the data.
 
     Inference costs one extra pass over the input; prefer a declared schema."""
-    return spark.read.options(**_READ_TEXT).csv(path, header=True, inferSchema=True)
+    return _read_csv(spark, path, multi_line, infer=True)
 
 
-def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_raw(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A headed CSV with every column read as text."""
-    return spark.read.options(**_READ_TEXT).csv(path, header=True)
+    return _read_csv(spark, path, multi_line)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV into a new folder."""
-    df.write.mode("errorifexists").options(**_WRITE_TEXT).csv(path, header=True)
+    _for_csv(df).write.mode("errorifexists").options(**_WRITE_TEXT).csv(path, header=True)
 
 
 def replace_csv(df: DataFrame, out: str) -> str:
@@ -60,7 +85,7 @@ def replace_csv(df: DataFrame, out: str) -> str:
 
 def append_csv(df: DataFrame, path: str) -> None:
     """Add headed CSV part files to a folder."""
-    df.write.mode("append").options(**_WRITE_TEXT).csv(path, header=True)
+    _for_csv(df).write.mode("append").options(**_WRITE_TEXT).csv(path, header=True)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",

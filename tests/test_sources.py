@@ -50,3 +50,31 @@ def test_csv_upload_round_trips_awkward_text(spark, tmp_path):
     write_csv(df, upload)
     table = csv_to_table(spark, upload, TableSink.warehouse(str(tmp_path / "db")), "reviews")
     assert sorted(map(tuple, table.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_csv_keeps_the_null_marker_as_text_and_takes_more_rows(spark, tmp_path):
+    from retailflow.sources.files import append_csv, read_csv_raw, read_csv_typed, write_csv
+    # Texts that look like the marker for NULL, made up for the test.
+    rows = [("1", "\\N"), ("2", "\\\\N"), ("3", None), ("4", "\\N\n"), ("5", "a\\N")]
+    path = str(tmp_path / "texts")
+    write_csv(spark.createDataFrame(rows[:3], "id string, text string"), path)
+    append_csv(spark.createDataFrame(rows[3:], "id string, text string"), path)
+    assert sorted(map(tuple, read_csv_raw(spark, path).collect())) == rows
+    typed = read_csv_typed(spark, path, "id int, text string")
+    assert sorted(map(tuple, typed.collect())) == [(int(i), text) for i, text in rows]
+
+
+def test_csv_without_line_breaks_can_be_split(spark, tmp_path):
+    from retailflow.sources.files import read_csv_raw, write_csv
+    path = str(tmp_path / "numbers")
+    write_csv(spark.range(1000).selectExpr("cast(id AS string) AS id").coalesce(1), path)
+    assert read_csv_raw(spark, path, multi_line=False).distinct().count() == 1000
+
+
+def test_star_tables_are_read_back(spark, tmp_path):
+    from retailflow.sources.files import read_star, write_parquet
+    paths = {name: str(tmp_path / name) for name in ("fact_reviews", "dim_date")}
+    for rows, path in enumerate(paths.values(), 1):
+        write_parquet(spark.range(rows), path)
+    assert {name: df.count() for name, df in read_star(spark, paths).items()} == {
+        "fact_reviews": 1, "dim_date": 2}
