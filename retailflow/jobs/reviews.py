@@ -52,6 +52,7 @@ def review_surrogate_keys(spark: SparkSession, root: str,
 
 # Cleaned reviews may keep a price or brand that did not parse; the jobs keep
 # such rows out of the dimensions (ON_NULL) rather than failing the whole load.
+# The user dimension on its own, and the report on it, fail on a missing value.
 ON_NULL = "drop"
 
 
@@ -69,7 +70,8 @@ def dim_product(spark: SparkSession, root: str, now: datetime | None = PINNED_CL
 
 
 def dim_user(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    return plan.dim_user(keyed(spark, root, now), ON_NULL, unique_keys=True)
+    """The user dimension. A cleaned review without a name, city or state fails the job."""
+    return plan.dim_user(keyed(spark, root, now), unique_keys=True)
 
 
 def dim_date(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK) -> DataFrame:
@@ -130,8 +132,10 @@ def reviews_over_time(spark: SparkSession, root: str,
 
 def top_reviewers(spark: SparkSession, root: str, k: int = 20,
                   now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    rows = plan.report_rows(cleaned(spark, root, now), ON_NULL)
-    return plan.top_reviewers_of(rows.filter("__in_user"), k)
+    """The ``k`` users with most reviews. Like ``dim_user``, fails on a missing name, city
+    or state."""
+    users = plan.report_rows(cleaned(spark, root, now)).drop("__in_product")
+    return plan.top_reviewers_of(users.filter("__in_user"), k)
 
 
 def chronological_review_ids(spark: SparkSession, root: str,
