@@ -7,16 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import as_lookup
 from retailflow.plans import loyalty as plan
 from retailflow.session import fresh_folder, run_concurrently
+from retailflow.sources.files import write_parquet
 from retailflow.sources.jdbc import TableSink
 from retailflow.sources.tables import read_table
 
 
 def _inputs(spark: SparkSession, root: str):
     return (read_table(spark, root, "diner_purchases"),
-            as_lookup(read_table(spark, root, "menu")),
+            read_table(spark, root, "menu"),
             read_table(spark, root, "members"))
 
 
@@ -90,6 +90,10 @@ def loyalty_reports(spark: SparkSession, root: str, sink: TableSink | None = Non
     """Compute the ten loyalty questions and publish each to its own table.
 
     Without a sink the tables go to a fresh warehouse folder under the
-    checkpoint root; pass ``TableSink.database(conn)`` to publish to a database."""
+    checkpoint root; pass ``TableSink.database(conn)`` to publish to a database. The
+    purchases are scanned once: all ten questions read the same stored counts."""
     sink = sink or TableSink.warehouse(fresh_folder(spark, "loyalty_reports"))
-    return publish_reports(plan.loyalty_reports(*_inputs(spark, root)), sink)
+    sales, menu, members = _inputs(spark, root)
+    counts = fresh_folder(spark, "purchase_counts")
+    write_parquet(plan.purchase_counts(sales), counts)
+    return publish_reports(plan.loyalty_reports(spark.read.parquet(counts), menu, members), sink)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailflow.operators.joins import as_lookup
 from retailflow.plans import shop as plan
 from retailflow.session import fresh_folder
 from retailflow.sources.fs import exists, is_file
@@ -13,9 +12,8 @@ from retailflow.sources.tables import read_table, table_path
 
 
 def _items(spark: SparkSession, root: str, stock: str | None = None) -> DataFrame:
-    """The stock snapshot (given folder, or the stock_items table), size-checked once."""
-    items = spark.read.parquet(stock) if stock else read_table(spark, root, "stock_items")
-    return as_lookup(items)
+    """The stock snapshot (given folder, or the stock_items table)."""
+    return spark.read.parquet(stock) if stock else read_table(spark, root, "stock_items")
 
 
 def delivery_fees(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import join_lookup
 from retailflow.operators.numbering import dense_index
 
 # Given names and family names used for invented reviewers.
@@ -99,7 +98,7 @@ def generate_reviews(spark: SparkSession, n: int, catalogue: DataFrame, places:
         F.timestamp_seconds(F.unix_date(day).cast("long") * 86400
                             + F.floor(uniform(seed, row, 7) * 86400).cast("long"))
         .alias("review_timestamp"))
-    joined = join_lookup(join_lookup(base, products, "__p"), cities, "__c")
+    joined = base.join(products, "__p").join(cities, "__c")
     numbered = dense_index(joined, [F.col("review_timestamp").asc(), F.col("id").asc()],
                            "review_id")
     return numbered.select("review_id", "product_name", "user_name", "rating", "review_text",

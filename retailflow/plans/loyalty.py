@@ -7,16 +7,17 @@ member from the earliest non-NULL join date on record.
 
 Counts are aggregated by product id before the menu is joined, so the join
 sees one row per product or per (customer, product) instead of every purchase.
-The jobs mark the menu for broadcasting after checking its row count once per
-run (``operators.joins.as_lookup``); otherwise Spark broadcasts it only when its
-estimated size is under the broadcast threshold.
+Spark broadcasts the menu when its size in bytes is under the broadcast threshold.
+
+Every question can also be asked of ``purchase_counts(sales)``, which holds equal
+purchases once with their number; several questions then share one scan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,6 +28,17 @@ def _menu(menu: DataFrame) -> DataFrame:
     return menu.select("product_id", "product_name", "price")
 
 
+def purchase_counts(sales: DataFrame) -> DataFrame:
+    """Purchases of the same dish by the same customer on the same date as one row."""
+    return sales.groupBy("customer_id", "product_id", "order_date").agg(
+        F.count(F.lit(1)).alias("__times"))
+
+
+def _times(sales: DataFrame) -> Column:
+    """How many purchases a row stands for."""
+    return F.col("__times") if "__times" in sales.columns else F.lit(1)
+
+
 def membership(members: DataFrame) -> DataFrame:
     """One row per member: the earliest non-NULL join date per customer id."""
     return (members.filter(F.col("join_date").isNotNull())
@@ -60,7 +72,7 @@ def total_spent(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Total price of each customer's menu purchases; NULL prices are skipped."""
     return (menu_purchases(sales, menu)
             .groupBy("customer_id")
-            .agg(F.sum("price").cast(MONEY).alias("total_spent")))
+            .agg(F.sum(F.col("price") * _times(sales)).cast(MONEY).alias("total_spent")))
 
 
 def days_visited(sales: DataFrame) -> DataFrame:
@@ -78,7 +90,7 @@ def first_item_purchased(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
 def most_purchased_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """The menu item bought most often (by product id; ties to the lowest id)."""
-    counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("purchase_count"))
+    counts = sales.groupBy("product_id").agg(F.sum(_times(sales)).alias("purchase_count"))
     return (counts.join(_menu(menu), "product_id", "inner")
             .orderBy(F.desc("purchase_count"), F.asc("product_id"))
             .limit(1)
@@ -88,7 +100,7 @@ def most_purchased_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
 def most_popular_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most frequently bought menu item (ties to the lowest product id)."""
     counts = (sales.groupBy("customer_id", "product_id")
-                   .agg(F.count(F.lit(1)).alias("__n")))
+                   .agg(F.sum(_times(sales)).alias("__n")))
     on_menu = counts.join(_menu(menu), "product_id", "inner")
     return (_first_per(on_menu, "customer_id", F.desc("__n"), F.asc("product_id"))
             .select("customer_id", "product_name"))
@@ -117,8 +129,8 @@ def total_items_before_member(sales: DataFrame, menu: DataFrame, members: DataFr
     return (member_purchases(sales, menu, members)
             .filter(F.col("order_date") < F.col("join_date"))
             .groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("total_items"),
-                 F.sum("price").cast(MONEY).alias("total_spent")))
+            .agg(F.sum(_times(sales)).alias("total_items"),
+                 F.sum(F.col("price") * _times(sales)).cast(MONEY).alias("total_spent")))
 
 
 def points_per_customer(sales: DataFrame, menu: DataFrame, bonus: str = "sushi") -> DataFrame:
@@ -127,7 +139,7 @@ def points_per_customer(sales: DataFrame, menu: DataFrame, bonus: str = "sushi")
               .otherwise(F.col("price") * 10)
     return (menu_purchases(sales, menu)
             .groupBy("customer_id")
-            .agg(F.sum(points).cast(MONEY).alias("total_points")))
+            .agg(F.sum(points * _times(sales)).cast(MONEY).alias("total_points")))
 
 
 def points_after_membership(sales: DataFrame, menu: DataFrame, members: DataFrame,
@@ -144,7 +156,7 @@ def points_after_membership(sales: DataFrame, menu: DataFrame, members: DataFram
     return (member_purchases(sales, menu, members)
             .filter(F.col("order_date") <= cutoff_date)
             .groupBy("customer_id")
-            .agg(F.sum(points).cast(MONEY).alias("total_points")))
+            .agg(F.sum(points * _times(sales)).cast(MONEY).alias("total_points")))
 
 
 def nearest_member_purchase(sales: DataFrame, menu: DataFrame, members: DataFrame,
@@ -172,21 +184,22 @@ REPORTS = (
     "total_items_before_member", "points_per_customer", "points_after_membership",
 )
 
-# Column types for the published database tables; ids are wide enough for any customer id.
+# Column types for the published database tables. STRING becomes the database's text type
+# without a length, so no id or name is too long.
 REPORT_COLUMN_TYPES = {
-    "total_spent": "customer_id VARCHAR(64), total_spent DECIMAL(38,2)",
-    "days_visited": "customer_id VARCHAR(64), days_visited BIGINT",
-    "first_item_purchased": "customer_id VARCHAR(64), product_name VARCHAR(255)",
-    "most_purchased_item": "product_name VARCHAR(255), purchase_count BIGINT",
-    "most_popular_item": "customer_id VARCHAR(64), product_name VARCHAR(255)",
+    "total_spent": "customer_id STRING, total_spent DECIMAL(38,2)",
+    "days_visited": "customer_id STRING, days_visited BIGINT",
+    "first_item_purchased": "customer_id STRING, product_name STRING",
+    "most_purchased_item": "product_name STRING, purchase_count BIGINT",
+    "most_popular_item": "customer_id STRING, product_name STRING",
     "first_item_after_member":
-        "customer_id VARCHAR(64), product_name VARCHAR(255), first_purchase_date DATE",
+        "customer_id STRING, product_name STRING, first_purchase_date DATE",
     "item_before_member":
-        "customer_id VARCHAR(64), product_name VARCHAR(255), last_purchase_date DATE",
+        "customer_id STRING, product_name STRING, last_purchase_date DATE",
     "total_items_before_member":
-        "customer_id VARCHAR(64), total_items BIGINT, total_spent DECIMAL(38,2)",
-    "points_per_customer": "customer_id VARCHAR(64), total_points DECIMAL(38,2)",
-    "points_after_membership": "customer_id VARCHAR(64), total_points DECIMAL(38,2)",
+        "customer_id STRING, total_items BIGINT, total_spent DECIMAL(38,2)",
+    "points_per_customer": "customer_id STRING, total_points DECIMAL(38,2)",
+    "points_after_membership": "customer_id STRING, total_points DECIMAL(38,2)",
 }
 
 

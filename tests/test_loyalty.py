@@ -68,3 +68,12 @@ def test_customer_questions(spark):
 def test_nothing_joins_gives_no_top_item(spark):
     s, m, _ = _tables(spark, [("A", D(2021, 1, 1), 999)], [(1, "sushi", Decimal("1.00"))], [])
     assert plan.most_purchased_item(s, m).count() == 0
+
+
+def test_counted_purchases_answer_alike(spark):
+    sales = [("A", D(2021, 1, 1), 2)] * 3 + [("A", D(2021, 1, 9), 1), ("B", None, 1), ("B", None, 1)]
+    menu = [(1, "sushi", Decimal("10.00")), (2, "curry", Decimal("15.50"))]
+    s, m, mem = _tables(spark, sales, menu, [("A", D(2021, 1, 5))])
+    single, counted = (plan.loyalty_reports(x, m, mem) for x in (s, plan.purchase_counts(s)))
+    for name in plan.REPORTS:
+        assert sorted(single[name].collect()) == sorted(counted[name].collect()), name
