@@ -5,22 +5,30 @@ its length in letters, so that pairs of short, frequent words say less. A bit is
 most of the weight votes for it. Two 32-bit counters share each 64-bit sum, so a text's
 votes are 64 plain sums in one aggregation.
 
-To find all fingerprints within ``RADIUS`` bits, the 128 bits are cut into RADIUS + 1
-blocks. At least one block must then be equal, so one table per block, keyed by it, holds
-every match. Everything runs as DataFrame expressions.
+Texts that share three quarters of their five-word runs differ in up to 28 bits (half of
+them in 14 or more), unrelated texts in more than 35, so ``RADIUS`` lies between.
+
+To find all fingerprints within it, the 128 bits are cut into ``BLOCKS`` blocks, each with a
+number of differing bits that it may have. These numbers are chosen so that a pair which has
+more in every block is outside the radius. So one table per block, keyed by it, holds every
+match when it is asked for the block with every choice of so few bits flipped. Everything
+runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.session import shuffle_partitions
 
-RADIUS = 3
+RADIUS = 28
 BITS = 128
+# An even number, so that no block lies across the two halves.
+BLOCKS = 10
 _LANES = 0x0000000100000001
 
 
@@ -92,22 +100,36 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
             .filter("guest = 0").drop("guest"))
 
 
+def _blocks() -> list[tuple[int, int, int, int]]:
+    """(half, first bit, width, bits that may differ) of every block."""
+    edges = [i * BITS // BLOCKS for i in range(BLOCKS + 1)]
+    return [(a // 64, a % 64, b - a, (RADIUS + 1 + i) // BLOCKS - 1)
+            for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+
+
 def near_fingerprints(prints: DataFrame, searched: Column) -> DataFrame:
     """(id, near): for the rows that ``searched`` selects, how many other rows of ``prints``
     (id, bits) have a fingerprint within RADIUS bits.
 
     Rows with equal fingerprints are counted together, so copies are not paired. A match is
     counted in the first table that finds it."""
-    counted = prints.groupBy("bits").agg(F.count("*").alias("rows"))
-    width = BITS // (RADIUS + 1)
-    block = lambda bits, i: F.shiftrightunsigned(bits[i * width // 64], i * width % 64).bitwiseAND(F.lit(2**width - 1))
-    blocks = lambda bits: F.array(*[block(bits, i) for i in range(RADIUS + 1)])
-    table = counted.select("bits", "rows", F.posexplode(blocks(F.col("bits"))).alias("table", "block"))
-    asked = (prints.filter(searched).select(F.col("bits").alias("asked")).distinct()
-             .select("asked", F.posexplode(blocks(F.col("asked"))).alias("table", "block")))
-    differ = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("asked")[i])) for i in (0, 1))
-    first = F.array_position(F.zip_with(blocks(F.col("bits")), blocks(F.col("asked")), lambda a, b: a == b), True)
-    found = (asked.join(table, ["table", "block"]).filter((differ <= RADIUS) & (first == F.col("table") + 1))
-             .groupBy("asked").agg(F.sum("rows").alias("rows")))
-    return (prints.filter(searched).join(found, F.col("bits") == F.col("asked"))
+    blocks = _blocks()
+    part = lambda number, block: F.shiftrightunsigned(number, block[1]).bitwiseAND(F.lit(2**block[2] - 1))
+    key = lambda halves, i: part(F.col(halves[blocks[i][0]]), blocks[i]) + F.lit(i << 32)
+    flips = [F.array(*[F.lit(sum(1 << bit for bit in bits)).cast("bigint") for count in range(most + 1)
+                       for bits in combinations(range(width), count)]) for _, _, width, most in blocks]
+    counted = prints.groupBy(F.col("bits")[0].alias("a"), F.col("bits")[1].alias("b")).agg(F.count("*").alias("rows"))
+    table = counted.select("a", "b", "rows", F.explode(F.array(*[key("ab", i) for i in range(BLOCKS)])).alias("key"))
+    asked = prints.filter(searched).select(F.col("bits")[0].alias("c"), F.col("bits")[1].alias("d")).distinct()
+    asked = asked.select("c", "d", F.explode(F.array(*[F.struct(key("cd", i).alias("own"), flips[i].alias("flips"))
+                                                      for i in range(BLOCKS)])).alias("block"))
+    asked = asked.select("c", "d", "block.own", F.explode("block.flips").alias("flip")).select(
+        "c", "d", F.col("own").bitwiseXOR(F.col("flip")).alias("key"))
+    differing = [F.col("a").bitwiseXOR(F.col("c")), F.col("b").bitwiseXOR(F.col("d"))]
+    holds = F.array(*[F.bit_count(part(differing[block[0]], block)) <= block[3] for block in blocks])
+    found = (asked.join(table, "key")
+             .filter((F.bit_count(differing[0]) + F.bit_count(differing[1]) <= RADIUS)
+                     & (F.array_position(holds, True) == F.shiftright("key", 32) + 1))
+             .groupBy("c", "d").agg(F.sum("rows").alias("rows")))
+    return (prints.filter(searched).join(found, (F.col("bits")[0] == F.col("c")) & (F.col("bits")[1] == F.col("d")))
             .select("id", (F.col("rows") - 1).alias("near")))

@@ -185,6 +185,27 @@ def test_fingerprint_search_equals_brute_force(spark):
     assert got == {i: sum(differ(a, b) <= simhash.RADIUS for _, b in rows) - 1 for i, a in rows if i % 10 == 0}
 
 
+def test_fingerprints_find_edited_copies(spark):
+    rng = random.Random(5)
+    pairs = []
+    for _ in range(200):
+        bits = [rng.getrandbits(64), rng.getrandbits(64)]
+        for distance in (simhash.RADIUS, simhash.RADIUS + 1):
+            flipped = sum(1 << bit for bit in rng.sample(range(128), distance))
+            pairs.append((bits, [bits[0] ^ flipped >> 64, bits[1] ^ flipped % 2**64]))
+    signed = lambda x: x - 2**64 if x >= 2**63 else x
+    rows = [(i, [signed(x) for x in bits]) for i, bits in enumerate(bits for pair in pairs[::2] for bits in pair)]
+    rows += [(1000 + i, [signed(x) for x in pairs[2 * i + 1][1]]) for i in range(200)]
+    prints = spark.createDataFrame(rows, "id long, bits array<bigint>")
+    differ = lambda a, b: sum(((x ^ y) % 2**64).bit_count() for x, y in zip(a, b))
+    got = {r.id: r.near for r in simhash.near_fingerprints(prints, prints["id"] < 100).collect()}
+    assert got == {i: sum(differ(a, b) <= simhash.RADIUS for _, b in rows) - 1 for i, a in rows[:100]}
+    base = prose(6, 500)
+    texts = docs(spark, [(1, " ".join(base)), (2, " ".join(edited(base, 1, 12))), (3, " ".join(prose(7, 500)))])
+    prints = simhash.fingerprints(texts.withColumnRenamed("doc_id", "id"), ["id"])
+    assert {r.id: r.near for r in simhash.near_fingerprints(prints, prints["id"] > 0).collect()} == {1: 1, 2: 1, 3: 0}
+
+
 def test_next_document_across_ranges(spark):
     texts = [(i * i, f"text {i}") for i in range(50)]
     got = {r.id: (r.next_id, r.next_text) for r in simhash.with_next(docs(spark, texts)).collect()}
