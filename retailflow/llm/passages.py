@@ -2,9 +2,9 @@
 
 A text is cut into units at line ends and behind sentence ends, since copied passages often
 begin in the middle of a line. Units are compared by a digest of their words in lower case.
-The earliest occurrence of a unit, by document id and place, stays. Later ones go where
-they stand together: a run of neighbouring repeated units is removed when it has at least
-``MIN_WORDS`` words, so that short sentences which occur everywhere are left alone.
+The earliest occurrence of a unit, by document id and place, stays, and all later ones go.
+Only units of fewer than ``MIN_WORDS`` words, which occur everywhere ("Yes.", "Thank you."),
+are left alone, unless they have that many together with the repeated units next to them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.storage import with_computed
 
-MIN_WORDS = 20
+MIN_WORDS = 4
 
 _CUT = "struct<text:string,removed:array<struct<start:int,end:int>>>"
 _DIGESTS = "array<struct<digest:bigint,units:array<int>>>"
@@ -51,8 +51,9 @@ def _digests(text: str | None) -> list[tuple[int, list[int]]]:
 
 
 def cut_units(text: str, repeated: Collection[int], min_words: int = MIN_WORDS) -> tuple[str, list[tuple[int, int]]]:
-    """The text without its long runs of repeated units, and the (start, end) offsets of
-    what was removed. Units without words belong to the run around them."""
+    """The text without its runs of repeated units that have ``min_words`` words or more, and
+    the (start, end) offsets of what was removed. Units without words belong to the run
+    around them."""
     repeated, removed, run, length = set(repeated), [], [], 0
     spans = units(text)
     for number, (start, end) in enumerate([*spans, (len(text), len(text))]):

@@ -72,6 +72,13 @@ def test_repeated_passages_go_but_short_sentences_stay(spark):
     assert texts[1][1][:span.start] + texts[1][1][span.end:] == got[2].text
 
 
+def test_every_later_copy_of_a_sentence_goes(spark):
+    texts = [(1, "We ship on all days. Thank you."), (2, "New here. We ship on all days. Really new."),
+             (3, "Thank you. Other words. We ship on all days.")]
+    got = {r.doc_id: r.text for r in passages.drop_repeated_passages(docs(spark, texts)).collect()}
+    assert got == {1: texts[0][1], 2: "New here. Really new.", 3: "Thank you. Other words. "}
+
+
 def test_repeated_lines_keep_the_first_occurrence(spark):
     texts = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\nd\ny"), (3, "b\nc"), (4, None), (5, ""), (6, "s\nt\nu\ns\nt\nu"),
              (7, "q\nq\nq\nq\nq")]
