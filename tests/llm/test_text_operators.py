@@ -153,6 +153,21 @@ def test_licences_by_canonical_text(spark):
     assert got == {1: (["MIT"], True), 2: (["all-rights-reserved"], False)}
 
 
+def test_complete_licences_with_titles_and_inside_other_text(spark):
+    mit = next(text for name, text in licences.KNOWN if name == "MIT" and len(text) > 200)
+    full = dict(reversed(licences.complete_licences()))
+    bsd = full["BSD-3-Clause"].replace("the University", "Made Up Inc.").replace("THE REGENTS", "THE OWNERS")
+    texts = [(1, "MIT License\n\nCopyright (c) 2020 A. Body\n\n" + mit), (2, "# Tool\nRun it.\n" + mit + "\nThanks to all."),
+             (3, "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\n" + full["Apache-2.0"]),
+             (4, "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n" + full["GPL-3.0"].split("How to Apply")[0]),
+             (5, "Copyright (c) 2021, Made Up Inc.\nAll rights reserved.\n\n" + bsd), (6, mit.replace("free of charge", "for a fee")),
+             (7, "Mozilla Public License Version 2.0\n=====\n\n" + full["MPL-2.0"]), (8, "ISC License\n\n" + full["ISC"])]
+    got = {r.doc_id: (r.licences, r.is_licence) for r in
+           licences.find_licences(docs(spark, texts), licences.known_licences(spark)).collect()}
+    assert got == {1: (["MIT"], True), 2: (["MIT"], False), 3: (["Apache-2.0"], True), 4: (["GPL-3.0"], True),
+                   5: (["BSD-3-Clause", "all-rights-reserved"], True), 7: (["MPL-2.0"], True), 8: (["ISC"], True)}
+
+
 def test_bounded_lookahead_equals_merging_everything():
     rng = random.Random(2)
     for _ in range(40):
