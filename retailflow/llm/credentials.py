@@ -2,9 +2,10 @@
 
 Assignments to names like ``password``, access keys and long hexadecimal strings are
 reported on their own. A random-looking string, a user name or an address is not a leak by
-itself, but together they are. So such parts are joined by place: a random-looking string
-counts when an access identifier stands within ``SCOPE`` characters of it, and an endpoint
-counts when such a string does. Everything runs as DataFrame expressions.
+itself, but together they are. So such parts are joined by place. Secrets are random-looking
+strings, assigned values and hexadecimal strings. A secret and an access identifier within
+``SCOPE`` characters of it confirm each other, and an endpoint counts when such a secret is
+in its scope. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ RANDOM = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[
           r"[A-Za-z0-9+/_-]{20,}")
 ENDPOINT = r"""(?:https?|postgres|mysql|mongodb|redis|amqp)://[^\s"'<>]+"""
 BASE_KINDS = ("assign", "access", "hex")
+SECRET_KINDS = ("random", "assign", "hex")
 
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -49,18 +51,18 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, group: int = 0, lea
 
 
 def _linked(parts: DataFrame) -> DataFrame:
-    """The weak parts (row, start, rank, end, kind) that have their complement in scope.
+    """The parts (row, start, rank, end, kind) that have their complement in scope.
 
-    A part stands in the scope-sized bin of its start. A random-looking string looks into
+    A part stands in the scope-sized bin of its start. A secret looks into
     the bins that its surroundings touch, so a join on row and bin finds every partner, and
     a bin cannot hold more parts than its characters allow."""
     reach = F.sequence(F.greatest(F.col("start") - SCOPE, F.lit(0)).cast("int"), F.col("end") + SCOPE, F.lit(SCOPE))
     bins = F.array_distinct(F.transform(F.concat(reach, F.array(F.col("end") + SCOPE)),
                                         lambda at: F.floor(at / SCOPE)))
     near = (F.col("start") <= F.col("secret.end") + SCOPE) & (F.col("start") >= F.col("secret.start") - SCOPE)
-    secrets = parts.filter("kind = 'random'").select(
+    secrets = parts.filter(F.col("kind").isin(*SECRET_KINDS)).select(
         "row", F.explode(bins).alias("bin"), F.struct("start", "rank", "end", "kind").alias("secret"))
-    others = parts.filter("kind != 'random'").withColumn("bin", F.floor(F.col("start") / SCOPE))
+    others = parts.filter(~F.col("kind").isin(*SECRET_KINDS)).withColumn("bin", F.floor(F.col("start") / SCOPE))
     pairs = others.join(secrets, ["row", "bin"]).filter(near)
     complete = pairs.filter("kind != 'endpoint'").select("row", "secret").distinct()
     linked = pairs.join(complete, ["row", "secret"])
@@ -80,10 +82,10 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     _spans(text, ENDPOINT, "endpoint", 5))
     found = stored(docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text).alias("row"),
                                base.alias("base"), weak.alias("weak")), "credentials")
-    # An access key found on its own is an identifier for the strings around it.
-    parts = found.select("row", F.explode(F.concat("weak", F.filter("base", lambda s: s["kind"] == "access")))
-                         .alias("span")).select("row", "span.*").distinct()
-    linked = (_linked(parts).filter("span.kind != 'access'").groupBy("row")
+    # What is found on its own also confirms the parts around it: an access key as an
+    # identifier, the others as secrets.
+    parts = found.select("row", F.explode(F.concat("weak", "base")).alias("span")).select("row", "span.*").distinct()
+    linked = (_linked(parts).filter(~F.col("span.kind").isin(*BASE_KINDS)).groupBy("row")
               .agg(F.sort_array(F.collect_set("span")).alias("linked")))
     return found.join(linked, "row", "left").select(
         F.col("id").alias(id_col), "base", F.coalesce("linked", F.array().cast(_SPAN)).alias("linked"))

@@ -144,6 +144,16 @@ def test_credentials_need_their_complement(spark):
     assert {i: [s.kind for s in r.linked] for i, r in got.items() if r.linked} == {3: ["identifier", "random", "endpoint"]}
 
 
+def test_assigned_and_hexadecimal_secrets_confirm_their_surroundings(spark):
+    # Invented strings in the shape of credentials.
+    texts = [(1, "user_name=anna password=hunter2222 https://db.example/x"), (2, "login: anna " + "0af" * 11),
+             (3, "password=hunter2222 https://db.example/x"), (4, "user_name=anna https://db.example/x")]
+    got = {r.doc_id: r for r in credentials.find_credentials(docs(spark, texts)).collect()}
+    assert {i: [s.kind for s in r.base] for i, r in got.items()} == {1: ["assign"], 2: ["hex"], 3: ["assign"], 4: []}
+    assert {i: [s.kind for s in r.linked] for i, r in got.items()} == {
+        1: ["identifier", "endpoint"], 2: ["identifier"], 3: [], 4: []}
+
+
 def test_licences_by_canonical_text(spark):
     mit = next(text for name, text in licences.KNOWN if name == "MIT" and len(text) > 200)
     texts = [(1, "Copyright (c) 2020 A. Body\n" + mit.upper().replace(",", " ,")), (2, "Words. All  rights reserved!\nMore"),
