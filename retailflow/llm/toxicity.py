@@ -1,9 +1,11 @@
 """Toxic language, scored by matched clauses instead of isolated words.
 
 Two finite-state steps are composed. A lexicon turns every clause into a string of one
-letter per word: insult, threat, target, negation, reporting verb or other. A grammar over
-those letters then names what the clause does: an insult aimed at someone weighs more than
-a bare one, a threat needs a target, and what is denied or only reported weighs little.
+letter per word: insult, threat, target, negation, reporting verb, conjunction or other. A
+grammar over those letters then names what the clause does: an insult aimed at someone weighs
+more than a bare one, a threat needs a target, and what is denied or only reported weighs
+little. A negation or reporting verb covers the offence that follows within a few words, not
+beyond a comma or conjunction; the rest of the clause is judged without it.
 How the summed weight of a text translates into a probability is learned from labels.
 """
 
@@ -44,10 +46,20 @@ said says say called calls wrote writes claimed claims quoted quotes shouted rep
 sagte nannte schrieb dit appelé écrit dijo llamó escribió
 """
 
-# What a clause does, the first that fits, and how much it weighs.
+CONJUNCTIONS = """
+and but or so because then while
+und aber oder denn weil dann
+et mais ou donc car puis
+y e pero o porque luego
+"""
+
+# What is only reported or denied: an offence, with the insults joined to it.
+COVERED = {
+    "reported": ("R[^,&]{0,4}?[IT](?:&?[.]?I)*", 0.25),
+    "denied": ("N[^,&]{0,2}?[IT](?:&?[.]?I)*", 0.25),
+}
+# What the rest of a clause does, the first that fits, and how much it weighs.
 GRAMMAR = {
-    "reported": (re.compile("R.*[IT]"), 0.25),
-    "denied": (re.compile("N.{0,2}[IT]"), 0.25),
     "threat": (re.compile("T.{0,3}Y"), 3.0),
     "aimed_insult": (re.compile("Y.{0,6}I|I.{0,3}Y"), 2.0),
     "insult": (re.compile("I"), 1.0),
@@ -55,29 +67,34 @@ GRAMMAR = {
 THRESHOLD = 0.7
 
 _LETTER = {word.encode(): letter for letter, listed in
-           (("Y", TARGETS), ("R", REPORTS), ("N", NEGATIONS), ("T", THREATS), ("I", INSULTS))
+           (("&", CONJUNCTIONS), ("Y", TARGETS), ("R", REPORTS), ("N", NEGATIONS), ("T", THREATS), ("I", INSULTS))
            for word in listed.split()}
+_WEIGHTS = {kind: weight for kind, (_, weight) in (COVERED | GRAMMAR).items()}
+_COVERED = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in COVERED.items()))
 _TRIGGERS = frozenset(word for word, letter in _LETTER.items() if letter in "IT")
-_NORMAL = bytes(c + 32 if 65 <= c <= 90 else 10 if c in b"\n\r.!?;:" else
+# Clauses end at line feeds. A comma becomes a vertical tab, which separates words too.
+_NORMAL = bytes(c + 32 if 65 <= c <= 90 else 10 if c in b"\n\r.!?;:" else 11 if c == 44 else
                 c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
 def clause_kinds(text: str | None) -> list[str]:
-    """What each clause with an insult or a threat does, in order."""
+    """What each clause with an insult or a threat does, in order; what it reports or denies
+    comes first."""
     kinds = []
     for clause in (text or "").encode("utf-8", "surrogatepass").translate(_NORMAL).split(b"\n"):
         words = clause.split()
         if _TRIGGERS.isdisjoint(words):
             continue
-        letters = "".join([_LETTER.get(word, ".") for word in words])
-        kinds += [next(kind for kind, (pattern, _) in GRAMMAR.items() if pattern.search(letters))
-                  ] if any(pattern.search(letters) for pattern, _ in GRAMMAR.values()) else []
+        letters = ",".join(["".join([_LETTER.get(word, ".") for word in part.split()]) for part in clause.split(b"\v")])
+        kinds += [covered.lastgroup for covered in _COVERED.finditer(letters)]
+        rest = _COVERED.sub(".", letters).replace(",", "")
+        kinds += [kind for kind, (pattern, _) in GRAMMAR.items() if pattern.search(rest)][:1]
     return kinds
 
 
 def _features(kinds) -> F.Column:
     """Whether anything weighs as much as a plain insult, and how much there is in all."""
-    weights = F.create_map(*[F.lit(x) for kind, (_, weight) in GRAMMAR.items() for x in (kind, weight)])
+    weights = F.create_map(*[F.lit(x) for kind, weight in _WEIGHTS.items() for x in (kind, weight)])
     total = F.aggregate(kinds, F.lit(0.0), lambda sum_, kind: sum_ + F.get(F.map_values(
         F.map_filter(weights, lambda name, _: name == kind)), F.lit(0)))
     return F.array(F.least(total, F.lit(1.0)), F.log1p(total))

@@ -133,6 +133,15 @@ def test_toxicity_grammar_and_held_out_accuracy(spark):
     assert {r.doc_id for r in unlabelled.filter("predicted = 1").collect()} == {0, 4}
 
 
+def test_reported_speech_covers_only_what_the_verb_governs():
+    kinds = {"As I said, I will kill you": ["threat"], "he called and you are a worthless idiot": ["aimed_insult"],
+             "He said that you are a stupid and worthless fool": ["reported"], "You, sir, are an idiot": ["aimed_insult"],
+             "he said it again when we met at the old station you are an idiot": ["aimed_insult"],
+             "They called him stupid, but I will hurt you": ["reported", "threat"],
+             "Not now, you idiot": ["aimed_insult"], "You are not an idiot": ["denied"]}
+    assert {text: toxicity.clause_kinds(text) for text in kinds} == kinds
+
+
 def test_credentials_need_their_complement(spark):
     # Invented strings in the shape of credentials.
     lone = "x" * 10 + " Zk4Jw8Qm2Rt6Yp0Lc3Vb7 " + "y" * 10
