@@ -20,7 +20,9 @@ sets are similar enough. Finding the links without comparing everything:
   which bounds what they have in common, and is close to the truth for sets of up to some 750
   shingles. For longer texts there is a sketch of one bit from each of 1,024 more min-hashes.
 
-At similarity 0.75 a pair shares a key with a probability of 0.998, at 0.85 of 0.99999.
+At similarity 0.75 a pair shares a key with a probability of 0.998, at 0.85 of 0.99999. For
+lower limits the collections have fewer min-hashes, so that a pair at the limit is found as
+surely.
 """
 
 from __future__ import annotations
@@ -42,14 +44,33 @@ ROWS = 3
 STAR_ROUNDS = 2
 TABLES = list(combinations(range(COLLECTIONS), 2))
 SKETCH = 1024
-# Of the sketch's bits, so many have to agree. At similarity 0.75 that is 896 on average, and
-# fewer than 851 once in 100,000 pairs.
-LEAST_AGREEING = 851
+# How surely a pair at the limit has to share a key.
+LEAST_FOUND = 0.998
+# So many standard deviations below the average, a pair at the limit has fewer agreeing bits
+# in its sketch once in 100,000 pairs.
+DEVIATIONS = 4.25
 CLASSES = 1024
 # Numbers of the sketch, of 64 bits each, by which likely copies are picked.
 BRIEF = 4
 
 
+def _rows(percent: int) -> int:
+    """How many min-hashes, up to ROWS, a collection may have for pairs at the limit to share
+    two collections, and so a key, often enough."""
+    for rows in range(ROWS, 0, -1):
+        same = (percent / 100) ** rows
+        other = (1 - same) ** (COLLECTIONS - 1)
+        if 1 - other * (1 - same) - COLLECTIONS * same * other >= LEAST_FOUND:
+            return rows
+    raise ValueError(f"pairs of {percent} percent similarity cannot be found reliably")
+
+
+def _least_agreeing(percent: int) -> int:
+    """How many bits of two sketches agree at least when the sets are similar enough."""
+    agree = (1 + percent / 100) / 2
+    return int(SKETCH * agree - DEVIATIONS * (SKETCH * agree * (1 - agree)) ** 0.5)
+
+
 def _functions(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The constants of ``count`` hash functions: x becomes (x ^ a) * b with an odd b."""
     random = np.random.Generator(np.random.PCG64(seed))
@@ -68,10 +89,10 @@ def _min_hashes(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray])
     return least
 
 
-def _collections(shingles: np.ndarray) -> np.ndarray:
-    """The hash collections of one set: ROWS min-hashes each, folded into 32 bits."""
+def _collections(shingles: np.ndarray, rows: int = ROWS) -> np.ndarray:
+    """The hash collections of one set: ``rows`` min-hashes each, folded into 32 bits."""
     folded = np.zeros(COLLECTIONS, np.uint64)
-    for row in _min_hashes(shingles, _FOR_KEYS).reshape(ROWS, COLLECTIONS):
+    for row in _min_hashes(shingles, _FOR_KEYS).reshape(ROWS, COLLECTIONS)[:rows]:
         folded = mix(folded * np.uint64(31) + row)
     return folded.astype(np.uint32).view(np.int32)
 
@@ -95,7 +116,7 @@ def _lists(rows: list[np.ndarray], kind: type = np.int64) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(kind)))
 
 
-def _signatures(width: int):
+def _signatures(width: int, hashes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             sizes, sets, rows = [], [], []
@@ -104,7 +125,7 @@ def _signatures(width: int):
                 # Two independent sums over the distinct shingles name the set.
                 sets.append((int(mix(shingles).sum()) - 2**63, int(mix(~shingles).sum()) - 2**63)
                             if len(shingles) else (None, None))
-                rows.append(_collections(shingles) if len(shingles) else np.empty(0, np.int32))
+                rows.append(_collections(shingles, hashes) if len(shingles) else np.empty(0, np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(sizes, pa.int64()), pa.array([s[0] for s in sets], pa.int64()),
                  pa.array([s[1] for s in sets], pa.int64()), _lists(rows, np.int32)],
@@ -183,7 +204,7 @@ def _remaining_pairs(members: DataFrame, details: DataFrame, percent: int) -> Da
                     & ((F.col("other_component") == F.col("most")) | (F.col("id") < F.col("other_id")))
                     & _may_be_similar(percent)
                     & (common.bitwiseAND(upto[F.col("table")]) == tables[F.col("table")])
-                    & (_agreeing("sketch", "other_sketch", SKETCH // 64) >= LEAST_AGREEING))
+                    & (_agreeing("sketch", "other_sketch", SKETCH // 64) >= _least_agreeing(percent)))
             .select(F.col("id").alias("a"), F.col("other_id").alias("b")))
 
 
@@ -201,11 +222,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Null and empty texts, and texts of white space, have an empty set and no links. Rows
     that repeat an id are found by their own texts, and links of any of them lead to that id.
-    A row without an id gets no component and is kept.
+    A row without an id gets no component and is kept. A ``percent`` too low for the keys
+    (under 43) is refused.
     Other columns of ``docs`` play no part."""
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     signed = stored(texts.mapInArrow(
-        _signatures(width), "id bigint, n bigint, set_a bigint, set_b bigint, collections array<int>"),
+        _signatures(width, _rows(percent)), "id bigint, n bigint, set_a bigint, set_b bigint, collections array<int>"),
         "signatures")
     nodes = (signed.filter("id is not null and n > 0").groupBy("set_a", "set_b")
              .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("collections").alias("c")))

@@ -53,6 +53,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert neardup.near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_near_duplicates_at_a_lower_limit(spark):
+    assert neardup._least_agreeing(75) == 851 and neardup._rows(75) == 3 and neardup._least_agreeing(50) < 768
+    texts = []
+    for i in range(0, 60, 2):
+        words = prose(i, 200)
+        texts += [(i, " ".join(words)), (i + 1, " ".join(words[:135] + prose(1000 + i, 65)))]
+    got = {r.doc_id: r.component_id for r in neardup.near_duplicates(docs(spark, texts), percent=50).collect()}
+    assert got == {i: i - i % 2 for i in range(60)}
+    with pytest.raises(ValueError):
+        neardup.near_duplicates(docs(spark, texts), percent=42)
+
+
 @pytest.mark.parametrize("links_a_task", [50_000, 20])
 def test_components_of_a_long_chain(spark, monkeypatch, links_a_task):
     monkeypatch.setattr("retailflow.llm.components.LINKS_A_TASK", links_a_task)
