@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import (bpe, chat, contamination, credentials, licences, lines, neardup, passages, simhash,
-                            toxicity)
+from retailflow.llm import (bpe, chat, clustering, contamination, credentials, lattice, licences, lines, neardup, passages,
+                            resampling, simhash, toxicity)
 from retailflow.llm.storage import stored
 from retailflow.sources.tables import table_path
 
@@ -123,3 +123,18 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
                     simhash.as_text("bits").alias("fingerprint"), simhash.as_text("edited_bits").alias("edited_fingerprint"),
                     simhash.likeness("bits", "edited_bits").alias("near_edited"),
                     simhash.likeness("bits", "next_bits").alias("near_next"), "near"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Which vectors of one label are near copies of each other, and which one of each group stays."""
+    return lattice.near_vectors(_read(spark, root, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return resampling.resample(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The vectors in 16 clusters, with their distances from the middle."""
+    return clustering.cluster_vectors(_read(spark, root, "embeddings"))
