@@ -127,7 +127,8 @@ def near_fingerprints(prints: DataFrame, searched: Column) -> DataFrame:
         "c", "d", F.col("own").bitwiseXOR(F.col("flip")).alias("key"))
     differing = [F.col("a").bitwiseXOR(F.col("c")), F.col("b").bitwiseXOR(F.col("d"))]
     holds = F.array(*[F.bit_count(part(differing[block[0]], block)) <= block[3] for block in blocks])
-    found = (asked.join(table, "key")
+    # Both sides are many times what Spark expects of them, so neither may be broadcast.
+    found = (asked.hint("merge").join(table, "key")
              .filter((F.bit_count(differing[0]) + F.bit_count(differing[1]) <= RADIUS)
                      & (F.array_position(holds, True) == F.shiftright("key", 32) + 1))
              .groupBy("c", "d").agg(F.sum("rows").alias("rows")))
