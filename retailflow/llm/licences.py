@@ -164,8 +164,9 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     # One row for each opening of a known licence.
     starts = {row.start: row.sizes for row in known.filter("start is not null").groupBy("start")
               .agg(F.collect_set("size").alias("sizes")).collect()}
+    # ``known`` has a few rows for each licence, however many documents there are.
     return (with_computed(texts, "digests", _DIGESTS, lambda text: _digests(text, starts), "text").select("id", F.explode("digests").alias("part"))
-            .select("id", "part.*").join(known.select("licence", "digest"), "digest")
+            .select("id", "part.*").join(F.broadcast(known.select("licence", "digest")), "digest")
             .groupBy("id").agg(F.sort_array(F.collect_set("licence")).alias("licences"),
                                F.max("whole").alias("is_licence"))
             .withColumnRenamed("id", id_col))
