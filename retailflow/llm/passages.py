@@ -4,7 +4,7 @@ A text is cut into units at line ends and behind sentence ends, since copied pas
 begin in the middle of a line. Units are compared by a digest of their words in lower case.
 The earliest occurrence of a unit, by document id and place, stays, and all later ones go.
 Only units of fewer than ``MIN_WORDS`` words, which occur everywhere ("Yes.", "Thank you."),
-are left alone, unless they have that many together with the repeated units next to them.
+are left alone.
 """
 
 from __future__ import annotations
@@ -39,32 +39,29 @@ def unit_digest(unit: str) -> int | None:
                           "little", signed=True)
 
 
-def _digests(text: str | None) -> list[tuple[int, list[int]]]:
+def _digests(text: str | None, min_words: int) -> list[tuple[int, list[int]]]:
     """Each digest of a text with the numbers of its units, so that a sentence repeated all
-    over one text is one row."""
+    over one text is one row. Units of fewer words have none."""
     found: dict[int, list[int]] = {}
     for number, (start, end) in enumerate(units(text or "")):
-        digest = unit_digest(text[start:end])
-        if digest is not None:
+        unit = text[start:end]
+        digest = unit_digest(unit)
+        if digest is not None and len(unit.split()) >= min_words:
             found.setdefault(digest, []).append(number)
     return list(found.items())
 
 
-def cut_units(text: str, repeated: Collection[int], min_words: int = MIN_WORDS) -> tuple[str, list[tuple[int, int]]]:
-    """The text without its runs of repeated units that have ``min_words`` words or more, and
-    the (start, end) offsets of what was removed. Units without words belong to the run
-    around them."""
-    repeated, removed, run, length = set(repeated), [], [], 0
-    spans = units(text)
-    for number, (start, end) in enumerate([*spans, (len(text), len(text))]):
-        size = len(text[start:end].split())
-        if number < len(spans) and (number in repeated or run and not size):
-            run.append((start, end))
-            length += size
-            continue
-        if length >= min_words:
-            removed.append((run[0][0], run[-1][1]))
-        run, length = [], 0
+def cut_units(text: str, repeated: Collection[int]) -> tuple[str, list[tuple[int, int]]]:
+    """The text without the units that have the numbers ``repeated``, and the (start, end)
+    offsets of what was removed. Units without words go with a removed unit before them."""
+    repeated, removed, before = set(repeated), [], False
+    for number, (start, end) in enumerate(units(text)):
+        goes = number in repeated or before and not text[start:end].strip()
+        if goes and before:
+            removed[-1] = removed[-1][0], end
+        elif goes:
+            removed.append((start, end))
+        before = goes
     ends = [0, *(end for _, end in removed)]
     return "".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in removed), len(text)])), removed
 
@@ -73,16 +70,17 @@ def _cut(text: str | None, later) -> tuple[str | None, list[tuple[int, int]]]:
     return cut_units(text, [number for copy in later for number in copy["units"]]) if text and later else (text, [])
 
 
-def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           min_words: int = MIN_WORDS) -> DataFrame:
     """One row for each input row: id, ``text`` without repeated passages, ``removed`` (their
     offsets in the original text) and ``repeats_of`` (the ids of the documents that keep the
-    passages, sorted).
+    passages, sorted). With ``min_words`` 1, every later copy of a unit goes.
 
     Null texts stay null and empty texts empty. Rows that repeat an id
     each keep the first occurrence of what that id has first.
     Rows without an id are left alone. Other columns of ``docs`` play no part."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = (with_computed(texts.filter("id is not null"), "digests", _DIGESTS, _digests, "text")
+    found = (with_computed(texts.filter("id is not null"), "digests", _DIGESTS, lambda text: _digests(text, min_words), "text")
              .select("id", F.inline("digests")))
     first = (found.groupBy("digest").agg(F.min("id").alias("of"), F.sum(F.size("units")).alias("times"))
              .filter("times > 1").select("digest", "of"))
@@ -92,5 +90,4 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     joined = texts.join(later, F.col("id") == F.col("in"), "left").drop("in")
     return (with_computed(joined, "cut", _CUT, _cut, "text", "later")
             .select(F.col("id").alias(id_col), "cut.text", "cut.removed",
-                    F.when(F.size("cut.removed") > 0, F.array_sort(F.array_distinct("later.of")))
-                    .otherwise(F.array()).alias("repeats_of")))
+                    F.coalesce(F.array_sort(F.array_distinct("later.of")), F.array()).alias("repeats_of")))

@@ -79,7 +79,7 @@ def test_repeated_passages_go_but_short_sentences_stay(spark):
              (5, "")]
     got = {r.doc_id: r for r in passages.drop_repeated_passages(docs(spark, texts)).collect()}
     assert [got[i].text for i in (1, 3, 4, 5)] == [texts[0][1], "Yes. Alone.", None, ""]
-    assert got[2].text == "Something else. " and got[2].repeats_of == [1]
+    assert got[2].text == "Something else. Yes. Yes." and got[2].repeats_of == [1]
     (span,) = got[2].removed
     assert texts[1][1][:span.start] + texts[1][1][span.end:] == got[2].text
 
@@ -91,6 +91,36 @@ def test_every_later_copy_of_a_sentence_goes(spark):
     assert got == {1: texts[0][1], 2: "New here. Really new.", 3: "Thank you. Other words. "}
 
 
+def test_short_sentences_go_by_their_own_length(spark):
+    texts = [(1, "We ship on all days. Yes. No thanks. OK."), (2, "Thank you. Now here."),
+             (3, "Thank you. Other words here. We ship on all days."), (4, "Yes. No thanks. OK.")]
+    got = {r.doc_id: r for r in passages.drop_repeated_passages(docs(spark, texts)).collect()}
+    assert got[3].text == "Thank you. Other words here. " and got[3].repeats_of == [1]
+    assert got[4].text == texts[3][1] and got[4].repeats_of == []
+    every = {r.doc_id: r for r in passages.drop_repeated_passages(docs(spark, texts), min_words=1).collect()}
+    assert (every[3].text, every[3].repeats_of, every[4].text) == ("Other words here. ", [1, 2], "")
+
+
+@pytest.mark.parametrize("min_words", [1, 4])
+def test_passages_equal_brute_force(spark, min_words):
+    rng = random.Random(9)
+    said = [" ".join(prose(i, rng.randrange(1, 8))).capitalize() + rng.choice(".!?") for i in range(40)]
+    texts = [(i, rng.choice([" ", "\n"]).join(rng.choices(said, k=rng.randrange(12)))) for i in range(80)] + [(90, None)]
+    first, expected = {}, {}
+    for i, text in texts:
+        left, of = "", set()
+        for start, end in passages.units(text or ""):
+            words = text[start:end].lower().split()
+            if len(words) >= min_words and tuple(words) in first:
+                of.add(first[tuple(words)])
+            else:
+                left += text[start:end]
+                first.setdefault(tuple(words), i)
+        expected[i] = (None if text is None else left, sorted(of))
+    got = passages.drop_repeated_passages(docs(spark, texts), min_words=min_words).collect()
+    assert {r.doc_id: (r.text, r.repeats_of) for r in got} == expected
+
+
 def test_repeated_lines_keep_the_first_occurrence(spark):
     texts = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\nd\ny"), (3, "b\nc"), (4, None), (5, ""), (6, "s\nt\nu\ns\nt\nu"),
              (7, "q\nq\nq\nq\nq")]
@@ -136,7 +166,7 @@ def test_contamination_by_blocks_and_whole(spark, monkeypatch):
 def test_toxicity_grammar_and_held_out_accuracy(spark):
     kinds = {"You are an idiot.": ["aimed_insult"], "Not an idiot": ["denied"], "They said idiot": ["reported"],
              "I will hurt you": ["threat"], "hurt": [], "What trash!": ["insult"], None: []}
-    assert {text: toxicity.clause_kinds(text) for text in kinds} == kinds
+    assert {text: toxicity.judge_clauses(text, toxicity.Lexicon({}))[0] for text in kinds} == kinds
     texts = [(i, " ".join(prose(i, 30) + (["moron"] if i % 4 == 0 else []))) for i in range(200)] + [(900, None)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100)] + [(5, None)], "doc_id long, toxic int")
     got = {r.doc_id: r for r in toxicity.score_toxicity(docs(spark, texts), labels).collect()}
@@ -145,13 +175,27 @@ def test_toxicity_grammar_and_held_out_accuracy(spark):
     assert {r.doc_id for r in unlabelled.filter("predicted = 1").collect()} == {0, 4}
 
 
+def test_toxic_words_are_learned(spark):
+    """Invented words with changing ends, which no list has, mark the toxic texts."""
+    rng = random.Random(8)
+    ends = ["an", "il", "os", "ex", "ur"]
+    texts = [(i, " ".join(rng.choices(["wenib", "torla", "miseg", "kadun"], k=40) + ["zorgle" + rng.choice(ends)] * (2 if i % 5 == 0 else 0)))
+             for i in range(400)] + [(900, ""), (901, None)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(docs(spark, texts), labels).collect()}
+    assert {i for i, r in got.items() if r.predicted} == set(range(0, 400, 5))
+    lexicon = toxicity.Lexicon({b"zorgle": 4.0})
+    (plain, much, words), (denied, less, _) = (toxicity.judge_clauses(text, lexicon) for text in ("You zorglex", "Not a zorglex"))
+    assert (plain, much, words) == (["aimed_insult"], 8.0, 2) and (denied, less) == (["denied"], 1.0)
+
+
 def test_reported_speech_covers_only_what_the_verb_governs():
     kinds = {"As I said, I will kill you": ["threat"], "he called and you are a worthless idiot": ["aimed_insult"],
              "He said that you are a stupid and worthless fool": ["reported"], "You, sir, are an idiot": ["aimed_insult"],
              "he said it again when we met at the old station you are an idiot": ["aimed_insult"],
              "They called him stupid, but I will hurt you": ["reported", "threat"],
              "Not now, you idiot": ["aimed_insult"], "You are not an idiot": ["denied"]}
-    assert {text: toxicity.clause_kinds(text) for text in kinds} == kinds
+    assert {text: toxicity.judge_clauses(text, toxicity.Lexicon({}))[0] for text in kinds} == kinds
 
 
 def test_credentials_need_their_complement(spark):
