@@ -66,6 +66,14 @@ def points_after_membership(spark: SparkSession, root: str, bonus: str = "sushi"
     return plan.points_after_membership(*_inputs(spark, root), bonus, days, cutoff)
 
 
+def loyalty_statement(spark: SparkSession, root: str, bonus: str = "sushi", days: int = 7) -> DataFrame:
+    return plan.loyalty_statement(*_inputs(spark, root), bonus, days)
+
+
+def member_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return plan.member_cohort_retention(read_table(spark, root, "diner_purchases"), read_table(spark, root, "members"))
+
+
 def nearest_purchase_after_joining(spark: SparkSession, root: str) -> DataFrame:
     return plan.nearest_member_purchase(*_inputs(spark, root), side="after")
 

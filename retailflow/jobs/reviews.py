@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from retailflow.plans import clustering, generate
 from retailflow.plans import reviews as plan
+from retailflow.plans import terms
 from retailflow.sources.catalog import query_catalog
 from retailflow.session import PINNED_CLOCK, fresh_folder, run_concurrently
 from retailflow.sources.files import replace_parquet, write_parquet
@@ -50,9 +51,9 @@ def review_surrogate_keys(spark: SparkSession, root: str,
     return keyed(spark, root, now)
 
 
-# Cleaned reviews may keep a price or brand that did not parse; the jobs keep
-# such rows out of the dimensions (ON_NULL) rather than failing the whole load.
-# The user dimension on its own, and the report on it, fail on a missing value.
+# Cleaned reviews may keep a price or brand that did not parse; the jobs set such rows
+# aside from the product dimension (ON_NULL) rather than failing the whole load. A user
+# without a name, city or state fails it.
 ON_NULL = "drop"
 
 
@@ -65,8 +66,14 @@ def fact_reviews(spark: SparkSession, root: str, now: datetime | None = PINNED_C
 # (plan.star_rows), and the reports, which only aggregate, read the cleaned rows
 # without numbering them at all (plan.report_rows).
 
-def dim_product(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK) -> DataFrame:
-    return plan.dim_product(keyed(spark, root, now), ON_NULL, unique_keys=True)
+def dim_product(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK,
+                out: str | None = None) -> DataFrame:
+    """The product dimension. Reviews without a brand or price are written to the folder
+    ``quarantine`` in ``out``."""
+    out = (out or fresh_folder(spark, "dim_product")).rstrip("/")
+    rows = keyed(spark, root, now)
+    write_parquet(plan.star_rejects(rows).filter(F.array_contains("rejected_by", "dim_product")), f"{out}/quarantine")
+    return plan.dim_product(rows, ON_NULL, unique_keys=True)
 
 
 def dim_user(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK) -> DataFrame:
@@ -85,7 +92,7 @@ def write_star(keyed_rows: DataFrame, out: str) -> dict[str, str]:
     tables = {
         "fact_reviews": plan.fact_reviews(keyed_rows),
         "dim_product": plan.dim_product(keyed_rows, ON_NULL, True),
-        "dim_user": plan.dim_user(keyed_rows, ON_NULL, True),
+        "dim_user": plan.dim_user(keyed_rows, unique_keys=True),
         "dim_date": plan.dim_date(keyed_rows, ON_NULL, True),
         "star_rejects": plan.star_rejects(keyed_rows),
         "reviews_denormalized": star_table(keyed_rows),
@@ -97,7 +104,7 @@ def write_star(keyed_rows: DataFrame, out: str) -> dict[str, str]:
 
 def star_table(keyed_rows: DataFrame) -> DataFrame:
     """The denormalised review table of keyed rows."""
-    return plan.star_rows(keyed_rows, ON_NULL).select(*plan.DENORMALIZED_COLUMNS)
+    return plan.star_rows(keyed_rows).select(*plan.DENORMALIZED_COLUMNS)
 
 
 def star_rejects(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK) -> DataFrame:
@@ -148,6 +155,12 @@ def approx_reviewers_per_product(spark: SparkSession, root: str,
     return plan.approx_reviewers_per_product(cleaned(spark, root, now))
 
 
+def product_review_terms(spark: SparkSession, root: str,
+                         now: datetime | None = PINNED_CLOCK) -> DataFrame:
+    """The words of each product's reviews, with how typical they are of it."""
+    return terms.review_terms(cleaned(spark, root, now))
+
+
 def product_feature_scores(spark: SparkSession, root: str,
                            now: datetime | None = PINNED_CLOCK) -> DataFrame:
     return clustering.feature_scores(product_summary(spark, root, now))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailflow.plans import baskets
 from retailflow.plans import shop as plan
 from retailflow.session import fresh_folder
 from retailflow.sources.fs import exists, is_file
@@ -52,6 +53,10 @@ def stock_reconciliation(spark: SparkSession, root: str, stock: str | None = Non
         items, plan.allocate_stock(read_table(spark, root, "cart_lines"), items))
 
 
+def basket_item_pairs(spark: SparkSession, root: str, min_carts: int = 5) -> DataFrame:
+    return baskets.basket_item_pairs(read_table(spark, root, "cart_lines"), min_carts)
+
+
 def shop_checkout(spark: SparkSession, root: str, stock: str | None = None,
                   out: str | None = None) -> DataFrame:
     """Allocate all lines once, then write the decided lines, the closing stock

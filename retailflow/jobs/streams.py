@@ -29,10 +29,10 @@ ARCHIVE_SCHEMA = "product_id BIGINT, value STRING"
 COMPACT_AFTER_BATCHES = 50
 
 
-def _current(spark: SparkSession, changes: str, key: str) -> DataFrame:
+def _current(spark: SparkSession, changes: str, *key: str) -> DataFrame:
     if streams.batches_since_base(spark, changes) >= COMPACT_AFTER_BATCHES:
-        streams.compact_changes(spark, changes, key)
-    return streams.current_values(spark, changes, key)
+        streams.compact_changes(spark, changes, *key)
+    return streams.current_values(spark, changes, *key)
 
 
 def review_topic(root: str) -> FolderSource:
@@ -74,6 +74,17 @@ def stream_reviews_over_time(spark: SparkSession, root: str,
     return _current(spark, f"{out}/changes", "date_id")
 
 
+def stream_delivery_report(spark: SparkSession, root: str,
+                           source: TopicSource | FolderSource | None = None,
+                           out: str | None = None) -> DataFrame:
+    """Deliveries, distinct and unreadable messages and lag for each day of sending and
+    partition, kept up to date from the stream."""
+    out = (out or fresh_folder(spark, "stream_delivery_report")).rstrip("/")
+    records = subscribe_stream(spark, source or review_topic(root))
+    streams.start_delivery_blocks(records, f"{out}/changes", f"{out}/checkpoint").awaitTermination()
+    return streams.delivery_report(_current(spark, f"{out}/changes", "sent_on", "topic_partition", "block"))
+
+
 def review_stream_publish(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK,
                           out: str | None = None) -> DataFrame:
     """Stage the fact table, stream it to the topic folder and return the delivered records."""

@@ -142,21 +142,60 @@ def points_per_customer(sales: DataFrame, menu: DataFrame, bonus: str = "sushi")
             .agg(F.sum(points * _times(sales)).cast(MONEY).alias("total_points")))
 
 
+def earned_points(bonus: str, days: int) -> Column:
+    """The points of a member's purchase: everything earns double in the first ``days`` days
+    from joining, otherwise the bonus dish earns double; bonuses do not stack."""
+    first_week = F.col("order_date").between(
+        F.col("join_date"), F.date_add(F.col("join_date"), days - 1))
+    return (F.when(first_week, F.col("price") * 20)
+             .when(F.col("product_name") == F.lit(bonus), F.col("price") * 20)
+             .otherwise(F.col("price") * 10))
+
+
 def points_after_membership(sales: DataFrame, menu: DataFrame, members: DataFrame,
                             bonus: str = "sushi", days: int = 7,
                             cutoff: str | dt.date = "2021-01-31") -> DataFrame:
-    """Member points up to ``cutoff``: everything earns double in the first ``days``
-    days from joining, otherwise the bonus dish earns double; bonuses do not stack."""
-    cutoff_date = F.lit(cutoff).cast("date")
-    first_week = F.col("order_date").between(
-        F.col("join_date"), F.date_add(F.col("join_date"), days - 1))
-    points = (F.when(first_week, F.col("price") * 20)
-               .when(F.col("product_name") == F.lit(bonus), F.col("price") * 20)
-               .otherwise(F.col("price") * 10))
+    """Member points up to ``cutoff``."""
     return (member_purchases(sales, menu, members)
-            .filter(F.col("order_date") <= cutoff_date)
+            .filter(F.col("order_date") <= F.lit(cutoff).cast("date"))
             .groupBy("customer_id")
-            .agg(F.sum(points * _times(sales)).cast(MONEY).alias("total_points")))
+            .agg(F.sum(earned_points(bonus, days) * _times(sales)).cast(MONEY).alias("total_points")))
+
+
+def loyalty_statement(sales: DataFrame, menu: DataFrame, members: DataFrame,
+                      bonus: str = "sushi", days: int = 7) -> DataFrame:
+    """Per member and day with purchases: items, spending, points earned and the balance so far.
+
+    Purchases are summed by day before they are put in order, so a member's longest list is
+    that of the days."""
+    total = lambda amount: F.coalesce(F.sum(amount * _times(sales)), F.lit(0)).cast(MONEY)
+    daily = (member_purchases(sales, menu, members).filter("order_date IS NOT NULL")
+             .groupBy("customer_id", "order_date")
+             .agg(F.sum(_times(sales)).alias("items"), total(F.col("price")).alias("spent"),
+                  total(earned_points(bonus, days)).alias("points")))
+    so_far = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("balance", F.sum("points").over(so_far).cast(MONEY))
+
+
+def member_cohort_retention(sales: DataFrame, members: DataFrame) -> DataFrame:
+    """How many of the members who joined in one month buy in each later month, as a share of
+    all who joined, with or without purchases.
+
+    A member's last purchase of a month tells whether there is one from joining on, so the
+    purchases are reduced to one row for each customer and month before the join."""
+    joined = membership(members).withColumn("cohort_month", F.trunc("join_date", "month"))
+    sizes = joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = (sales.filter("order_date IS NOT NULL")
+              .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+              .agg(F.max("order_date").alias("last")))
+    count = lambda date: F.year(date) * 12 + F.month(date)
+    active = (months.join(joined, "customer_id").filter(F.col("last") >= F.col("join_date"))
+              .groupBy("cohort_month", (count("month") - count("cohort_month")).alias("months_since_joining"))
+              .agg(F.count(F.lit(1)).alias("active_members")))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since_joining", "cohort_size", "active_members",
+        (F.col("active_members") / F.col("cohort_size")).alias("retention"))
 
 
 def nearest_member_purchase(sales: DataFrame, menu: DataFrame, members: DataFrame,
@@ -284,6 +323,24 @@ SELECT customer_id,
                      ELSE price * 10 END) AS DECIMAL(38,2)) AS total_points
 FROM bought WHERE order_date <= DATE '2021-01-31' GROUP BY customer_id"""
 
+LOYALTY_STATEMENT_SQL = "WITH " + MEMBERSHIP_CTE + """
+SELECT customer_id, order_date, items, spent, points,
+       CAST(sum(points) OVER (PARTITION BY customer_id ORDER BY order_date) AS DECIMAL(38,2)) AS balance
+FROM (SELECT customer_id, order_date, count(*) AS items,
+             CAST(coalesce(sum(price), 0) AS DECIMAL(38,2)) AS spent,
+             CAST(coalesce(sum(CASE WHEN order_date BETWEEN join_date AND join_date + 6 OR product_name = 'sushi'
+                                    THEN price * 20 ELSE price * 10 END), 0) AS DECIMAL(38,2)) AS points
+      FROM bought WHERE order_date IS NOT NULL GROUP BY customer_id, order_date)"""
+
+MEMBER_COHORT_RETENTION_SQL = "WITH " + MEMBERSHIP_CTE + """,
+cohorts AS (SELECT *, CAST(date_trunc('month', join_date) AS DATE) AS cohort_month FROM membership),
+active AS (
+  SELECT cohort_month, CAST(datediff('month', join_date, order_date) AS INTEGER) AS months_since_joining,
+         count(DISTINCT customer_id) AS active_members
+  FROM cohorts JOIN diner_purchases USING (customer_id) WHERE order_date >= join_date GROUP BY ALL)
+SELECT cohort_month, months_since_joining, cohort_size, active_members, active_members / cohort_size AS retention
+FROM active JOIN (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY ALL) USING (cohort_month)"""
+
 NEAREST_PURCHASE_AFTER_JOINING_SQL = "WITH " + MEMBERSHIP_CTE + """
 SELECT customer_id, product_name, order_date FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date, product_id) AS rn

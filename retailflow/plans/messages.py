@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.messages import decode_messages, encode_message, utc_text
+from retailflow.functions.messages import (MESSAGE_FIELDS, decode_messages, encode_message,
+                                           utc_text)
 from retailflow.functions.parsing import (floor_seconds_between, parse_decimal_double,
                                           parse_event_time, parse_signed_int, trim_spaces)
 from retailflow.operators.quantiles import exact_quantile_values
@@ -40,8 +41,14 @@ def consumer_lag(messages: DataFrame) -> DataFrame:
 
 
 def decoded_ok(messages: DataFrame) -> DataFrame:
-    """Records whose value decodes, with the decoded fields."""
-    return decode_messages(messages, status="__ok").filter(F.col("__ok")).drop("__ok")
+    """Records whose value decodes, with the decoded fields.
+
+    The fields are unpacked from a list of one or no element. A filter would be pushed below
+    the decoding and parse every message once more for each condition in it."""
+    decoded = decode_messages(messages, status="__ok")
+    rest = [c for c in decoded.columns if c not in (*MESSAGE_FIELDS, "__ok")]
+    found = F.filter(F.array(F.struct(*MESSAGE_FIELDS)), lambda _: F.col("__ok"))
+    return decoded.select(*rest, found.alias("__found")).select(*rest, F.inline("__found"))
 
 
 def producer_metrics(messages: DataFrame) -> DataFrame:
@@ -333,4 +340,13 @@ STREAM_REVIEWS_OVER_TIME_SQL = "WITH " + DECODE_CTE + """
 SELECT date_id, count(*) AS review_count, avg(rating) AS avg_rating
 FROM decoded WHERE ok GROUP BY date_id"""
 
+STREAM_DELIVERY_REPORT_SQL = "WITH " + DECODE_CTE + """,
+lagged AS (SELECT *, floor((epoch_us(consumed_at) - epoch_us(produced_at)) / 1000000) AS lag FROM decoded)
+SELECT CAST(produced_at AS DATE) AS sent_on, topic_partition, count(*) AS deliveries,
+       count(DISTINCT msg_offset) AS messages,
+       count(*) FILTER (product_id = 0 AND user_id = 0 AND date_id = 0 AND rating = 0 AND review_text = ''
+                        AND review_timestamp = '') AS unreadable,
+       avg(lag) AS mean_lag, CAST(max(lag) AS BIGINT) AS max_lag
+FROM lagged GROUP BY ALL"""
+
 REVIEW_STREAM_PUBLISH_SQL = "SELECT value FROM (" + ENCODE_REVIEWS_SQL + ")"

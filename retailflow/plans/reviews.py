@@ -119,6 +119,11 @@ def deduplicate(df: DataFrame, keys: list[str], order: list[str] | None = None)
               .filter(F.col("__rn") == 1).drop("__rn"))
 
 
+def copy_order(df: DataFrame) -> list[str]:
+    """The columns, in order, by which the surviving copy of a repeated review is chosen."""
+    return DEDUP_ORDER + [c for c in df.columns if c not in DEDUP_KEYS + DEDUP_ORDER]
+
+
 def filter_range(df: DataFrame, col: str = "rating", lo=1, hi=5) -> DataFrame:
     """Keep an inclusive range; NULL is dropped."""
     return df.filter(F.col(col).between(lo, hi))
@@ -131,15 +136,21 @@ def fill_timestamp(df: DataFrame, col: str = "review_timestamp",
     return df.withColumn(col, F.coalesce(F.col(col), clock))
 
 
+def distinct_reviews(parsed: DataFrame) -> DataFrame:
+    """Complete reviews with trimmed texts, one copy of each, whatever its rating."""
+    return (parsed
+            .transform(trim_text, TEXT_COLUMNS)
+            .transform(require_values, TEXT_COLUMNS, ["review_date"])
+            .transform(deduplicate, DEDUP_KEYS, DEDUP_ORDER))
+
+
 def clean_reviews(parsed: DataFrame, now: datetime | None = None) -> DataFrame:
     """Trim, require values, deduplicate, check the rating and fill the timestamp.
 
     The order matters: deduplication runs before the rating check, so a
     surviving copy with a bad rating removes the whole review."""
     return (parsed
-            .transform(trim_text, TEXT_COLUMNS)
-            .transform(require_values, TEXT_COLUMNS, ["review_date"])
-            .transform(deduplicate, DEDUP_KEYS, DEDUP_ORDER)
+            .transform(distinct_reviews)
             .transform(filter_range, "rating", 1, 5)
             .transform(fill_timestamp, "review_timestamp", now))
 
@@ -233,25 +244,22 @@ PRODUCT_REQUIRED = [c for c in _required(PRODUCT_SCHEMA) if c != "product_id"]
 USER_REQUIRED = [c for c in _required(USER_SCHEMA) if c != "user_id"]
 
 
-def star_rows(keyed: DataFrame, on_null: str = "fail") -> DataFrame:
+def require_users(rows: DataFrame) -> DataFrame:
+    """The same rows; one without the name, city or state that the user dimension requires
+    fails the job."""
+    return rows.filter(_present(USER_REQUIRED, "dim_user", "fail"))
+
+
+def star_rows(keyed: DataFrame) -> DataFrame:
     """The denormalised star straight from keyed reviews with unique keys.
 
     When every keyed row has its own key, joining the fact to a dimension built
     from the same rows matches each fact with its own row, so the attributes are
     read from the row itself instead of shuffling two copies of the table for the
-    joins. A row kept out of a dimension has NULL attributes of that dimension,
-    as the left join would give. Adds ``__in_product`` and ``__in_user``, whether
-    the row's product and user rows exist (what an inner join would keep)."""
-    checked = _calendar(keyed).withColumns({
-        "__in_product": _present(_required(PRODUCT_SCHEMA), "dim_product", on_null),
-        "__in_user": _present(_required(USER_SCHEMA), "dim_user", on_null)})
-    product_cols = ["product_name", "product_brand", "product_price"]
-    user_cols = ["user_name", "user_city", "user_state"]
-    return checked.select(
-        *_fact_columns(),
-        *[F.when(F.col("__in_product"), F.col(c)).alias(c) for c in product_cols],
-        *[F.when(F.col("__in_user"), F.col(c)).alias(c) for c in user_cols],
-        "review_date", "year", "month", "day", "__in_product", "__in_user")
+    joins. A review that the product dimension leaves out keeps the product
+    attributes it has; one that the user dimension forbids fails the job."""
+    attributes = [c for c in DENORMALIZED_COLUMNS if c not in FACT_SCHEMA.fieldNames()]
+    return _calendar(keyed).transform(require_users).select(*_fact_columns(), *attributes)
 
 
 def report_rows(clean: DataFrame, on_null: str = "fail") -> DataFrame:
@@ -303,7 +311,7 @@ def denormalize_star(fact: DataFrame, product: DataFrame, user: DataFrame,
 
 
 # Each report is defined on reviews joined with one dimension; the ``*_of`` forms
-# take rows that already carry the dimension's attributes (such as ``star_rows``
+# take rows that already carry the dimension's attributes (such as ``report_rows``
 # filtered to the rows an inner join keeps).
 
 def rating_distribution_of(rows: DataFrame) -> DataFrame:
@@ -439,17 +447,12 @@ SELECT DISTINCT product_id AS date_id, review_date, year(review_date)::INTEGER A
        month(review_date)::INTEGER AS month, day(review_date)::INTEGER AS day
 FROM keyed""")
 
-DENORMALIZED_STAR_SQL = ("WITH " + CLEAN_REVIEWS_CTE + """,
-good_product AS (SELECT * FROM keyed WHERE product_brand IS NOT NULL AND product_price IS NOT NULL),
-good_user AS (SELECT * FROM keyed
-              WHERE user_name IS NOT NULL AND user_city IS NOT NULL AND user_state IS NOT NULL)
-SELECT k.product_id, k.product_id AS user_id, k.product_id AS date_id, k.rating, k.review_text,
-       k.review_timestamp, p.product_name, p.product_brand, p.product_price, u.user_name,
-       u.user_city, u.user_state, k.review_date, year(k.review_date)::INTEGER AS year,
-       month(k.review_date)::INTEGER AS month, day(k.review_date)::INTEGER AS day
-FROM keyed k
-LEFT JOIN good_product p ON p.product_id = k.product_id
-LEFT JOIN good_user u ON u.product_id = k.product_id""")
+DENORMALIZED_STAR_SQL = ("WITH " + CLEAN_REVIEWS_CTE + """
+SELECT product_id, product_id AS user_id, product_id AS date_id, rating, review_text,
+       review_timestamp, product_name, product_brand, product_price, user_name, user_city,
+       user_state, review_date, year(review_date)::INTEGER AS year,
+       month(review_date)::INTEGER AS month, day(review_date)::INTEGER AS day
+FROM keyed""")
 
 RATING_DISTRIBUTION_SQL = ("WITH " + CLEAN_REVIEWS_CTE + """
 SELECT rating, count(*) AS review_count, avg(product_price) AS avg_price

@@ -9,12 +9,14 @@ they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retailflow.functions.parsing import floor_seconds_between, parse_event_time
-from retailflow.functions.messages import decode_messages
+from retailflow.functions.parsing import floor_seconds_between, parse_event_time, utc_wall_clock
+from retailflow.functions.messages import DEFAULT_MESSAGE, decode_messages
 from retailflow.plans.messages import decoded_ok, encode_reviews
 from retailflow.sources.fs import child_folders, completed_attempt, new_attempt
 from retailflow.streaming.sources import FolderSink, TopicSink
@@ -95,14 +97,14 @@ def _changes(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def current_values(spark: SparkSession, out: str, key: str) -> DataFrame:
-    """The running aggregate now: for each key, the row of the latest batch that changed
+def current_values(spark: SparkSession, out: str, *key: str) -> DataFrame:
+    """The running aggregate now: for each key (of one or more columns), the row of the latest batch that changed
     it, read from the newest compacted base and the batches written after it."""
     changes = _changes(spark, out)
-    values = [c for c in changes.columns if c not in (key, "__batch")]
+    values = [c for c in changes.columns if c not in (*key, "__batch")]
     latest = F.max_by(F.struct(*values), F.col("__batch")).alias("__v")
-    return changes.groupBy(key).agg(latest).select(key, *[F.col(f"__v.{c}").alias(c)
-                                                          for c in values])
+    return changes.groupBy(*key).agg(latest).select(*key, *[F.col(f"__v.{c}").alias(c)
+                                                            for c in values])
 
 
 def batches_since_base(spark: SparkSession, out: str) -> int:
@@ -111,7 +113,7 @@ def batches_since_base(spark: SparkSession, out: str) -> int:
     return sum(1 for p in completed_batches(spark, out) if _batch_id(p) > covered)
 
 
-def compact_changes(spark: SparkSession, out: str, key: str) -> str | None:
+def compact_changes(spark: SparkSession, out: str, *key: str) -> str | None:
     """Fold the change log into a base holding each key's latest row, so later reads
     skip the batches it covers. Nothing is deleted; returns the base folder."""
     done = completed_batches(spark, out)
@@ -119,11 +121,11 @@ def compact_changes(spark: SparkSession, out: str, key: str) -> str | None:
         return None
     last = _batch_id(done[-1])
     changes = _changes(spark, out).filter(F.col("__batch") <= last)
-    values = [c for c in changes.columns if c != key]
+    values = [c for c in changes.columns if c not in key]
     latest = F.max_by(F.struct(*values), F.col("__batch")).alias("__v")
     folder = new_attempt(f"{out.rstrip('/')}/base={last:012d}")
-    (changes.groupBy(key).agg(latest)
-            .select(key, *[F.col(f"__v.{c}").alias(c) for c in values])
+    (changes.groupBy(*key).agg(latest)
+            .select(*key, *[F.col(f"__v.{c}").alias(c) for c in values])
             .write.parquet(folder))
     return folder
 
@@ -141,6 +143,36 @@ def reviews_per_day(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_rating")))
 
 
+def delivery_blocks(records: DataFrame) -> DataFrame:
+    """Running figures of the deliveries for each day of sending, partition and block of
+    offsets.
+
+    A block's offsets are one bitmap, so distinct messages are counted exactly however often
+    and late they come, and the state stays a few bytes for each message at most."""
+    rows = decode_messages(records.select(
+        "msg_offset", "topic_partition", "value", F.to_date(utc_wall_clock("produced_at")).alias("sent_on"),
+        floor_seconds_between("produced_at", "consumed_at").alias("lag")))
+    default = reduce(Column.__and__, [F.col(name) == value for name, value in DEFAULT_MESSAGE.items()])
+    return (rows.groupBy("sent_on", "topic_partition", F.bitmap_bucket_number("msg_offset").alias("block"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("msg_offset")).alias("offsets"),
+                 F.count(F.lit(1)).alias("deliveries"), F.count_if(default).alias("unreadable"),
+                 F.count("lag").alias("lags"), F.sum("lag").alias("lag_sum"), F.max("lag").alias("max_lag")))
+
+
+def delivery_report(blocks: DataFrame) -> DataFrame:
+    """Deliveries, distinct messages, unreadable ones and lag for each day and partition."""
+    return (blocks.groupBy("sent_on", "topic_partition")
+            .agg(F.sum("deliveries").alias("deliveries"), F.sum(F.bitmap_count("offsets")).alias("messages"),
+                 F.sum("unreadable").alias("unreadable"),
+                 F.try_divide(F.sum("lag_sum").cast("double"), F.sum("lags")).alias("mean_lag"),
+                 F.max("max_lag").alias("max_lag")))
+
+
+def start_delivery_blocks(records: DataFrame, out: str, checkpoint: str,
+                          available_now: bool = True, interval: str | None = None):
+    return _start_upserts(delivery_blocks(records), out, checkpoint, available_now, interval)
+
+
 def start_product_ratings(records: DataFrame, out: str, checkpoint: str,
                           available_now: bool = True, interval: str | None = None):
     return _start_upserts(product_ratings(records), out, checkpoint, available_now, interval)

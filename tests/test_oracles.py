@@ -4,6 +4,7 @@ import pytest
 
 from retailflow.jobs import catalogue, loads, loyalty, messages, quality, reviews, sensors, shop
 from retailflow.jobs import streams
+from retailflow.plans import baskets as baskets_sql
 from retailflow.plans import catalogue as catalogue_sql
 from retailflow.plans import loads as loads_sql
 from retailflow.plans import loyalty as loyalty_sql
@@ -12,6 +13,7 @@ from retailflow.plans import quality as quality_sql
 from retailflow.plans import reviews as reviews_sql
 from retailflow.plans import sensors as sensors_sql
 from retailflow.plans import shop as shop_sql
+from retailflow.plans import terms as terms_sql
 from tests.support import assert_same_rows, duck, scale_dir
 
 CASES = [
@@ -29,6 +31,7 @@ CASES = [
     (reviews.top_reviewers, reviews_sql.TOP_REVIEWERS_SQL),
     (reviews.chronological_review_ids, reviews_sql.CHRONOLOGICAL_REVIEW_IDS_SQL),
     (reviews.product_feature_scores, reviews_sql.PRODUCT_FEATURE_SCORES_SQL),
+    (reviews.product_review_terms, terms_sql.PRODUCT_REVIEW_TERMS_SQL),
     (loads.review_full_load, loads_sql.REVIEW_FULL_LOAD_SQL),
     (loads.review_incremental_load, loads_sql.REVIEW_INCREMENTAL_LOAD_SQL),
     (loads.review_bronze_ingest, loads_sql.REVIEW_BRONZE_INGEST_SQL),
@@ -53,6 +56,8 @@ CASES = [
     (loyalty.nearest_purchase_after_joining, loyalty_sql.NEAREST_PURCHASE_AFTER_JOINING_SQL),
     (loyalty.nearest_purchase_before_joining, loyalty_sql.NEAREST_PURCHASE_BEFORE_JOINING_SQL),
     (loyalty.loyalty_reports, loyalty_sql.LOYALTY_REPORTS_SQL),
+    (loyalty.loyalty_statement, loyalty_sql.LOYALTY_STATEMENT_SQL),
+    (loyalty.member_cohort_retention, loyalty_sql.MEMBER_COHORT_RETENTION_SQL),
     (catalogue.product_distinct_dimensions, catalogue_sql.PRODUCT_DISTINCT_DIMENSIONS_SQL),
     (catalogue.product_dimension_stats, catalogue_sql.PRODUCT_DIMENSION_STATS_SQL),
     (catalogue.clean_products, catalogue_sql.CLEAN_PRODUCTS_SQL),
@@ -73,6 +78,7 @@ CASES = [
     (shop.closing_stock, shop_sql.CLOSING_STOCK_SQL),
     (shop.order_bills, shop_sql.ORDER_BILLS_SQL),
     (shop.shop_checkout, shop_sql.ORDER_BILLS_SQL),
+    (shop.basket_item_pairs, baskets_sql.BASKET_ITEM_PAIRS_SQL),
     (shop.stock_reconciliation, shop_sql.STOCK_RECONCILIATION_SQL),
     (messages.decode_reviews, messages_sql.DECODE_REVIEWS_SQL),
     (messages.consumer_lag, messages_sql.CONSUMER_LAG_SQL),
@@ -87,6 +93,7 @@ CASES = [
     (streams.review_stream_ingest, messages_sql.STREAM_INGEST_SQL),
     (streams.stream_product_ratings, messages_sql.STREAM_PRODUCT_RATINGS_SQL),
     (streams.stream_reviews_over_time, messages_sql.STREAM_REVIEWS_OVER_TIME_SQL),
+    (streams.stream_delivery_report, messages_sql.STREAM_DELIVERY_REPORT_SQL),
     (streams.review_stream_publish, messages_sql.REVIEW_STREAM_PUBLISH_SQL),
 ]
 
@@ -116,8 +123,8 @@ def odd_con():
     return duck(_odd_dir())
 
 
-# The odd reviews have users without a city, which these two do not accept.
-NEED_USERS = (reviews.dim_user, reviews.top_reviewers)
+# The odd reviews have users without a city, which these do not accept.
+NEED_USERS = (reviews.dim_user, reviews.top_reviewers, reviews.build_star_schema)
 ODD_CASES = [case for case in CASES if case[0] not in NEED_USERS]
 
 
