@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.plans import clustering, generate
+from retailflow.plans import clustering, generate, recommend
 from retailflow.plans import reviews as plan
 from retailflow.plans import terms
 from retailflow.sources.catalog import query_catalog
@@ -161,6 +161,15 @@ def product_review_terms(spark: SparkSession, root: str,
     return terms.review_terms(cleaned(spark, root, now))
 
 
+def recommend_products(spark: SparkSession, root: str, k: int = 10,
+                       now: datetime | None = PINNED_CLOCK) -> DataFrame:
+    """For every reviewer, products to try next."""
+    # Read several times below.
+    folder = fresh_folder(spark, "rated_products")
+    write_parquet(cleaned(spark, root, now).select(*recommend.REVIEWER, "product_name", "rating"), folder)
+    return recommend.recommend_products(spark.read.parquet(folder), k)
+
+
 def product_feature_scores(spark: SparkSession, root: str,
                            now: datetime | None = PINNED_CLOCK) -> DataFrame:
     return clustering.feature_scores(product_summary(spark, root, now))

@@ -43,12 +43,13 @@ def consumer_lag(messages: DataFrame) -> DataFrame:
 def decoded_ok(messages: DataFrame) -> DataFrame:
     """Records whose value decodes, with the decoded fields.
 
-    The fields are unpacked from a list of one or no element. A filter would be pushed below
-    the decoding and parse every message once more for each condition in it."""
+    The fields are unpacked from a list of one or no element, and what had none goes after
+    that. A filter on the message itself would be pushed below the decoding and parse every
+    message once more for each condition in it."""
     decoded = decode_messages(messages, status="__ok")
     rest = [c for c in decoded.columns if c not in (*MESSAGE_FIELDS, "__ok")]
     found = F.filter(F.array(F.struct(*MESSAGE_FIELDS)), lambda _: F.col("__ok"))
-    return decoded.select(*rest, found.alias("__found")).select(*rest, F.inline("__found"))
+    return decoded.select(*rest, found.alias("__found")).select(*rest, F.inline_outer("__found")).filter("rating IS NOT NULL")
 
 
 def producer_metrics(messages: DataFrame) -> DataFrame:

@@ -124,3 +124,26 @@ def test_the_topic_may_be_a_file_or_a_folder(spark, tmp_path):
     table.repartition(3).write.parquet(str(tmp_path / "review_messages.parquet"))
     for job in (consume_bounded, stream_product_ratings):
         assert job(spark, str(tmp_path)).count() == job(spark, scale_dir()).count() > 0
+
+
+def test_delivery_report_in_any_order_and_after_a_restart(spark, tmp_path):
+    """The same messages in other batches, in reverse and with a stop in between."""
+    table = spark.read.parquet(f"{scale_dir()}/review_messages.parquet")
+    expected = sorted(map(tuple, jobs.stream_delivery_report(spark, scale_dir()).collect()))
+    topic = str(tmp_path / "topic")
+    table.filter("msg_offset % 3 = 0").orderBy(F.desc("produced_at")).repartition(3).write.parquet(topic)
+    source, out = FolderSource(topic, max_files=1), str(tmp_path / "report")
+    part = jobs.stream_delivery_report(spark, "", source=source, out=out)
+    assert part.agg(F.sum("deliveries")).first()[0] == table.filter("msg_offset % 3 = 0").count()
+    table.filter("msg_offset % 3 > 0").repartition(2).write.mode("append").parquet(topic)
+    whole = jobs.stream_delivery_report(spark, "", source=source, out=out)
+    assert sorted(map(tuple, whole.collect())) == expected
+
+
+def test_messages_are_parsed_once(spark):
+    from retailflow.plans import messages
+    from retailflow.streaming.reviews import product_ratings
+    table = spark.read.parquet(f"{scale_dir()}/review_messages.parquet")
+    parses = lambda df: df._jdf.queryExecution().executedPlan().toString().count("parseJson")
+    assert parses(messages.producer_metrics(table)) <= parses(messages.decode_reviews(table))
+    assert parses(product_ratings(table)) <= parses(messages.decode_reviews(table))
