@@ -69,8 +69,9 @@ def review_incremental_bronze(spark: SparkSession, root: str, out: str | None =
 
 
 def csv_to_table(spark: SparkSession, csv_path: str, sink: TableSink,
-                 table: str = "reviews") -> DataFrame:
+                 table: str = "reviews", multi_line: bool = True) -> DataFrame:
     """Bulk-load a headed CSV upload into a table, replacing it; column types are
-    inferred from the file (one extra pass)."""
-    sink.write(read_csv_inferred(spark, csv_path), table)
+    inferred from the file (one extra pass). Without line breaks in its texts, a large
+    file is read by many tasks with ``multi_line=False``."""
+    sink.write(read_csv_inferred(spark, csv_path, multi_line), table)
     return sink.read(spark, table)

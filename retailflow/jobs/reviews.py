@@ -183,14 +183,14 @@ def cluster_products(spark: SparkSession, root: str, k: int = 4, seed: int = 42,
 def generate_reviews(spark: SparkSession, root: str, seed: int = 0,
                      today=PINNED_CLOCK.date(), n: int | None = None) -> DataFrame:
     """A synthetic review table as large as the real upload (or ``n`` rows), drawing
-    products, brands and places from the cleaned real reviews."""
+    products, brands and places from the real ones."""
+    raw = read_table(spark, root, "reviews")
     if n is None:
-        n = read_table(spark, root, "reviews").count()
-    clean = cleaned(spark, root)
-    catalogue = clean.select("product_name", "product_brand") \
-        .filter("product_name IS NOT NULL AND product_brand IS NOT NULL")
-    places = clean.select("user_city", "user_state") \
-        .filter("user_city IS NOT NULL AND user_state IS NOT NULL")
+        n = raw.count()
+    # Only the listed columns are read, once for each list.
+    catalogue = raw.select("product_name", "product_brand").transform(plan.trim_text, ["product_name"]) \
+        .transform(plan.require_values, ["product_name", "product_brand"])
+    places = raw.select("user_city", "user_state").transform(plan.require_values, ["user_city", "user_state"])
     return generate.generate_reviews(spark, n, catalogue, places, seed, today)
 
 

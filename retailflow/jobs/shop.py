@@ -13,8 +13,16 @@ from retailflow.sources.tables import read_table, table_path
 
 
 def _items(spark: SparkSession, root: str, stock: str | None = None) -> DataFrame:
-    """The stock snapshot (given folder, or the stock_items table)."""
-    return spark.read.parquet(stock) if stock else read_table(spark, root, "stock_items")
+    """The stock snapshot (given folder, or the stock_items table with its starter rows)."""
+    seeded = _seeded_folder(table_path(root, "stock_items"))
+    if stock or exists(spark, seeded):
+        return spark.read.parquet(stock or seeded)
+    return read_table(spark, root, "stock_items")
+
+
+def _seeded_folder(path: str) -> str:
+    """Where the rows of a table go that is one empty file."""
+    return f"{path}.rows"
 
 
 def delivery_fees(spark: SparkSession, root: str) -> DataFrame:
@@ -81,10 +89,10 @@ def seed_if_empty(spark: SparkSession, path: str, rows=plan.SEED_ITEMS,
 
     Rows are appended, so nothing existing is removed; a second run finds the
     table filled and changes nothing. A table that is one empty file cannot take
-    rows, so they go into the folder ``<path>.rows`` beside it, which is read from
-    then on."""
+    rows, so they go into the folder ``<path>.rows`` beside it, which all shop jobs
+    read from then on."""
     if is_file(spark, path) and spark.read.schema(schema).parquet(path).isEmpty():
-        path = f"{path}.rows"
+        path = _seeded_folder(path)
     if not exists(spark, path) or spark.read.schema(schema).parquet(path).isEmpty():
         seed = spark.createDataFrame(rows, "id BIGINT, name STRING, quantity INT, cost STRING")
         seed.selectExpr("id", "name", "quantity", "CAST(cost AS DECIMAL(10,2)) AS cost") \

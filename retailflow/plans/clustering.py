@@ -88,9 +88,10 @@ def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 42,
     if want == 1:
         row = points.agg(*[F.avg(z).alias(z) for z in SCORES]).first()
         return [[row[z] for z in SCORES]]
+    # Run until no centre moves, so that the rounds below have little left to do.
     assembled = VectorAssembler(inputCols=list(SCORES), outputCol="__features") \
         .transform(points.select(*SCORES))
-    model = KMeans(k=want, seed=seed, featuresCol="__features", maxIter=20).fit(assembled)
+    model = KMeans(k=want, seed=seed, featuresCol="__features", maxIter=1000, tol=0.0).fit(assembled)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     before = None
     for _ in range(max_rounds):

@@ -10,6 +10,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from retailflow.sources.files import read_latest_parquet, replace_parquet
 
@@ -64,7 +66,7 @@ class TableSink:
 
     ``TableSink.database(conn)`` replaces database tables through JDBC with
     declared column types; ``TableSink.warehouse(path)`` writes a new version of
-    one Parquet table per name (the schema carries the types). ``read``
+    one Parquet table per name with the declared types. ``read``
     returns the current content."""
 
     def __init__(self, conn: Connection | None = None, folder: str | None = None):
@@ -85,6 +87,8 @@ class TableSink:
         if self.conn is not None:
             write_jdbc(df, self.conn, name, column_types)
         else:
+            if column_types:
+                df = df.select(*[F.col(field.name).cast(field.dataType) for field in DataType.fromDDL(column_types)])
             replace_parquet(df, f"{self.folder}/{name}")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:

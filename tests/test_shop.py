@@ -145,3 +145,15 @@ def test_many_stock_outs_in_one_item(spark):
     got = {r.seq: (r.accepted, r.remaining)
            for r in plan.allocate_stock(df, items, chunk_rows=9).collect()}
     assert got == _walk(lines, {1: 1000})
+
+
+def test_shop_jobs_find_the_starter_stock_of_an_empty_file(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from retailflow.jobs import shop
+    items = pa.schema([("id", pa.int64()), ("name", pa.string()), ("quantity", pa.int32()), ("cost", pa.decimal128(10, 2))])
+    pq.write_table(items.empty_table(), str(tmp_path / "stock_items.parquet"))
+    spark.createDataFrame([(1, 1, 2, 100), (2, 1, 3, 31)], "seq long, cart_id long, item_id long, quantity int") \
+        .write.parquet(str(tmp_path / "cart_lines.parquet"))
+    assert shop.seed_stock_items(spark, str(tmp_path)).count() == 3
+    assert {r.seq: r.available for r in shop.item_availability(spark, str(tmp_path)).collect()} == {1: True, 2: False}

@@ -78,3 +78,10 @@ def test_star_tables_are_read_back(spark, tmp_path):
         write_parquet(spark.range(rows), path)
     assert {name: df.count() for name, df in read_star(spark, paths).items()} == {
         "fact_reviews": 1, "dim_date": 2}
+
+
+def test_folder_tables_have_the_declared_types(spark, tmp_path):
+    from retailflow.sources.jdbc import TableSink
+    sink = TableSink.warehouse(str(tmp_path))
+    sink.write(spark.range(2), "t", "id STRING")
+    assert sink.read(spark, "t").schema.simpleString() == "struct<id:string>"
