@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from retailflow.llm.storage import stored
 
 SCOPE = 400
+# Matches whose places are summed up in one go.
+PIECE = 128
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
@@ -39,7 +41,7 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, group: int = 0, lea
     groups = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
     parts = F.arrays_zip(F.transform(between, F.length).alias("gap"), F.transform(matches, F.length).alias("size"),
                          F.transform(groups, F.length).alias("worth"))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
+    none = F.array().cast(_SPAN)
 
     def step(so_far, part):
         start = so_far["at"] + part["gap"]
@@ -47,7 +49,22 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, group: int = 0, lea
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
         return F.struct(end.alias("at"), F.when(part["worth"] >= least, F.concat(so_far["found"], F.array(span)))
                         .otherwise(so_far["found"]).alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, begin, step)["found"]).otherwise(F.array().cast(_SPAN))
+
+    def moved(span, by):
+        return F.struct((span["start"] + by).alias("start"), span["rank"].alias("rank"), (span["end"] + by).alias("end"),
+                        span["kind"].alias("kind"))
+
+    def join(so_far, piece):
+        spans = F.transform(piece["found"], lambda span: moved(span, so_far["at"]))
+        return F.struct((so_far["at"] + piece["at"]).alias("at"), F.concat(so_far["found"], F.array(spans)).alias("found"))
+
+    # Every step copies the list so far, so it works on pieces of the matches, which are then joined.
+    # The list around the parts keeps them from being made again for every piece.
+    pieces = F.flatten(F.transform(F.array(parts), lambda parts: F.transform(
+        F.sequence(F.lit(1), F.size(parts), F.lit(PIECE)), lambda at: F.aggregate(
+            F.slice(parts, at, PIECE), F.struct(F.lit(0).alias("at"), none.alias("found")), step))))
+    whole = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found")), join)
+    return F.when(text.rlike(pattern), F.flatten(whole["found"])).otherwise(none)
 
 
 def _linked(parts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ null, empty, repeated and very long texts. All texts are made up for the tests."
 
 import os
 import random
+import re
 
 import pytest
 
@@ -209,6 +210,18 @@ def test_credentials_need_their_complement(spark):
     assert {i: [s.kind for s in r.linked] for i, r in got.items() if r.linked} == {3: ["identifier", "random", "endpoint"]}
 
 
+def test_places_of_credentials_equal_a_plain_search(spark):
+    # Invented strings in the shape of credentials.
+    rng = random.Random(10)
+    bits = ["token=", "password: ", "AKIA", "Q" * 13, "0af" * 11, "abcd1234", " ", "\n", "é😀", "=", '"', "api_key = '"]
+    texts = [(i, "".join(rng.choices(bits, k=40))) for i in range(60)] + [(100, "token=abcdefgh1 é " * 1500), (101, None)]
+    kinds = [("assign", credentials.ASSIGN, 2, 8), ("access", credentials.ACCESS, 0, 16), ("hex", credentials.HEX, 0, 32)]
+    expected = {i: sorted((m.start(), rank, m.end(), kind) for rank, (kind, pattern, group, least) in enumerate(kinds)
+                          for m in re.finditer(pattern, text or "") if len(m.group(group)) >= least) for i, text in texts}
+    got = credentials.find_credentials(docs(spark, texts)).collect()
+    assert {r.doc_id: [tuple(span) for span in r.base] for r in got} == expected
+
+
 def test_assigned_and_hexadecimal_secrets_confirm_their_surroundings(spark):
     # Invented strings in the shape of credentials.
     texts = [(1, "user_name=anna password=hunter2222 https://db.example/x"), (2, "login: anna " + "0af" * 11),
