@@ -160,8 +160,10 @@ def _in_balls(nodes: DataFrame, limit: float) -> DataFrame:
 def _candidates(nodes: DataFrame) -> DataFrame:
     """(a, b): pairs of balls of which a member of one looked under a key of the other's, in
     both directions."""
-    at = lambda keys, ball: nodes.select("label", "size", F.explode(keys).alias("key"), F.col("ball").alias(ball)).distinct()
-    met = (at("near", "a").join(at("own", "b"), ["label", "size", "key"]).filter("a != b")
+    # One number stands for label, size and key, which halves what is shuffled.
+    at = lambda keys, ball: (nodes.select("label", "size", F.explode(keys).alias("key"), F.col("ball").alias(ball))
+                             .select(F.xxhash64("label", "size", "key").alias("key"), ball).distinct())
+    met = (at("near", "a").join(at("own", "b"), "key").filter("a != b")
            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return met.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair")
                       ).select("pair.*")
