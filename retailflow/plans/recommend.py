@@ -1,7 +1,7 @@
 """Products for reviewers who have not reviewed them yet.
 
 Two products are alike when more reviewers like both than chance would have it. A reviewer is recommended what is most
-alike to the products that this reviewer likes, weighted by the ratings. Reviewers and products
+alike to the products that this reviewer likes, weighted by the ratings, with a lead for products that are liked by many. Reviewers and products
 are numbered first, so the joins move numbers instead of names, and only products that someone
 likes together are ever paired."""
 
@@ -18,8 +18,12 @@ REVIEWER = ["user_name", "user_city", "user_state"]
 LIKED = 3
 # The most alike products that each product is compared by.
 NEIGHBOURS = 50
+# Fewer common fans are taken for chance.
+LEAST_TOGETHER = 3
 # Added below the fraction, so that one common reviewer of two rare products says little.
-DAMPING = 5
+DAMPING = 30
+# What a product gains that every reviewer likes; others gain their share of it.
+LEAD = 3.0
 
 
 def _numbered(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
@@ -30,7 +34,7 @@ def likeness(liked: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """(product, other, alike): for each product of ``liked`` (reviewer, product) the most alike
     others."""
     sizes = liked.groupBy("product").agg(F.count(F.lit(1)).alias("fans"))
-    pairs = pair_counts(liked, "reviewer", "product")
+    pairs = pair_counts(liked, "reviewer", "product").filter(F.col("together") >= LEAST_TOGETHER)
     both = pairs.select("together", F.explode(F.array(
         F.struct(F.col("a").alias("product"), F.col("b").alias("other")),
         F.struct(F.col("b").alias("product"), F.col("a").alias("other")))).alias("pair")).select("pair.*", "together")
@@ -46,28 +50,24 @@ def likeness(liked: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
 def recommend_products(clean: DataFrame, k: int = 10, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Up to ``k`` products for every reviewer (name, city and state), best first.
 
-    Where likings give fewer, the most liked products of all follow, with the score 0."""
+    Everyone may be recommended the most liked products of all, so that reviewers whose
+    likings say little get some too."""
     reviewers, products = _numbered(clean, "reviewer", REVIEWER), _numbered(clean, "product", ["product_name"])
     same = [reviewers[c].eqNullSafe(clean[c]) for c in REVIEWER]
     reviewed = (clean.join(reviewers, same).join(products, "product_name")
                 .groupBy("reviewer", "product").agg(F.avg("rating").alias("rating")))
     liked = reviewed.filter(F.col("rating") >= LIKED)
-    seen = reviewed.select("reviewer", "product")
-    best = Window.partitionBy("reviewer").orderBy(F.desc("score"), "place", "product")
-
-    def first(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-
-    scored = (liked.join(likeness(liked.select("reviewer", "product"), neighbours), "product")
-              .groupBy("reviewer", F.col("other").alias("product")).agg(F.sum(F.col("rating") * F.col("alike")).alias("score"))
-              .join(seen, ["reviewer", "product"], "left_anti").withColumn("place", F.lit(0)))
-    chosen = first(scored).drop("rank")
-    # A list of fixed length for those who lack some.
-    popular = [row.product for row in liked.groupBy("product").count().orderBy(F.desc("count"), "product").limit(5 * k).collect()]
-    short = (reviewers.select("reviewer").join(chosen.groupBy("reviewer").count(), "reviewer", "left")
-             .filter(F.coalesce("count", F.lit(0)) < k))
-    fill = (short.select("reviewer", F.posexplode(F.array(*map(F.lit, popular)).cast("array<bigint>")).alias("place", "product"))
-            .join(seen.union(chosen.select("reviewer", "product")), ["reviewer", "product"], "left_anti")
-            .select("reviewer", "product", F.lit(0.0).alias("score"), (F.col("place") + 1).alias("place")))
-    return (first(chosen.union(fill)).join(reviewers, "reviewer").join(products, "product")
+    alike = (liked.join(likeness(liked.select("reviewer", "product"), neighbours), "product")
+             .select("reviewer", F.col("other").alias("product"), (F.col("rating") * F.col("alike")).alias("score")))
+    # A list of fixed length.
+    most = liked.groupBy("product").count().orderBy(F.desc("count"), "product").limit(5 * k).collect()
+    everyone = reviewers.count()
+    leads = F.array(*[F.struct(F.lit(row["product"]).cast("bigint").alias("product"),
+                               F.lit(LEAD * row["count"] / everyone).alias("score")) for row in most])
+    popular = reviewers.select("reviewer", F.inline(leads)) if most else alike.limit(0)
+    best = Window.partitionBy("reviewer").orderBy(F.desc("score"), "product")
+    return (alike.union(popular).groupBy("reviewer", "product").agg(F.sum("score").alias("score"))
+            .join(reviewed.select("reviewer", "product"), ["reviewer", "product"], "left_anti")
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .join(reviewers, "reviewer").join(products, "product")
             .select(*REVIEWER, "rank", "product_name", "score"))
