@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.plans import demand
 from retailflow.plans import loyalty as plan
 from retailflow.session import fresh_folder, run_concurrently
 from retailflow.sources.files import write_parquet
@@ -66,6 +68,13 @@ def points_after_membership(spark: SparkSession, root: str, bonus: str = "sushi"
     return plan.points_after_membership(*_inputs(spark, root), bonus, days, cutoff)
 
 
+def dish_demand_forecast(spark: SparkSession, root: str, start: date = demand.FIRST_DAY,
+                         weeks: int = 8) -> DataFrame:
+    """Expected sales of each dish on the seven days from ``start`` on, with the usual error."""
+    return demand.dish_demand_forecast(read_table(spark, root, "diner_purchases"),
+                                       read_table(spark, root, "menu"), start, weeks)
+
+
 def loyalty_statement(spark: SparkSession, root: str, bonus: str = "sushi", days: int = 7) -> DataFrame:
     return plan.loyalty_statement(*_inputs(spark, root), bonus, days)
 

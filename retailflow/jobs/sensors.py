@@ -31,6 +31,11 @@ def sensor_readings_above(spark: SparkSession, root: str, threshold: float = 50)
     return plan.count_above(readings(spark, root), threshold)
 
 
+def sensor_hot_spells(spark: SparkSession, root: str, threshold: float = 50) -> DataFrame:
+    """Periods in which a sensor stayed above the threshold, with their length and peak."""
+    return plan.hot_spells(readings(spark, root), threshold)
+
+
 def sensor_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Lines that are not readings, with the reason each was set aside."""
     return plan.quarantine_reasons(read_table(spark, root, "sensor_lines"))

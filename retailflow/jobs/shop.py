@@ -61,6 +61,16 @@ def stock_reconciliation(spark: SparkSession, root: str, stock: str | None = Non
         items, plan.allocate_stock(read_table(spark, root, "cart_lines"), items))
 
 
+def substitute_items(spark: SparkSession, root: str, stock: str | None = None,
+                     out: str | None = None) -> DataFrame:
+    """For every rejected cart line, the item of the same kind still in stock that is closest in
+    cost. The decided lines are stored in ``out``, so that they are allocated once."""
+    items = _items(spark, root, stock)
+    decided = f"{(out or fresh_folder(spark, 'substitute_items')).rstrip('/')}/decided_lines"
+    write_parquet(plan.allocate_stock(read_table(spark, root, "cart_lines"), items), decided)
+    return plan.substitute_items(spark.read.parquet(decided), items)
+
+
 def basket_item_pairs(spark: SparkSession, root: str, min_carts: int = 5) -> DataFrame:
     return baskets.basket_item_pairs(read_table(spark, root, "cart_lines"), min_carts)
 

@@ -85,6 +85,17 @@ def stream_delivery_report(spark: SparkSession, root: str,
     return streams.delivery_report(_current(spark, f"{out}/changes", "sent_on", "topic_partition", "block"))
 
 
+def stream_latest_ratings(spark: SparkSession, root: str,
+                          source: TopicSource | FolderSource | None = None,
+                          out: str | None = None) -> DataFrame:
+    """Each reviewer's latest rating of each product, kept up to date from the stream;
+    repeated, late and revised reviews count once."""
+    out = (out or fresh_folder(spark, "stream_latest_ratings")).rstrip("/")
+    records = subscribe_stream(spark, source or review_topic(root))
+    streams.start_latest_ratings(records, f"{out}/changes", f"{out}/checkpoint").awaitTermination()
+    return _current(spark, f"{out}/changes", "product_id", "user_id")
+
+
 def review_stream_publish(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK,
                           out: str | None = None) -> DataFrame:
     """Stage the fact table, stream it to the topic folder and return the delivered records."""

@@ -341,6 +341,25 @@ STREAM_REVIEWS_OVER_TIME_SQL = "WITH " + DECODE_CTE + """
 SELECT date_id, count(*) AS review_count, avg(rating) AS avg_rating
 FROM decoded WHERE ok GROUP BY date_id"""
 
+STREAM_LATEST_RATINGS_SQL = "WITH " + DECODE_CTE + """,
+messages AS (
+  SELECT DISTINCT c.msg_offset, c.topic_partition, c.produced_at, c.value,
+         CAST(json_extract(value, '$.product_id') AS BIGINT) AS product_id,
+         CAST(json_extract(value, '$.user_id') AS BIGINT) AS user_id,
+         CAST(json_extract(value, '$.rating') AS INTEGER) AS rating,
+         json_extract_string(value, '$.review_text') AS review_text,
+         json_extract_string(value, '$.review_timestamp') AS sent
+  FROM checked c WHERE ok),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY product_id, user_id) AS message_count,
+         row_number() OVER (PARTITION BY product_id, user_id
+           ORDER BY produced_at DESC NULLS LAST, msg_offset DESC NULLS LAST,
+                    topic_partition DESC NULLS LAST, value DESC) AS n
+  FROM messages WHERE rating BETWEEN 1 AND 5)
+SELECT product_id, user_id, rating, review_text,
+       """ + _SQL_EVENT_TIME.format(x="sent") + """ AS review_timestamp, produced_at, message_count
+FROM ranked WHERE n = 1"""
+
 STREAM_DELIVERY_REPORT_SQL = "WITH " + DECODE_CTE + """,
 lagged AS (SELECT *, floor((epoch_us(consumed_at) - epoch_us(produced_at)) / 1000000) AS lag FROM decoded)
 SELECT CAST(produced_at AS DATE) AS sent_on, topic_partition, count(*) AS deliveries,

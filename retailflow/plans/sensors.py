@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.parsing import PLAIN_DECIMAL, parse_iso_date
@@ -59,6 +59,23 @@ def count_above(readings: DataFrame, threshold: float = 50) -> DataFrame:
                     .groupBy("sensor_id").agg(F.count(F.lit(1)).alias("reading_count")))
 
 
+def hot_spells(readings: DataFrame, threshold: float = 50) -> DataFrame:
+    """The periods in which every day with readings of a sensor had one above ``threshold``.
+
+    Days without readings neither end a period nor count in it. Readings are reduced to one row
+    for each sensor and day first, so even a sensor with most of the readings is a short list."""
+    days = (readings.filter(F.col("reading_date").isNotNull())
+            .groupBy("sensor_id", "reading_date").agg(F.max("temperature").alias("high")))
+    hot = F.col("high") > threshold
+    so_far = Window.partitionBy("sensor_id").orderBy("reading_date")
+    # Hot days with the same number of other days before them belong together.
+    return (days.withColumn("__others", F.count_if(~hot).over(so_far)).filter(hot)
+            .groupBy("sensor_id", "__others")
+            .agg(F.min("reading_date").alias("first_day"), F.max("reading_date").alias("last_day"),
+                 F.count(F.lit(1)).alias("hot_days"), F.max("high").alias("peak"))
+            .drop("__others"))
+
+
 # SQL stating the expected result (DuckDB) over the `sensor_lines` table.
 SENSOR_READINGS_CTE = r"""
 fields AS (SELECT list_transform(string_split(line, ','), lambda x: trim(x, ' ')) AS f
@@ -94,3 +111,13 @@ SELECT line,
 FROM fields
 WHERE NOT (len(f) >= 3 AND length(f[1]) > 0
            AND coalesce(regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false))"""
+
+SENSOR_HOT_SPELLS_SQL = "WITH " + SENSOR_READINGS_CTE + """,
+highs AS (SELECT sensor_id, reading_date, max(temperature) AS high
+          FROM readings WHERE reading_date IS NOT NULL GROUP BY ALL),
+days AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY reading_date) AS nth FROM highs),
+hot AS (SELECT *, nth - row_number() OVER (PARTITION BY sensor_id ORDER BY reading_date) AS spell
+        FROM days WHERE high > 50)
+SELECT sensor_id, min(reading_date) AS first_day, max(reading_date) AS last_day,
+       count(*) AS hot_days, max(high) AS peak
+FROM hot GROUP BY sensor_id, spell"""

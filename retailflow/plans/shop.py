@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.allocation import CHUNK_ROWS, allocate_in_order
+from retailflow.operators.nearest import nearest_with_enough
 
 MONEY = "decimal(38,2)"
 
@@ -86,6 +87,25 @@ def stock_reconciliation(items: DataFrame, decided: DataFrame) -> DataFrame:
                          .cast("int").alias("closing")))
 
 
+def substitute_items(decided: DataFrame, items: DataFrame) -> DataFrame:
+    """For every rejected line the item of the same kind that is closest in cost and of which
+    enough is left after all accepted lines; NULLs where there is none.
+
+    Items are of one kind if their names differ at most in a number at the end ("Apple 12").
+    Each line is judged alone, so several may be offered the same item."""
+    left = deduct_stock(items, decided).select(
+        F.regexp_replace("name", r" [0-9]+\z", "").alias("group"), "id", F.col("cost").alias("value"),
+        F.col("quantity").alias("amount"))
+    rejected = decided.filter(~F.col("accepted")).select("seq", "cart_id", "item_id", "quantity")
+    wanted = rejected.select(F.col("item_id").alias("id"), F.col("quantity").alias("wanted")).distinct()
+    nearest = nearest_with_enough(left, left.drop("amount").join(wanted, "id")).select(
+        F.col("id").alias("item_id"), F.col("wanted").alias("quantity"), F.col("nearest_id").alias("substitute_id"))
+    offered = items.select(F.col("id").alias("substitute_id"), F.col("name").alias("substitute_name"),
+                           F.col("cost").alias("substitute_cost"))
+    return (rejected.join(nearest.join(offered, "substitute_id"), ["item_id", "quantity"], "left")
+            .select("seq", "cart_id", "item_id", "quantity", "substitute_id", "substitute_name", "substitute_cost"))
+
+
 def order_bills(decided: DataFrame, items: DataFrame, carts: DataFrame) -> DataFrame:
     """Per cart: accepted goods (a NULL cost counts as 0), delivery fee, total and
     whether delivery is possible. Lines naming no cart do not appear."""
@@ -185,3 +205,16 @@ SELECT s.id, s.name, s.quantity AS opening, coalesce(p.accepted_lines, 0) AS acc
        CAST(coalesce(p.units, 0) AS BIGINT) AS accepted_units,
        CAST(s.quantity - coalesce(p.units, 0) AS INTEGER) AS closing
 FROM stock_items s LEFT JOIN per_item p ON p.item_id = s.id""")
+
+SUBSTITUTE_ITEMS_SQL = "WITH closing AS (" + CLOSING_STOCK_SQL + """),
+decided AS (""" + ALLOCATE_STOCK_SQL.strip() + r"""),
+kinds AS (SELECT *, regexp_replace(name, ' [0-9]+$', '') AS kind FROM closing),
+ranked AS (
+  SELECT d.seq, c.id, c.name, c.cost,
+         row_number() OVER (PARTITION BY d.seq ORDER BY abs(c.cost - r.cost), c.cost, c.id) AS n
+  FROM decided d JOIN kinds r ON r.id = d.item_id
+  JOIN kinds c ON c.kind = r.kind AND c.id <> r.id AND c.quantity >= d.quantity
+  WHERE NOT d.accepted AND c.cost IS NOT NULL AND r.cost IS NOT NULL)
+SELECT d.seq, d.cart_id, d.item_id, d.quantity, s.id AS substitute_id, s.name AS substitute_name,
+       s.cost AS substitute_cost
+FROM decided d LEFT JOIN ranked s ON s.seq = d.seq AND s.n = 1 WHERE NOT d.accepted"""

@@ -168,6 +168,27 @@ def delivery_report(blocks: DataFrame) -> DataFrame:
                  F.max("max_lag").alias("max_lag")))
 
 
+def latest_ratings(records: DataFrame) -> DataFrame:
+    """Running latest rating of each product by each reviewer, and the number of their messages.
+
+    A delivery counts once, however late it comes again: the checkpoint keeps a digest of every
+    message, spread over the cluster by message, and of each pair only its latest one."""
+    identity = ["msg_offset", "topic_partition", "produced_at", "__digest"]
+    rated = (decoded_ok(records.select("msg_offset", "topic_partition", "produced_at", "value", F.col("value").alias("__text"),
+                                       F.sha2("value", 256).alias("__digest")))
+             .filter(F.col("rating").between(1, 5)).dropDuplicates(identity))
+    order = F.struct("produced_at", "msg_offset", "topic_partition", "__text")
+    latest = F.max_by(F.struct("rating", "review_text", parse_event_time("review_timestamp").alias("review_timestamp"),
+                               "produced_at"), order)
+    return (rated.groupBy("product_id", "user_id").agg(latest.alias("__latest"), F.count(F.lit(1)).alias("message_count"))
+            .select("product_id", "user_id", "__latest.*", "message_count"))
+
+
+def start_latest_ratings(records: DataFrame, out: str, checkpoint: str,
+                         available_now: bool = True, interval: str | None = None):
+    return _start_upserts(latest_ratings(records), out, checkpoint, available_now, interval)
+
+
 def start_delivery_blocks(records: DataFrame, out: str, checkpoint: str,
                           available_now: bool = True, interval: str | None = None):
     return _start_upserts(delivery_blocks(records), out, checkpoint, available_now, interval)

@@ -6,6 +6,7 @@ from retailflow.jobs import catalogue, loads, loyalty, messages, quality, review
 from retailflow.jobs import streams
 from retailflow.plans import baskets as baskets_sql
 from retailflow.plans import catalogue as catalogue_sql
+from retailflow.plans import demand as demand_sql
 from retailflow.plans import loads as loads_sql
 from retailflow.plans import loyalty as loyalty_sql
 from retailflow.plans import messages as messages_sql
@@ -58,6 +59,7 @@ CASES = [
     (loyalty.loyalty_reports, loyalty_sql.LOYALTY_REPORTS_SQL),
     (loyalty.loyalty_statement, loyalty_sql.LOYALTY_STATEMENT_SQL),
     (loyalty.member_cohort_retention, loyalty_sql.MEMBER_COHORT_RETENTION_SQL),
+    (loyalty.dish_demand_forecast, demand_sql.DISH_DEMAND_FORECAST_SQL),
     (catalogue.product_distinct_dimensions, catalogue_sql.PRODUCT_DISTINCT_DIMENSIONS_SQL),
     (catalogue.product_dimension_stats, catalogue_sql.PRODUCT_DIMENSION_STATS_SQL),
     (catalogue.clean_products, catalogue_sql.CLEAN_PRODUCTS_SQL),
@@ -69,6 +71,7 @@ CASES = [
     (sensors.parse_sensor_readings, sensors_sql.PARSE_SENSOR_READINGS_SQL),
     (sensors.max_sensor_reading, sensors_sql.MAX_SENSOR_READING_SQL),
     (sensors.sensor_readings_above, sensors_sql.SENSOR_READINGS_ABOVE_SQL),
+    (sensors.sensor_hot_spells, sensors_sql.SENSOR_HOT_SPELLS_SQL),
     (sensors.sensor_quarantine, sensors_sql.SENSOR_QUARANTINE_SQL),
     (shop.seed_stock_items, shop_sql.STOCK_ITEMS_SQL),
     (shop.delivery_fees, shop_sql.DELIVERY_FEES_SQL),
@@ -78,6 +81,7 @@ CASES = [
     (shop.closing_stock, shop_sql.CLOSING_STOCK_SQL),
     (shop.order_bills, shop_sql.ORDER_BILLS_SQL),
     (shop.shop_checkout, shop_sql.ORDER_BILLS_SQL),
+    (shop.substitute_items, shop_sql.SUBSTITUTE_ITEMS_SQL),
     (shop.basket_item_pairs, baskets_sql.BASKET_ITEM_PAIRS_SQL),
     (shop.stock_reconciliation, shop_sql.STOCK_RECONCILIATION_SQL),
     (messages.decode_reviews, messages_sql.DECODE_REVIEWS_SQL),
@@ -94,6 +98,7 @@ CASES = [
     (streams.stream_product_ratings, messages_sql.STREAM_PRODUCT_RATINGS_SQL),
     (streams.stream_reviews_over_time, messages_sql.STREAM_REVIEWS_OVER_TIME_SQL),
     (streams.stream_delivery_report, messages_sql.STREAM_DELIVERY_REPORT_SQL),
+    (streams.stream_latest_ratings, messages_sql.STREAM_LATEST_RATINGS_SQL),
     (streams.review_stream_publish, messages_sql.REVIEW_STREAM_PUBLISH_SQL),
 ]
 

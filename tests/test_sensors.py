@@ -39,3 +39,14 @@ def test_quarantine_reasons(spark):
     assert got == {"": "empty", "sensor_id,date,temperature": "bad_temperature",
                    "s3;2016-01-01;70.0": "too_few_fields", "s4,2016-01-01,abc": "bad_temperature",
                    ",2016-01-01,80.0": "no_sensor", "s5,2016-01-01": "too_few_fields"}
+
+
+def test_hot_spells_pass_over_days_without_readings(spark):
+    # Made-up readings: a gap in the first period, a cool day after it, and an exact 50.
+    lines = ["a,2021-01-01,51", "a,2021-01-01,12", "a,2021-01-05,60.5", "a,2021-01-06,49", "a,2021-01-07,70",
+             "a,2021-01-07,70", "a,2021-13-01,99", "b,2021-01-01,50", "c,2021-01-02,50.5"]
+    got = plan.hot_spells(plan.parse_readings(spark.createDataFrame([(x,) for x in lines], "line string"))).collect()
+    day = dt.date
+    assert sorted(map(tuple, got)) == [("a", day(2021, 1, 1), day(2021, 1, 5), 2, 60.5),
+                                       ("a", day(2021, 1, 7), day(2021, 1, 7), 1, 70.0),
+                                       ("c", day(2021, 1, 2), day(2021, 1, 2), 1, 50.5)]

@@ -147,3 +147,18 @@ def test_messages_are_parsed_once(spark):
     parses = lambda df: df._jdf.queryExecution().executedPlan().toString().count("parseJson")
     assert parses(messages.producer_metrics(table)) <= parses(messages.decode_reviews(table))
     assert parses(product_ratings(table)) <= parses(messages.decode_reviews(table))
+
+
+def test_latest_ratings_ignore_order_and_repeats(spark, tmp_path):
+    """Latest messages first, every message delivered twice, and a restart between all files."""
+    msgs, parts = _split_messages(spark, str(tmp_path / "staged"))
+    source_dir = tmp_path / "topic"
+    source_dir.mkdir()
+    out = str(tmp_path / "latest")
+    for i, part in enumerate([*reversed(parts), *parts]):
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), source_dir / f"batch{i}-{f}")
+        result = jobs.stream_latest_ratings(spark, "", source=FolderSource(str(source_dir)), out=out)
+    whole = jobs.stream_latest_ratings(spark, scale_dir("0.001"), out=str(tmp_path / "whole"))
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, whole.collect()))
