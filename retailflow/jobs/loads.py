@@ -44,6 +44,19 @@ def review_incremental_load(spark: SparkSession, root: str, out: str | None = No
                                plan.MarkStore(spark, f"{out}/state"), "review_timestamp")
 
 
+def review_backfill(spark: SparkSession, root: str, out: str,
+                    source: DataFrame | None = None) -> DataFrame:
+    """Append the reviews that the incremental loads into ``out`` missed, and return them: those
+    without a timestamp, and those that came after newer ones were loaded.
+
+    What to append follows from the landing area itself, and an interrupted append counts as
+    none, so running the job again appends no row twice."""
+    out = out.rstrip("/")
+    rows = plan.normalize_temporal(_source(spark, root, source))
+    missed = plan.missed_rows(rows, plan.landed_rows(spark, f"{out}/landing"), plan.read_high_water(spark, f"{out}/state"))
+    return spark.read.parquet(replace_parquet(missed, f"{out}/landing/backfills"))
+
+
 def review_bronze_ingest(spark: SparkSession, root: str, run_id: str | None = None,
                          out: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Land the source unchanged as Parquet under ``out/bronze``, one folder per run id.

@@ -9,6 +9,7 @@ reruns over the same input give the same rows.
 
 from __future__ import annotations
 
+import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from retailflow.plans import clustering, generate, recommend
 from retailflow.plans import reviews as plan
-from retailflow.plans import terms
+from retailflow.plans import sharing, terms
 from retailflow.sources.catalog import query_catalog
 from retailflow.session import PINNED_CLOCK, fresh_folder, run_concurrently
 from retailflow.sources.files import replace_parquet, write_parquet
@@ -155,6 +156,17 @@ def approx_reviewers_per_product(spark: SparkSession, root: str,
     return plan.approx_reviewers_per_product(cleaned(spark, root, now))
 
 
+def shareable_reviews(spark: SparkSession, root: str, k: int = 10, secret: str | None = None,
+                      now: datetime | None = PINNED_CLOCK, out: str | None = None) -> DataFrame:
+    """Write and return the reviews without names, with places that at least ``k`` reviewers share.
+
+    Exports with the same ``secret`` have the same tokens. Without one the job draws a secret
+    that is never stored, so that nobody can link its tokens to people or other exports."""
+    out = out or fresh_folder(spark, "shareable_reviews")
+    rows = sharing.shareable_reviews(cleaned(spark, root, now), secret or secrets.token_hex(32), k)
+    return spark.read.parquet(replace_parquet(rows, out))
+
+
 def product_review_terms(spark: SparkSession, root: str,
                          now: datetime | None = PINNED_CLOCK) -> DataFrame:
     """The words of each product's reviews, with how typical they are of it."""

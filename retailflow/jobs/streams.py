@@ -10,12 +10,13 @@ query that keeps running, call the ``streaming.reviews`` starters with
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.jobs import messages as message_jobs
 from retailflow.jobs import reviews as review_jobs
+from retailflow.plans import bursts
 from retailflow.plans import messages as message_plan
 from retailflow.session import PINNED_CLOCK, fresh_folder
 from retailflow.sources.files import write_parquet
@@ -96,6 +97,17 @@ def stream_latest_ratings(spark: SparkSession, root: str,
     return _current(spark, f"{out}/changes", "product_id", "user_id")
 
 
+def stream_review_bursts(spark: SparkSession, root: str, gap: timedelta = timedelta(hours=6), min_messages: int = 3,
+                         source: TopicSource | FolderSource | None = None,
+                         out: str | None = None) -> DataFrame:
+    """Bursts of messages about one product. The stream keeps every message once in ``out``, and
+    bursts follow from these, so a late message can still join two of them."""
+    out = (out or fresh_folder(spark, "stream_review_bursts")).rstrip("/")
+    records = subscribe_stream(spark, source or review_topic(root))
+    streams.start_distinct_messages(records, f"{out}/messages", f"{out}/checkpoint").awaitTermination()
+    return bursts.review_bursts(spark.read.parquet(f"{out}/messages"), gap, min_messages)
+
+
 def review_stream_publish(spark: SparkSession, root: str, now: datetime | None = PINNED_CLOCK,
                           out: str | None = None) -> DataFrame:
     """Stage the fact table, stream it to the topic folder and return the delivered records."""

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.parsing import parse_iso_date, parse_iso_timestamp
-from retailflow.sources.fs import (completed_attempt, latest_version, new_attempt, new_version,
-                                   read_text, write_text)
+from retailflow.sources.fs import (child_folders, completed_attempt, is_complete, latest_version,
+                                   new_attempt, new_version, read_text, write_text)
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -123,6 +123,23 @@ def load_increment(source: DataFrame, landing: str, store: MarkStore, parsed_ts:
     return spark.read.format(fmt).load(done)
 
 
+def landed_rows(spark: SparkSession, landing: str) -> DataFrame | None:
+    """All rows that incremental loads and backfills put under ``landing``; None if there are none."""
+    ranges = [completed_attempt(spark, folder) for folder in child_folders(spark, f"{landing}/increments", "range=")]
+    fills = [folder for folder in child_folders(spark, f"{landing}/backfills", "version=") if is_complete(spark, folder)]
+    paths = [path for path in ranges if path] + fills
+    return spark.read.parquet(*paths) if paths else None
+
+
+def missed_rows(source: DataFrame, landed: DataFrame | None, mark: dt.datetime,
+                ts_col: str = "review_timestamp") -> DataFrame:
+    """The rows of ``source`` that no load up to ``mark`` brought in, each as often as it is missing.
+
+    Rows after the mark are left to the next incremental load."""
+    due = source.filter(F.col(ts_col).isNull() | (F.col(ts_col) <= F.lit(mark).cast("timestamp")))
+    return due if landed is None else due.exceptAll(landed.select(*due.columns))
+
+
 # SQL stating the expected result (DuckDB) over the raw `reviews` table, for a first run (no stored mark).
 _SQL_TYPED = r"""
 SELECT review_id, product_name, user_name, rating, review_text, user_city, user_state,

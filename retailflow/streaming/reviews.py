@@ -168,15 +168,27 @@ def delivery_report(blocks: DataFrame) -> DataFrame:
                  F.max("max_lag").alias("max_lag")))
 
 
+def distinct_messages(records: DataFrame) -> DataFrame:
+    """Each readable message once, decoded, with its text as ``__text``.
+
+    A delivery is dropped however late it comes again: the checkpoint keeps a digest of every
+    message, spread over the cluster by message."""
+    sent = records.select("msg_offset", "topic_partition", "produced_at", "value", F.col("value").alias("__text"),
+                          F.sha2("value", 256).alias("__digest"))
+    return decoded_ok(sent).dropDuplicates(["msg_offset", "topic_partition", "produced_at", "__digest"])
+
+
+def start_distinct_messages(records: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                            interval: str | None = None) -> StreamingQuery:
+    """Append product, reviewer, rating and time of sending of each message once to ``table``."""
+    writer = (distinct_messages(records).select("product_id", "user_id", "rating", "produced_at")
+              .writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append"))
+    return _trigger(writer, available_now, interval).start(table)
+
+
 def latest_ratings(records: DataFrame) -> DataFrame:
-    """Running latest rating of each product by each reviewer, and the number of their messages.
-
-    A delivery counts once, however late it comes again: the checkpoint keeps a digest of every
-    message, spread over the cluster by message, and of each pair only its latest one."""
-    identity = ["msg_offset", "topic_partition", "produced_at", "__digest"]
-    rated = (decoded_ok(records.select("msg_offset", "topic_partition", "produced_at", "value", F.col("value").alias("__text"),
-                                       F.sha2("value", 256).alias("__digest")))
-             .filter(F.col("rating").between(1, 5)).dropDuplicates(identity))
+    """Running latest rating of each product by each reviewer, and the number of their messages."""
+    rated = distinct_messages(records).filter(F.col("rating").between(1, 5))
     order = F.struct("produced_at", "msg_offset", "topic_partition", "__text")
     latest = F.max_by(F.struct("rating", "review_text", parse_event_time("review_timestamp").alias("review_timestamp"),
                                "produced_at"), order)

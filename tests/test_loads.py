@@ -96,3 +96,26 @@ def test_empty_state_reads_as_the_epoch(spark, tmp_path):
                 dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc))
     assert store.read() == (dt.datetime(2024, 5, 6, 7, 8, 9, 123456, tzinfo=dt.timezone.utc),
                             dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc))
+
+
+def test_backfill_appends_what_loads_missed(spark, tmp_path):
+    out = str(tmp_path)
+    arrived = ["2024-01-03 10:00:00", None, "2024-01-01 10:00:00"]
+    jobs.review_incremental_load(spark, "", out=out, source=_source(spark, arrived))
+    # Late rows, one of them twice, and one without a readable time.
+    arrived += ["2024-01-02 10:00:00", "2024-01-04 10:00:00", "soon"]
+    source = _source(spark, arrived).union(_source(spark, arrived).filter("review_id = 3"))
+    jobs.review_incremental_load(spark, "", out=out, source=source)
+    newer = source.union(_source(spark, ["2025-01-01 00:00:00"]))  # not loaded yet, so not missed
+    missed = jobs.review_backfill(spark, "", out, newer)
+    assert sorted(r.review_id for r in missed.collect()) == ["1", "3", "3", "5"]
+    assert jobs.review_backfill(spark, "", out, newer).count() == 0
+    landed = plan.landed_rows(spark, f"{out}/landing")
+    assert sorted(map(str, landed.collect())) == sorted(map(str, plan.normalize_temporal(source).collect()))
+    jobs.review_incremental_load(spark, "", out=out, source=newer)
+    assert plan.landed_rows(spark, f"{out}/landing").count() == newer.count()
+
+
+def test_backfill_before_any_load_takes_rows_without_time(spark, tmp_path):
+    missed = jobs.review_backfill(spark, "", str(tmp_path), _source(spark, ["2024-01-01 10:00:00", None]))
+    assert [r.review_id for r in missed.collect()] == ["1"]

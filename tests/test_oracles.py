@@ -5,6 +5,7 @@ import pytest
 from retailflow.jobs import catalogue, loads, loyalty, messages, quality, reviews, sensors, shop
 from retailflow.jobs import streams
 from retailflow.plans import baskets as baskets_sql
+from retailflow.plans import bursts as bursts_sql
 from retailflow.plans import catalogue as catalogue_sql
 from retailflow.plans import demand as demand_sql
 from retailflow.plans import loads as loads_sql
@@ -99,6 +100,7 @@ CASES = [
     (streams.stream_reviews_over_time, messages_sql.STREAM_REVIEWS_OVER_TIME_SQL),
     (streams.stream_delivery_report, messages_sql.STREAM_DELIVERY_REPORT_SQL),
     (streams.stream_latest_ratings, messages_sql.STREAM_LATEST_RATINGS_SQL),
+    (streams.stream_review_bursts, bursts_sql.STREAM_REVIEW_BURSTS_SQL),
     (streams.review_stream_publish, messages_sql.REVIEW_STREAM_PUBLISH_SQL),
 ]
 
