@@ -25,11 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Without runs of lines that earlier documents have. A document of which nothing is
-    left goes."""
+    left goes. The number of characters, if there is one, follows the text."""
     cut = lines.drop_repeated_lines(docs, into="__removed")
     left = (F.size("__removed") == 0) | (F.trim(F.regexp_replace("text", r"\s+", " ")) != "")
-    length = F.when(F.size("__removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
-    return cut.filter(left).withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    kept = cut.filter(left)
+    if "n_chars" in docs.columns:
+        length = F.when(F.size("__removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
+        kept = kept.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
