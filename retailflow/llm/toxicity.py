@@ -197,7 +197,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                            lambda text: dict(zip(("clauses", "total", "words"), judge_clauses(text, lexicon))), "text")
     found = stored(judged.select("id", "judged.*"), "clauses")
     total, words = F.col("total"), F.col("words")
-    found = found.withColumn("x", F.array(F.least(total, F.lit(1.0)), F.log1p(total), F.log1p(words), total / (words + 20)))
+    # The length of a text tells only how much to make of its clauses: texts without any are alike.
+    length = F.when(total > 0, F.log1p(words)).otherwise(0.0)
+    found = found.withColumn("x", F.array(F.least(total, F.lit(1.0)), F.log1p(total), length, total / (words + 20)))
     training = found.join(drawn, "id").select("y", array_to_vector("x").alias("features")).cache()
     bias, weights = -3.0, [5.0, 1.0, 0.0, 0.0]
     if training.agg(F.count_distinct("y")).first()[0] > 1:
