@@ -237,24 +237,30 @@ def start_publish_and_archive(messages: DataFrame, sink: TopicSink | FolderSink,
 
     Each micro-batch is archived (and, for a folder sink, sent) under its batch
     id; a replayed batch whose output is complete is not written again, so the
-    archive holds each batch once. A topic sink is at-least-once: a batch
-    replayed before its archive completed is sent again."""
+    archive holds each batch once. From a folder sink the archive takes what was
+    sent, in splits of Spark's usual size, so that a big batch need not be kept in
+    memory. A topic sink is at-least-once: a batch replayed before its archive
+    completed is sent again."""
     def send_and_archive(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         archived = _batch_folder(archive, batch_id)
         if completed_attempt(spark, archived) is not None:
             return
-        batch.persist()
         if isinstance(sink, TopicSink):
+            # A topic cannot be read back, and both outputs must hold the same rows.
+            messages = batch.persist()
             (batch.select(F.col("value")).write.format("kafka")
                   .option("kafka.bootstrap.servers", sink.bootstrap_servers)
                   .option("topic", sink.topic).save())
         else:
-            sent = _batch_folder(sink.path, batch_id)
-            if completed_attempt(spark, sent) is None:
-                batch.write.parquet(new_attempt(sent))
-        (batch.select("product_id", F.decode("value", "UTF-8").alias("value"))
-              .write.json(new_attempt(archived)))
+            folder = _batch_folder(sink.path, batch_id)
+            sent = completed_attempt(spark, folder)
+            if sent is None:
+                sent = new_attempt(folder)
+                batch.write.parquet(sent)
+            messages = spark.read.schema(batch.schema).parquet(sent)
+        (messages.select("product_id", F.decode("value", "UTF-8").alias("value"))
+                 .write.json(new_attempt(archived)))
         batch.unpersist()
 
     writer = (messages.writeStream.foreachBatch(send_and_archive)

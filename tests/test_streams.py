@@ -66,6 +66,23 @@ def test_publish_has_one_record_per_fact(spark, tmp_path):
     assert archived.count() == published.count()
 
 
+def test_archive_is_taken_from_what_was_sent(spark, tmp_path):
+    from retailflow.streaming import reviews as streams
+    from retailflow.streaming.sources import FolderSink
+    staged, sent = str(tmp_path / "staged"), str(tmp_path / "sent")
+    spark.range(20).write.parquet(staged)
+    # The texts differ whenever the batch is computed.
+    messages = (spark.readStream.schema("id long").parquet(staged)
+                .select(F.col("id").alias("product_id"), F.encode(F.expr("uuid()"), "UTF-8").alias("value")))
+    for run in ("stopped before archiving", "again"):
+        archive = str(tmp_path / run / "archive")
+        streams.start_publish_and_archive(messages, FolderSink(sent), archive,
+                                          str(tmp_path / run / "checkpoint")).awaitTermination()
+        delivered = spark.read.parquet(*streams.completed_batches(spark, sent))
+        assert sorted(map(tuple, jobs.read_archive(spark, archive).collect())) \
+            == sorted((r.product_id, r.value.decode()) for r in delivered.collect())
+
+
 def test_bounded_consumption_is_per_run(spark):
     root = scale_dir("0.001")
     for limit in (0, 7, 10**9):
