@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from retailflow.operators.numbering import dense_index
 from retailflow.operators.schema import breaks_non_null
 from retailflow.plans import reviews
-from retailflow.sources.changes import gone
+from retailflow.session import fresh_folder
+from retailflow.sources.changes import gone, stored_keys
 
 KEY = "review_key"
 COLUMNS = [KEY, *reviews.REVIEW_SCHEMA.fieldNames()]
@@ -32,13 +33,21 @@ def changed_copies(stored: DataFrame | None, parsed: DataFrame) -> DataFrame:
         unnumbered = batch
     else:
         start = (stored.agg(F.max(KEY)).first()[0] or 0) + 1
-        known = stored.join(batch.select(*reviews.DEDUP_KEYS), reviews.DEDUP_KEYS, "left_semi").select(*COLUMNS)
+        # Digests find the stored reviews that may come again, so the others stay where they are.
+        digest = F.xxhash64(*reviews.DEDUP_KEYS).alias("__digest")
+        again = parsed.transform(reviews.trim_text, reviews.TEXT_COLUMNS).select(digest)
+        known = stored.join(stored_keys(stored.select(KEY, digest).join(again, "__digest", "left_semi").select(KEY)),
+                            KEY, "left_semi").select(*COLUMNS)
         both = known.withColumn("__new", F.lit(False)).union(batch.withColumn("__new", F.lit(True)))
         # Two rows a review at most.
         copies = Window.partitionBy(*reviews.DEDUP_KEYS)
         first = copies.orderBy(*[F.col(c).asc_nulls_last() for c in reviews.copy_order(batch.drop(KEY))], "__new")
         winners = (both.withColumns({"__n": F.row_number().over(first), KEY: F.max(KEY).over(copies)})
                    .filter("__n = 1 and __new").select(*COLUMNS))
+        # Read several times below.
+        folder = fresh_folder(winners.sparkSession, "changed_reviews")
+        winners.write.parquet(folder)
+        winners = winners.sparkSession.read.parquet(folder)
         unnumbered = winners.filter(F.col(KEY).isNull())
     numbered = dense_index(unnumbered.drop(KEY), reviews.key_order(), KEY).withColumn(KEY, F.col(KEY) + start).select(*COLUMNS)
     return numbered if stored is None else numbered.union(winners.filter(F.col(KEY).isNotNull()))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retailflow.session import fresh_folder
 from retailflow.sources.fs import child_folders, completed_attempt, new_attempt
 
 _LOAD = "__load"
@@ -17,6 +18,14 @@ def gone(keys: DataFrame) -> DataFrame:
     return keys.withColumn(_REMOVED, F.lit(True))
 
 
+def stored_keys(keys: DataFrame) -> DataFrame:
+    """The same keys, written first: Spark then knows how few they are, and a join with them need
+    not shuffle the other table."""
+    folder = fresh_folder(keys.sparkSession, "keys")
+    keys.write.parquet(folder)
+    return keys.sparkSession.read.parquet(folder)
+
+
 class ChangeTable:
     """The table at ``path`` whose rows ``key`` names. Loads have names that sort in the order
     of their loading. Nothing is rewritten or deleted."""
@@ -50,8 +59,12 @@ class ChangeTable:
             return None
         rows = self.spark.read.parquet(*paths)
         if len(paths) > 1:
+            # Most rows never change, so only those with several versions are compared.
+            changed = stored_keys(rows.groupBy(self.key).count().filter("count > 1").select(self.key))
             newest = Window.partitionBy(self.key).orderBy(F.desc(_LOAD))
-            rows = rows.withColumn("__n", F.row_number().over(newest)).filter("__n = 1").drop("__n")
+            latest = (rows.join(changed, self.key, "left_semi").withColumn("__n", F.row_number().over(newest))
+                      .filter("__n = 1").drop("__n"))
+            rows = rows.join(changed, self.key, "left_anti").unionByName(latest)
         return rows.filter(~F.col(_REMOVED))
 
     def read(self, before: str | None = None) -> DataFrame | None:

@@ -26,6 +26,16 @@ def test_change_table_takes_the_latest_rows(spark, tmp_path):
     assert sorted(map(tuple, table.read().collect())) == [(1, "A"), (2, "B"), (3, "again"), (4, "d")]
 
 
+def test_rows_of_one_load_are_read_without_a_shuffle(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path / "t"), "id")
+    table.write("1", spark.range(1000).selectExpr("id", "'old' v"))
+    table.write("2", spark.range(990, 1010).selectExpr("id", "'new' v"))
+    rows = table.read()
+    assert {(r.v, r["count"]) for r in rows.groupBy("v").count().collect()} == {("old", 990), ("new", 20)}
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti, BuildRight" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def raw(spark, rows):
     """Made-up reviews: (id, product, rating, timestamp, price)."""
     full = [(i, product, "Ann Poe", rating, "Fine, \"really\"\nfine", "Lund", "North", "Acme", price, "2024-05-01", at)
