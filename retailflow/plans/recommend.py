@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators.numbering import dense_index
 from retailflow.operators.pairs import pair_counts
+from retailflow.session import fresh_folder
 
 REVIEWER = ["user_name", "user_city", "user_state"]
 # A product is liked from this mean rating on.
@@ -24,12 +25,21 @@ LEAST_TOGETHER = 3
 DAMPING = 30
 # What a product gains that every reviewer likes; others gain their share of it.
 LEAD = 3.0
+# Reviewed products for each task that ranks candidates: each brings up to ``NEIGHBOURS`` of them.
+REVIEWED_PER_TASK = 50_000
 
 
 def _numbered(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
     return dense_index(rows.select(*columns).distinct(), [F.col(c).asc_nulls_last() for c in columns], name)
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, computed once and of a size that Spark knows."""
+    folder = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def likeness(liked: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """(product, other, alike): for each product of ``liked`` (reviewer, product) the most alike
     others."""
@@ -54,20 +64,27 @@ def recommend_products(clean: DataFrame, k: int = 10, neighbours: int = NEIGHBOU
     likings say little get some too."""
     reviewers, products = _numbered(clean, "reviewer", REVIEWER), _numbered(clean, "product", ["product_name"])
     same = [reviewers[c].eqNullSafe(clean[c]) for c in REVIEWER]
-    reviewed = (clean.join(reviewers, same).join(products, "product_name")
-                .groupBy("reviewer", "product").agg(F.avg("rating").alias("rating")))
+    reviewed = _stored(clean.join(reviewers, same).join(products, "product_name")
+                       .groupBy("reviewer", "product").agg(F.avg("rating").alias("rating")), "reviewed_products")
     liked = reviewed.filter(F.col("rating") >= LIKED)
-    alike = (liked.join(likeness(liked.select("reviewer", "product"), neighbours), "product")
-             .select("reviewer", F.col("other").alias("product"), (F.col("rating") * F.col("alike")).alias("score")))
+    neighbourhood = _stored(likeness(liked.select("reviewer", "product"), neighbours), "alike_products")
     # A list of fixed length.
     most = liked.groupBy("product").count().orderBy(F.desc("count"), "product").limit(5 * k).collect()
     everyone = reviewers.count()
     leads = F.array(*[F.struct(F.lit(row["product"]).cast("bigint").alias("product"),
                                F.lit(LEAD * row["count"] / everyone).alias("score")) for row in most])
-    popular = reviewers.select("reviewer", F.inline(leads)) if most else alike.limit(0)
+    # A reviewer has many more candidates than reviews, so the reviews are brought together by
+    # reviewer first, and the candidates are found, added up and ranked where they are.
+    tasks = max(clean.sparkSession.sparkContext.defaultParallelism, reviewed.count() // REVIEWED_PER_TASK + 1)
+    own = reviewed.repartition(tasks, "reviewer")
+    alike = (own.filter(F.col("rating") >= LIKED).join(neighbourhood, "product")
+             .select("reviewer", F.col("other").alias("product"), (F.col("rating") * F.col("alike")).alias("score")))
+    popular = (reviewers.select("reviewer").repartition(tasks, "reviewer").select("reviewer", F.inline(leads))
+               if most else alike.limit(0))
+    known = own.select("reviewer", "product", F.lit(0.0).alias("score"), F.lit(True).alias("known"))
+    candidates = alike.union(popular).withColumn("known", F.lit(False)).union(known)
     best = Window.partitionBy("reviewer").orderBy(F.desc("score"), "product")
-    return (alike.union(popular).groupBy("reviewer", "product").agg(F.sum("score").alias("score"))
-            .join(reviewed.select("reviewer", "product"), ["reviewer", "product"], "left_anti")
-            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return (candidates.groupBy("reviewer", "product").agg(F.sum("score").alias("score"), F.bool_or("known").alias("known"))
+            .filter(~F.col("known")).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .join(reviewers, "reviewer").join(products, "product")
             .select(*REVIEWER, "rank", "product_name", "score"))

@@ -1,6 +1,7 @@
 """Pairs of items and the recommendations that rest on them."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -58,3 +59,11 @@ def test_recommendations_beat_popularity_on_held_out_reviews(spark):
     baseline = {user: [name for name in popular if name not in reviewed[user]][:5] for user in held_out}
     hits = lambda lists: sum(name in lists[user] for user, name in held_out.items()) / len(held_out)
     assert hits(got) > 0.5 > 2 * hits(baseline)
+
+
+def test_candidates_are_not_shuffled(spark):
+    rows = [(f"u{user}", "Lund", "North", f"p{(user + n) % 9}", 4) for user in range(30) for n in range(4)]
+    clean = spark.createDataFrame(rows, "user_name string, user_city string, user_state string, product_name string, rating int")
+    got = recommend_products(clean, k=3)
+    assert not re.search(r"Exchange hashpartitioning\(reviewer#\d+L, product#", got._jdf.queryExecution().executedPlan().toString())
+    assert {r["count"] for r in got.groupBy("user_name").count().collect()} == {3}
