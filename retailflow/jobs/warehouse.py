@@ -33,7 +33,14 @@ def refresh_warehouse(spark: SparkSession, source: DataFrame, out: str, until: d
     mark, pending = store.read()
     at = parse_iso_timestamp("review_timestamp")
     newer = source if mark == loads.EPOCH else source.filter(at > F.lit(mark))
-    upper = pending or until or newer.agg(F.max(at)).first()[0]
+    upper = pending or until
+    if upper is None:
+        if mark != loads.EPOCH:
+            # The source is searched once: its few newer rows are read again for their last timestamp.
+            folder = fresh_folder(spark, "newer_reviews")
+            newer.select(*reviews.RAW_REVIEW_COLUMNS).write.parquet(folder)
+            newer = spark.read.parquet(folder)
+        upper = newer.agg(F.max(at)).first()[0]
     if mark != loads.EPOCH and (upper is None or _utc(upper) <= mark):
         return
     upper = _utc(upper or loads.EPOCH)
@@ -47,9 +54,10 @@ def refresh_warehouse(spark: SparkSession, source: DataFrame, out: str, until: d
         append_csv(newer.filter((at <= F.lit(upper)) | at.isNull()).select(*reviews.RAW_REVIEW_COLUMNS), landed)
     copies = ChangeTable(spark, f"{out}/reviews", warehouse.KEY)
     batch = reviews.parse_reviews(read_csv_raw(spark, landed))
-    changed = copies.write(load, warehouse.changed_copies(copies.read(before=load), batch))
+    stored = copies.read(before=load)
+    changed = copies.write(load, warehouse.changed_copies(stored, batch))
     run_concurrently(*[lambda name=name, key=key, rows=rows: ChangeTable(spark, f"{out}/{name}", key).write(load, rows)
-                       for name, (key, rows) in warehouse.star_changes(changed, now).items()])
+                       for name, (key, rows) in warehouse.star_changes(changed, now, stored is None).items()])
     store.write(upper)
 
 

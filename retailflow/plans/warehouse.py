@@ -59,19 +59,23 @@ def visible_reviews(copies: DataFrame, now: datetime | None = None) -> DataFrame
             .transform(reviews.fill_timestamp, "review_timestamp", now).select(*COLUMNS))
 
 
-def star_changes(copies: DataFrame, now: datetime | None = None) -> dict[str, tuple[str, DataFrame]]:
+def star_changes(copies: DataFrame, now: datetime | None = None,
+                 first_load: bool = False) -> dict[str, tuple[str, DataFrame]]:
     """For each star table its key and the changes that these new first copies bring to it. A
-    table's row goes when the copy that replaces it has a bad rating or lacks a required value."""
+    table's row goes when the copy that replaces it has a bad rating or lacks a required value.
+    The first load replaces nothing, so it is not searched for such copies."""
     keys = {name: F.col(KEY) for name in ("product_id", "user_id", "date_id")}
     visible = visible_reviews(copies, now).withColumns(keys)
     bad_rating = ~F.coalesce(F.col("rating").between(1, 5), F.lit(False))
 
     def changes(schema: StructType, build) -> tuple[str, DataFrame]:
         key = schema.fieldNames()[0]
+        rows = build(visible) if build is reviews.fact_reviews else build(visible, "drop", True)
+        if first_load:
+            return key, rows
         # The fact table and the dates need nothing that a visible review could lack.
         lacks = breaks_non_null(schema) if build in (reviews.dim_product, reviews.dim_user) else F.lit(False)
         left_out = copies.withColumns(keys).filter(bad_rating | lacks).select(key)
-        rows = build(visible) if build is reviews.fact_reviews else build(visible, "drop", True)
         return key, rows.unionByName(gone(left_out), allowMissingColumns=True)
 
     return {"fact_reviews": changes(reviews.FACT_SCHEMA, reviews.fact_reviews),

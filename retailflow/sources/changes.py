@@ -40,8 +40,8 @@ class ChangeTable:
         return {name: path for name, path in found.items() if path}
 
     def write(self, load: str, changes: DataFrame) -> DataFrame:
-        """Store the load's changes (new rows, rows that replace others, and ``gone`` ones) and
-        return them. A load that is complete is not written again."""
+        """Store the load's changes (new rows, rows that replace others, and ``gone`` ones), one
+        row for each key, and return them. A load that is complete is not written again."""
         done = self._complete("load").get(load)
         if done is None:
             if _REMOVED not in changes.columns:
@@ -59,10 +59,12 @@ class ChangeTable:
             return None
         rows = self.spark.read.parquet(*paths)
         if len(paths) > 1:
-            # Most rows never change, so only those with several versions are compared.
+            # Most rows never change, so only those with several versions are compared. The latest
+            # of several is never in the first folder, which usually has most of the rows.
+            later = self.spark.read.schema(rows.schema).parquet(*paths[1:])
             changed = stored_keys(rows.groupBy(self.key).count().filter("count > 1").select(self.key))
             newest = Window.partitionBy(self.key).orderBy(F.desc(_LOAD))
-            latest = (rows.join(changed, self.key, "left_semi").withColumn("__n", F.row_number().over(newest))
+            latest = (later.join(changed, self.key, "left_semi").withColumn("__n", F.row_number().over(newest))
                       .filter("__n = 1").drop("__n"))
             rows = rows.join(changed, self.key, "left_anti").unionByName(latest)
         return rows.filter(~F.col(_REMOVED))

@@ -3,9 +3,11 @@
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailflow.jobs import reviews, warehouse
-from retailflow.plans.reviews import RAW_REVIEW_COLUMNS, CLEAN_REVIEWS_SQL
+from retailflow.plans.reviews import RAW_REVIEW_COLUMNS, CLEAN_REVIEWS_SQL, parse_reviews
+from retailflow.plans.warehouse import changed_copies, star_changes
 from retailflow.sources.changes import ChangeTable, gone
 from tests.support import assert_same_rows, duck, scale_dir
 
@@ -36,6 +38,19 @@ def test_rows_of_one_load_are_read_without_a_shuffle(spark, tmp_path):
     assert "LeftAnti, BuildRight" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_latest_rows_are_not_looked_for_in_the_first_load(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path / "t"), "id")
+    table.write("1", spark.range(6).selectExpr("if(id < 4, id, null) id", "'1' v"))
+    for load in "234":
+        table.write(load, spark.range(int(load), 6).selectExpr("if(id < 5, id, null) id", f"'{load}' v"))
+    rows = table.read()
+    # Rows without a key are never replaced.
+    assert sorted(map(tuple, rows.filter("id is not null").collect())) == [(0, "1"), (1, "1"), (2, "2"), (3, "3"), (4, "4")]
+    assert sorted(r.v for r in rows.filter("id is null").collect()) == ["1", "1", "2", "3", "4"]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("InMemoryFileIndex(4 paths)") == plan.count("InMemoryFileIndex(3 paths)") == 1
+
+
 def raw(spark, rows):
     """Made-up reviews: (id, product, rating, timestamp, price)."""
     full = [(i, product, "Ann Poe", rating, "Fine, \"really\"\nfine", "Lund", "North", "Acme", price, "2024-05-01", at)
@@ -67,6 +82,35 @@ def test_later_copies_replace_block_and_remove(spark, tmp_path):
         assert read("dim_date", "date_id") == {(key,) for key in keys.values()} == read("dim_user", "user_id")
 
 
+def test_the_first_load_reads_its_reviews_once_for_each_star_table(spark):
+    parsed = parse_reviews(raw(spark, [("1", "lamp", "4", None, "1.0"), ("2", "desk", "9", None, "1.0")]))
+    copies = changed_copies(None, parsed)
+    for first_load, per_load in ((True, 1), (False, 2)):
+        changes = star_changes(copies, warehouse.PINNED_CLOCK, first_load)
+        once = copies._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+        assert {rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() / once for _, rows in changes.values()} == {per_load}
+        assert [rows.filter("rating = 4").count() for key, rows in changes.values() if "rating" in rows.columns] == [1]
+
+
+def test_a_later_load_searches_the_source_once(spark, tmp_path):
+    out, searched = str(tmp_path / "w"), spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        searched.add(1)
+        return text
+    first = [("1", "lamp", "4", "2024-01-01 00:00:00", "1.0"), ("2", "desk", "3", None, "1.0")]
+    later = [("3", "sofa", "5", "2025-03-01 00:00:00", "1.0"), ("4", "vase", "5", "2025-03-02 00:00:00", "1.0")]
+    warehouse.refresh_warehouse(spark, raw(spark, first), out)
+    source = raw(spark, first + later).withColumn(
+        "review_timestamp", F.udf(seen, "string").asNondeterministic()("review_timestamp"))
+    warehouse.refresh_warehouse(spark, source, out)
+    assert searched.value == 4
+    assert sorted(r.review_id for r in warehouse.stored_reviews(spark, out).collect()) == [1, 2, 3, 4]
+    # Nothing is newer now.
+    warehouse.refresh_warehouse(spark, source, out)
+    assert searched.value == 8 and warehouse.stored_reviews(spark, out).count() == 4
+
+
 @pytest.mark.parametrize("mark", [datetime(2019, 6, 1), datetime(2025, 1, 1), datetime(2030, 1, 1)])
 def test_refresh_equals_a_full_rebuild(spark, mark):
     root = scale_dir("0.001")
