op1_near_duplicates: make keys only of hash collections that documents share

Symptom: Looking for shared keys among 256,410 documents (0.51 GB) spilled 1,859 MB to disk with a heap of 3 GB for six cores.
Evidence: In Spark's event log the two stages that count and join the keys spilled. Each document had 120 keys, some 28 million in all, and nearly all were unique, so counting them before the shuffle held millions in each task.
Fix: A shared key needs both of its hash collections shared. These are 16 a document and are counted first; only documents that share some get keys. The members of each key stay the same.
Effect: at 0.6 GB of input CPU 789 -> 740 s, shuffle 1.90 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.04 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 8256 -> 6426 s, shuffle 36.64 -> 25.02 GB, spill 6.88 -> 0.00 GB, read 19.21 -> 19.56 GB, longest task 140 -> 143 s, peak JVM execution memory of a task 1342 -> 537 MB; with hot keys, at 0.6 GB of input CPU 3548 -> 3576 s, shuffle 1.72 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.93 GB, longest task 294 -> 289 s, peak JVM execution memory of a task 413 -> 413 MB.

@@ -9,6 +9,8 @@ sets are similar enough. Finding the links without comparing everything:
 * Documents with equal sets are one node, named by its smallest id, so exact copies add
   no pairs, however many there are.
 * Documents that share a key are candidates, and their links are confirmed on the full sets.
+  Most documents share no collection with another, so keys are made only of collections that
+  several documents have.
 * Inside a large group of near copies, each document is first checked against one partner
   (``STAR_ROUNDS`` times), which joins most of the group. After that only pairs whose
   documents are still in different components are looked at, all of them. Pairs inside one
@@ -173,6 +175,25 @@ def _may_be_similar(percent: int) -> Column:
     return (100 + percent) * (sizes - _differing("parities", "other_parities", CLASSES // 64)) >= 2 * percent * sizes
 
 
+def _with_common(nodes: DataFrame) -> DataFrame:
+    """The nodes of which another node has a collection, with a bit in ``common`` for each such
+    collection."""
+    single = nodes.select("id", F.posexplode("c").alias("place", "collection"))
+    several = (single.groupBy("place", "collection").agg(F.count("*").alias("size")).filter("size > 1")
+               .select("place", "collection"))
+    common = (single.join(several, ["place", "collection"])
+              .groupBy("id").agg(F.bit_or(F.expr("shiftleft(1, place)")).alias("common")))
+    return nodes.join(common, "id")
+
+
+def _keys(nodes: DataFrame) -> DataFrame:
+    """(id, n, table, key) for every table whose two collections other nodes have too."""
+    both = [1 << i | 1 << j for i, j in TABLES]
+    keys = F.array(*[F.when(F.col("common").bitwiseAND(both[table]) == both[table],
+                            F.xxhash64(F.lit(table), F.col("c")[i], F.col("c")[j])) for table, (i, j) in enumerate(TABLES)])
+    return nodes.select("id", "n", F.posexplode(keys).alias("table", "key")).filter(F.col("key").isNotNull())
+
+
 def _star_pairs(members: DataFrame, salt: int, percent: int) -> DataFrame:
     """One pair for each document at most. Every bucket draws one of its members as its
     centre; a document is paired with the likeliest copy among its buckets' centres."""
@@ -232,8 +253,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = (signed.filter("id is not null and n > 0").groupBy("set_a", "set_b")
              .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("collections").alias("c")))
     nodes = stored(nodes, "nodes")
-    keys = F.array(*[F.xxhash64(F.lit(table), F.col("c")[i], F.col("c")[j]) for table, (i, j) in enumerate(TABLES)])
-    keyed = nodes.select("id", "n", F.posexplode(keys).alias("table", "key"))
+    keyed = _keys(stored(_with_common(nodes), "candidates"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
     members = stored(keyed.join(shared, "key"), "members")
     wanted = members.select("id").distinct()

@@ -4,6 +4,7 @@ null, empty, repeated and very long texts. All texts are made up for the tests."
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -54,6 +55,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert neardup.near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_near_duplicate_keys_are_made_of_shared_collections_only(spark):
+    apart = [(i, 9, [100 * i + place for place in range(neardup.COLLECTIONS)]) for i in range(1, 6)]
+    # 7 has collections 0, 1 and 2 of 1, and 8 has 2 and 3 of 2; two sets may have one id.
+    rows = apart + [(7, 9, [100, 101, 102, *range(-16, -3)]), (8, 9, [-50, -51, 202, 203, *range(-40, -28)]),
+                    (8, 9, [-60 - place for place in range(neardup.COLLECTIONS)])]
+    nodes = lambda some: spark.createDataFrame(some, "id long, n long, c array<int>")
+    keys = lambda some: neardup._keys(neardup._with_common(nodes(some)))
+    assert keys(apart).count() == 0
+    made = keys(rows).collect()
+    assert {(r.id, neardup.TABLES[r.table]) for r in made} == {
+        *[(i, pair) for i in (1, 7) for pair in ((0, 1), (0, 2), (1, 2))], (2, (2, 3)), (8, (2, 3))}
+    holders = Counter(r.key for r in made)
+    assert sorted(r.id for r in made if holders[r.key] > 1) == [1, 1, 1, 2, 7, 7, 7, 8]
+
+
 def test_near_duplicates_at_a_lower_limit(spark):
     assert neardup._least_agreeing(75) == 851 and neardup._rows(75) == 3 and neardup._least_agreeing(50) < 768
     texts = []
